@@ -26,5 +26,54 @@ def dot(col: str | Column, weights: Sequence[float], bias: float = 0.0) -> Colum
     return expr
 
 
+def by_group(group: Column, exprs: Sequence[Column]) -> Column:
+    """exprs[g] for the row's group g (0-based)."""
+    out = None
+    for g, e in enumerate(exprs):
+        out = F.when(group == g, e) if out is None else out.when(group == g, e)
+    return out
+
+
 def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+
+
+def gram_aggregates(col: str, width: int, target: str | None = None, weight: Column | None = None,
+                    prefix: str = "") -> list[Column]:
+    """Sums of x_i*x_j (i <= j), x_i*t and t*t over rows, with x_{-1} = 1 (the intercept).
+
+    These sufficient statistics have (width+1)(width+2)/2 + width + 2 entries,
+    whatever the number of rows, so an exact least-squares or Newton step needs
+    one aggregation pass.
+    """
+    def x(i):
+        return F.lit(1.0) if i < 0 else element(col, i)
+
+    wt = weight if weight is not None else F.lit(1.0)
+    aggs = [F.sum(wt).alias(f"{prefix}n")]
+    idx = list(range(-1, width))
+    for a_pos, i in enumerate(idx):
+        for j in idx[a_pos:]:
+            aggs.append(F.sum(wt * x(i) * x(j)).alias(f"{prefix}xx_{i}_{j}"))
+    if target is not None:
+        t = F.col(target)
+        for i in idx:
+            aggs.append(F.sum(wt * x(i) * t).alias(f"{prefix}xt_{i}"))
+        aggs.append(F.sum(wt * t * t).alias(f"{prefix}tt"))
+    return aggs
+
+
+def gram_from_row(row, width: int, prefix: str = ""):
+    """(n, G, c, tt) as numpy arrays from a row of ``gram_aggregates``; index 0 is the intercept."""
+    import numpy as np
+
+    d = width + 1
+    g = np.zeros((d, d))
+    idx = list(range(-1, width))
+    for a_pos, i in enumerate(idx):
+        for j in idx[a_pos:]:
+            v = row[f"{prefix}xx_{i}_{j}"] or 0.0
+            g[i + 1, j + 1] = g[j + 1, i + 1] = v
+    c = np.array([(row[f"{prefix}xt_{i}"] or 0.0) if f"{prefix}xt_{i}" in row.asDict() else 0.0 for i in idx])
+    tt = row.asDict().get(f"{prefix}tt") or 0.0
+    return float(row[f"{prefix}n"] or 0.0), g, c, tt

@@ -180,7 +180,7 @@ WITH latest AS (
   SELECT *, CASE
     WHEN features IS NULL THEN 'null_features'
     WHEN len(features) <> 16 THEN 'ragged_features'
-    WHEN list_bool_or(list_transform(features, x -> x IS NULL OR isnan(x) OR isinf(x))) THEN 'bad_feature_value'
+    WHEN list_bool_or(list_transform(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) THEN 'bad_feature_value'
     WHEN label IS NULL OR label NOT IN (0.0, 1.0) THEN 'bad_label'
   END AS reason
   FROM latest
@@ -201,7 +201,7 @@ WITH valid AS (
   SELECT * FROM sparse_examples
   WHERE label IN (0, 1) AND feature_values IS NOT NULL
     AND len(feature_values) = len(feature_ids)
-    AND NOT coalesce(list_bool_or(list_transform(feature_values, v -> v IS NULL OR isnan(v) OR isinf(v))), false)
+    AND NOT coalesce(list_bool_or(list_transform(feature_values, lambda v: v IS NULL OR isnan(v) OR isinf(v))), false)
 )"""
 
 BUILD_SPARSE_COORDINATES_SQL = _SPARSE_VALID_SQL + """

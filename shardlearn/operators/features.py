@@ -29,20 +29,16 @@ STATS_SCHEMA = T.StructType([
 
 
 def feature_summary(examples: DataFrame, width: int, col: str = "features") -> DataFrame:
-    """Per feature index: n, mean, sample deviation, min, max (one aggregation)."""
-    aggs = []
-    for j in range(width):
-        x = element(col, j)
-        aggs += [F.count(x).alias(f"n{j}"), F.avg(x).alias(f"m{j}"), F.stddev_samp(x).alias(f"s{j}"),
-                 F.min(x).alias(f"lo{j}"), F.max(x).alias(f"hi{j}")]
-    wide = examples.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(j).cast("long").alias("feature_id"), F.col(f"n{j}").alias("n"),
-                 F.col(f"m{j}").alias("mean"), F.col(f"s{j}").alias("stddev"),
-                 F.col(f"lo{j}").alias("min"), F.col(f"hi{j}").alias("max"))
-        for j in range(width)
-    ])
-    return wide.select(F.inline(rows))
+    """Per feature index: n, mean, sample deviation, min, max.
+
+    The vector is exploded into (feature_id, value) and aggregated by
+    feature_id; partial aggregation leaves one row per feature and partition
+    before the shuffle, so the shuffle is tiny however many rows there are.
+    """
+    long = examples.select(F.posexplode(col).alias("feature_id", "v")).filter(F.col("feature_id") < width)
+    return long.groupBy(F.col("feature_id").cast("long").alias("feature_id")).agg(
+        F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"),
+        F.min("v").alias("min"), F.max("v").alias("max"))
 
 
 @dataclass

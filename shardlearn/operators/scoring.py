@@ -76,7 +76,7 @@ WITH valid AS (
   SELECT * FROM sparse_examples
   WHERE label IN (0, 1) AND feature_values IS NOT NULL
     AND len(feature_values) = len(feature_ids)
-    AND NOT coalesce(list_bool_or(list_transform(feature_values, v -> v IS NULL OR isnan(v) OR isinf(v))), false)
+    AND NOT coalesce(list_bool_or(list_transform(feature_values, lambda v: v IS NULL OR isnan(v) OR isinf(v))), false)
 ), coords AS (
   SELECT example_id, feature_id, sum(value) AS value FROM (
     SELECT example_id, unnest(feature_ids) AS feature_id, unnest(feature_values) AS value FROM valid

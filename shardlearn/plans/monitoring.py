@@ -50,3 +50,53 @@ def approx_staleness_quantiles_by_pool(spark: SparkSession, tables_dir: str) ->
 def approx_heavy_hitter_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "grad_updates")
     return sketches.heavy_hitters(raw, "feature_id", min_share=0.01, eps=0.0025)
+
+
+# --- reference SQL (DuckDB), used by tests ----------------------------------
+
+_DD = "dd AS (" + updates.DEDUPE_REDELIVERED_UPDATES_SQL + ")"
+_FINITE = "grad IS NOT NULL AND NOT isnan(grad) AND NOT isinf(grad)"
+_PUSHES = _DD + """, pushes AS (
+  SELECT update_id, max(worker_id) AS worker_id, max(staleness) AS staleness FROM dd GROUP BY update_id
+)"""
+
+UPDATE_RATE_BY_MINUTE_SQL = f"""
+WITH {_DD}
+SELECT date_trunc('minute', dd.pushed_at) AS window_start, w.pool,
+       count(DISTINCT dd.update_id) AS n_pushes, count(*) AS n_rows
+FROM dd JOIN workers w USING (worker_id) GROUP BY ALL
+"""
+
+STALENESS_PROFILE_BY_WORKER_SQL = f"""
+WITH {_PUSHES}, per AS (
+  SELECT worker_id, count(*) AS n_pushes, avg(staleness) AS mean_staleness, max(staleness) AS max_staleness,
+         count(*) FILTER (WHERE staleness > 4)::DOUBLE / nullif(count(staleness), 0) AS share_over_bound
+  FROM pushes GROUP BY worker_id
+)
+SELECT w.worker_id, w.pool, coalesce(per.n_pushes, 0) AS n_pushes, per.mean_staleness, per.max_staleness,
+       per.share_over_bound
+FROM workers w LEFT JOIN per USING (worker_id)
+"""
+
+WORKER_POOL_THROUGHPUT_SQL = f"""
+WITH {_DD}
+SELECT w.pool, dd.pushed_at::DATE AS day, count(DISTINCT dd.update_id) AS n_pushes, count(*) AS n_rows,
+       count(*) FILTER (WHERE {_FINITE} AND staleness IS NOT NULL AND staleness <= 4) AS n_usable,
+       count(*) FILTER (WHERE {_FINITE} AND staleness IS NOT NULL AND staleness <= 4) / count(*) AS usable_share
+FROM dd JOIN workers w USING (worker_id) GROUP BY ALL
+"""
+
+TOP_UPDATED_FEATURES_SQL = f"""
+WITH {_DD}, per AS (SELECT feature_id, count(*) AS n_pushes FROM dd GROUP BY feature_id)
+SELECT row_number() OVER (ORDER BY n_pushes DESC, feature_id)::INTEGER AS rank, feature_id, n_pushes,
+       n_pushes / (SELECT count(DISTINCT update_id) FROM dd) AS share
+FROM per ORDER BY n_pushes DESC, feature_id LIMIT 20
+"""
+
+PUSH_GRADIENT_NORMS_SQL = f"""
+WITH {_DD}
+SELECT update_id, max(worker_id) AS worker_id, count(*) AS n_rows,
+       sqrt(sum(grad * grad) FILTER (WHERE {_FINITE})) AS norm,
+       sqrt(sum(grad * grad) FILTER (WHERE {_FINITE})) > 100 AS exploding
+FROM dd GROUP BY update_id
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning, params, updates
 from ..operators.evaluation import approx_auc, auc, classification_summary
+from ..operators.scoring import SPARSE_COORDS_TARGETS_MODEL_SQL as _SCORED
 from ..operators.scoring import (INTERCEPT, hot_features, intercept_of, logistic_terms, sparse_margins,
                                  with_logistic_scores)
 from ..operators.windows import assign_version
@@ -228,3 +229,133 @@ def _auc_by_group(margins: DataFrame, group: str) -> DataFrame:
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / F.lit(2.0))).alias("_w"))
     pairs = F.col("p").cast("double") * F.col("q").cast("double")
     return tot.select(group, F.when(pairs > 0, F.col("_w") / pairs).alias("auc"))
+
+
+# --- reference SQL (DuckDB), used by tests ----------------------------------
+
+_USABLE = """usable AS (
+  SELECT * FROM (""" + updates.DEDUPE_REDELIVERED_UPDATES_SQL + """)
+  WHERE grad IS NOT NULL AND NOT isnan(grad) AND NOT isinf(grad) AND staleness IS NOT NULL AND staleness <= 4
+)"""
+
+_UPSERT = """
+WITH p AS (""" + params.LOAD_LATEST_MODEL_SQL + """), """ + _USABLE + """,
+g AS (SELECT feature_id, sum(grad / greatest(1, staleness)) AS g FROM usable GROUP BY feature_id),
+j AS (
+  SELECT coalesce(p.feature_id, g.feature_id) AS feature_id, coalesce(p.weight, 0.0) AS w0,
+         coalesce(p.state, 0.0) AS s0, g.g
+  FROM p FULL OUTER JOIN g ON p.feature_id = g.feature_id
+)"""
+
+APPLY_UPDATES_SGD_SQL = _UPSERT + """
+SELECT feature_id, CASE WHEN g IS NULL THEN w0 ELSE w0 - 0.1 * g END AS weight, s0 AS state FROM j
+"""
+
+APPLY_UPDATES_MOMENTUM_SQL = _UPSERT + """
+SELECT feature_id,
+       CASE WHEN g IS NULL THEN w0 ELSE w0 - 0.1 * (0.9 * s0 + g) END AS weight,
+       CASE WHEN g IS NULL THEN s0 ELSE 0.9 * s0 + g END AS state
+FROM j
+"""
+
+APPLY_UPDATES_ADAGRAD_SQL = _UPSERT + """
+SELECT feature_id,
+       CASE WHEN g IS NULL THEN w0 ELSE w0 - 0.1 * g / (sqrt(s0 + g * g) + 1e-8) END AS weight,
+       CASE WHEN g IS NULL THEN s0 ELSE s0 + g * g END AS state
+FROM j
+"""
+
+_WINDOWS = """windows AS (
+  SELECT version, created_at AS start_at, lead(created_at) OVER (ORDER BY version) AS end_at,
+         row_number() OVER (ORDER BY version) AS rn
+  FROM model_versions
+)"""
+
+REPLAY_UPDATES_TO_PARAM_LOG_SQL = "WITH " + _USABLE + ", " + _WINDOWS + """,
+a AS (
+  SELECT w.version, u.feature_id, u.grad / greatest(1, u.staleness) AS g
+  FROM usable u JOIN windows w
+    ON (u.pushed_at >= w.start_at OR w.rn = 1) AND (w.end_at IS NULL OR u.pushed_at < w.end_at)
+), s AS (SELECT version, feature_id, sum(g) AS g FROM a GROUP BY ALL)
+SELECT version, feature_id,
+       -0.1 * sum(g) OVER (PARTITION BY feature_id ORDER BY version ROWS UNBOUNDED PRECEDING) AS weight
+FROM s
+"""
+
+EVALUATE_SPARSE_MODEL_SQL = _SCORED + """,
+pn AS (
+  SELECT margin, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM scored GROUP BY margin
+), cum AS (
+  SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY margin ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb
+  FROM pn
+)
+SELECT (SELECT count(*) FROM scored) AS n,
+       (SELECT count(*) FILTER (WHERE label = 1) FROM scored) AS n_positive,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (nb + neg / 2.0)) / (sum(pos)::DOUBLE * sum(neg)::DOUBLE) END AS auc,
+       (SELECT avg(CASE WHEN (CASE WHEN margin > 0 THEN 1.0 ELSE 0.0 END) = label THEN 1.0 ELSE 0.0 END) FROM scored) AS accuracy,
+       (SELECT avg(greatest(margin, 0) - label * margin + ln(1 + exp(-abs(margin)))) FROM scored) AS log_loss
+FROM cum
+"""
+
+SPARSE_GRADIENT_ROUND_SQL = _SCORED + """,
+r AS (SELECT example_id, 1 / (1 + exp(-margin)) - label AS r,
+             greatest(margin, 0) - label * margin + ln(1 + exp(-abs(margin))) AS loss FROM scored),
+n AS (SELECT count(*) AS n, avg(loss) AS objective, avg(r) AS rbar FROM r)
+SELECT c.feature_id, sum(r.r * c.value) / (SELECT n FROM n) AS grad, (SELECT objective FROM n) AS objective
+FROM coords c JOIN r USING (example_id) GROUP BY c.feature_id
+UNION ALL
+SELECT -1, rbar, objective FROM n
+"""
+
+PULL_BATCH_PARAMS_SQL = _SCORED + """,
+batch AS (SELECT example_id FROM targets WHERE arrived_at::DATE = DATE '2026-03-05'),
+bc AS (SELECT c.* FROM coords c JOIN batch USING (example_id)),
+wanted AS (
+  SELECT feature_id, count(*) AS n_examples FROM bc WHERE feature_id <> -1 GROUP BY feature_id
+  UNION ALL
+  SELECT -1, count(*) FROM batch HAVING count(*) > 0
+)
+SELECT w.feature_id, coalesce(m.weight, 0.0) AS weight, w.n_examples
+FROM wanted w LEFT JOIN model m USING (feature_id)
+"""
+
+BACKTEST_MODEL_VERSIONS_SQL = _SCORED.split(", model AS (")[0] + ", " + _WINDOWS + """,
+committed AS (SELECT version FROM model_versions WHERE committed_at IS NOT NULL
+              AND version <> (SELECT max(version) FROM model_versions)),
+w AS (
+  SELECT feature_id, version, weight FROM param_log
+  WHERE version IN (SELECT version FROM model_versions WHERE committed_at IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY feature_id, version ORDER BY written_at DESC) = 1
+), snap AS (
+  SELECT c.version AS snapshot, w.feature_id, w.weight FROM committed c JOIN w ON w.version <= c.version
+  QUALIFY row_number() OVER (PARTITION BY c.version, w.feature_id ORDER BY w.version DESC) = 1
+), ex AS (
+  SELECT t.example_id, t.label, win.version
+  FROM targets t JOIN windows win
+    ON (t.arrived_at >= win.start_at OR win.rn = 1) AND (win.end_at IS NULL OR t.arrived_at < win.end_at)
+  WHERE win.version IN (SELECT version FROM committed)
+), m AS (
+  SELECT ex.example_id, ex.label, ex.version,
+         coalesce((SELECT weight FROM snap s WHERE s.snapshot = ex.version AND s.feature_id = -1), 0)
+         + coalesce(sum(c.value * s.weight), 0) AS margin
+  FROM ex LEFT JOIN coords c ON c.example_id = ex.example_id
+  LEFT JOIN snap s ON s.snapshot = ex.version AND s.feature_id = c.feature_id
+  GROUP BY ex.example_id, ex.label, ex.version
+), pn AS (
+  SELECT version, margin, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM m GROUP BY version, margin
+), cum AS (
+  SELECT version, pos, neg,
+         coalesce(sum(neg) OVER (PARTITION BY version ORDER BY margin ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb
+  FROM pn
+), a AS (
+  SELECT version, CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+                       THEN sum(pos * (nb + neg / 2.0)) / (sum(pos)::DOUBLE * sum(neg)::DOUBLE) END AS auc
+  FROM cum GROUP BY version
+)
+SELECT m.version, count(*) AS n, avg(greatest(margin, 0) - label * margin + ln(1 + exp(-abs(margin)))) AS log_loss,
+       any_value(a.auc) AS auc
+FROM m JOIN a USING (version) GROUP BY m.version
+"""

@@ -131,3 +131,92 @@ def item_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     per = clean_ratings_table(spark, tables_dir).groupBy("item_id").agg(
         F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
     return global_row_number(per, [F.desc("n_ratings"), F.asc("item_id")], "rank")
+
+
+# --- reference SQL (DuckDB), used by tests ----------------------------------
+
+def _u(salt: str, key: str) -> str:
+    return features.u_sql(salt, key)
+
+
+_CLEAN = "clean AS (" + cleaning.CLEAN_DENSE_EXAMPLES_SQL + ")"
+_CLEAN_X = _CLEAN + ", x AS (SELECT example_id, j, features[j + 1] AS v FROM clean, range(16) t(j))"
+
+FEATURE_SUMMARY_STATS_SQL = f"""
+WITH {_CLEAN_X}
+SELECT j::BIGINT AS feature_id, count(*) AS n, avg(v) AS mean, stddev_samp(v) AS stddev,
+       min(v) AS min, max(v) AS max
+FROM x GROUP BY j
+"""
+
+STANDARDIZE_DENSE_FEATURES_SQL = f"""
+WITH {_CLEAN_X}, st AS (SELECT j, avg(v) AS m, stddev_samp(v) AS s FROM x GROUP BY j)
+SELECT example_id, list(CASE WHEN s > 0 THEN (v - m) / s ELSE 0.0 END ORDER BY j) AS features
+FROM x JOIN st USING (j) GROUP BY example_id
+"""
+
+SPLIT_TRAIN_TEST_SQL = f"""
+WITH {_CLEAN}
+SELECT example_id, CASE WHEN {_u("'split'", "example_id::VARCHAR")} < 0.8 THEN 'train' ELSE 'test' END AS split
+FROM clean
+"""
+
+SHARD_EXAMPLES_SQL = f"""
+WITH {_CLEAN}
+SELECT example_id, ({features.h_sql("'shard'", "example_id::VARCHAR")} % 8)::INTEGER AS shard FROM clean
+"""
+
+DRAW_MINIBATCH_SQL = f"""
+WITH {_CLEAN}
+SELECT example_id, label FROM clean WHERE {_u("'batch3'", "example_id::VARCHAR")} < 0.1
+"""
+
+EXAMPLES_TO_COORDINATES_SQL = f"""
+WITH {_CLEAN_X}
+SELECT example_id, j::BIGINT AS feature_id, v AS value FROM x WHERE v <> 0
+"""
+
+_COORDS = "coords AS (" + cleaning.BUILD_SPARSE_COORDINATES_SQL + ")"
+_TARGETS = "targets AS (" + cleaning.BUILD_SPARSE_TARGETS_SQL + ")"
+
+SHARD_FEATURE_BLOCKS_SQL = f"""
+WITH {_COORDS}
+SELECT example_id, feature_id, value, (((feature_id % 16) + 16) % 16)::INTEGER AS block FROM coords
+"""
+
+POOL_FEATURE_EMBEDDINGS_SQL = f"""
+WITH {_COORDS}, {_TARGETS},
+e AS (
+  SELECT example_id, c,
+         sum(value * (2 * {_u("'embedding'", "feature_id::VARCHAR || ':' || c::VARCHAR")} - 1) / 2) AS s
+  FROM coords, range(4) t(c) GROUP BY ALL
+)
+SELECT t.example_id, list(coalesce(e.s, 0.0) ORDER BY r.c) AS pooled
+FROM targets t CROSS JOIN range(4) r(c)
+LEFT JOIN e ON e.example_id = t.example_id AND e.c = r.c
+GROUP BY t.example_id
+"""
+
+FEATURE_DOCUMENT_FREQUENCY_SQL = f"""
+WITH {_COORDS}, {_TARGETS}, per AS (SELECT feature_id, count(*) AS n_examples FROM coords GROUP BY feature_id)
+SELECT feature_id, n_examples, n_examples / (SELECT count(*) FROM targets) AS share,
+       row_number() OVER (ORDER BY n_examples DESC, feature_id)::INTEGER AS rank
+FROM per
+"""
+
+LABEL_BALANCE_BY_SOURCE_SQL = f"""
+WITH {_CLEAN}, s AS (
+  SELECT *, CASE WHEN {_u("'split'", "example_id::VARCHAR")} < 0.8 THEN 'train' ELSE 'test' END AS split FROM clean
+)
+SELECT source, split, count(*) AS n, count(*) FILTER (WHERE label = 1.0) AS n_positive,
+       count(*) FILTER (WHERE label = 1.0) / count(*) AS positive_rate
+FROM s GROUP BY source, split
+"""
+
+ITEM_POPULARITY_SQL = """
+WITH r AS (""" + cleaning.CLEAN_RATINGS_SQL + """), per AS (
+  SELECT item_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM r GROUP BY item_id
+)
+SELECT item_id, n_ratings, mean_rating, row_number() OVER (ORDER BY n_ratings DESC, item_id)::INTEGER AS rank
+FROM per
+"""
