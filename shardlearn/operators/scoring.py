@@ -21,10 +21,16 @@ INTERCEPT = -1
 
 
 def hot_features(coords: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
-    """Features holding at least ``hot_share`` of all coordinates (at most 1/hot_share rows)."""
+    """Features holding at least ``hot_share`` of all coordinates, as a small local table.
+
+    At most 1/hot_share features can qualify, so the list is bounded whatever
+    the data size; it is computed once and reused by every round of a job.
+    """
+    spark = coords.sparkSession
     total = coords.count()
     counts = coords.groupBy("feature_id").agg(F.count("*").alias("n"))
-    return counts.filter(F.col("n") >= F.lit(hot_share * max(total, 1))).select("feature_id")
+    ids = counts.filter(F.col("n") >= F.lit(hot_share * max(total, 1))).select("feature_id").collect()
+    return spark.createDataFrame([(int(r.feature_id),) for r in ids], "feature_id long")
 
 
 def lookup_weights(coords: DataFrame, weights: DataFrame, hot: DataFrame) -> DataFrame:

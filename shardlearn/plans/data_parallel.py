@@ -198,6 +198,19 @@ def train_logistic_adagrad(spark: SparkSession, tables_dir: str, store_dir: str
                        rule="adagrad", with_state=True)
 
 
+def sync_gradient_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One map-reduce round at the zero model: logistic gradient per feature and the objective."""
+    data = dense_set(spark, tables_dir, "label")
+    try:
+        n, loss_sum, nb, gsum = linear_round(data.rows, data.width, "logistic", np.zeros(data.width + 1))
+    finally:
+        data.release()
+    if n == 0:
+        raise ValueError("empty training table")
+    rows = [(j - 1, float(gsum[j] / n), float(loss_sum / n)) for j in range(data.width + 1)]
+    return spark.createDataFrame(rows, "feature_id long, grad double, objective double")
+
+
 def scored_dense(rows: DataFrame, theta: np.ndarray) -> DataFrame:
     m = dot("features", theta[1:], theta[0])
     return rows.withColumn("margin", m)
