@@ -1,0 +1,147 @@
+"""Asynchronous training, re-aimed at Spark's execution model.
+
+Spark tasks share no mutable memory, so asynchrony is expressed through what
+each worker reads:
+
+- ``fit_lock_free``: every partition is a worker that runs mini-batch SGD on
+  its own rows, writing each step straight into its copy of the weights with
+  no coordination (the lock-free pattern of Hogwild, Recht et al. 2011); the
+  epoch's writes of all workers are summed into the shared weights.
+- ``fit_stale_sync``: a parameter server with bounded staleness (stale
+  synchronous parallel, Ho et al. 2013). Worker k computes its gradient on
+  the weights of version t - delay_k, read from the versioned parameter log,
+  and the server applies all pushes to version t. Worker delays come from
+  key hashes, so a run is reproducible.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions.hashing import key_hash
+from ..operators import cleaning
+from ..operators.scoring import INTERCEPT, hot_features, logistic_terms
+from ..session import run_folder
+from ..sources.model_store import ModelStore
+from ..sources.tables import read_table
+from .data_parallel import dense_set, linear_round
+
+
+def _worker_sgd(theta: np.ndarray, lr: float, batch: int):
+    def run(batches):
+        w = theta.copy()
+        seen = 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.hstack([np.ones((len(pdf), 1)), np.stack(pdf["features"].to_numpy())])
+            y = pdf["y"].to_numpy(dtype=float)
+            for s in range(0, len(y), batch):
+                xb, yb = x[s:s + batch], y[s:s + batch]
+                r = 1.0 / (1.0 + np.exp(-(xb @ w))) - yb
+                w -= lr * (xb.T @ r) / len(yb)
+            seen += len(y)
+        yield pd.DataFrame({"delta": [list(w - theta)], "n": [seen]})
+    return run
+
+
+def fit_lock_free(rows: DataFrame, width: int, epochs: int, lr: float, batch: int = 32):
+    theta = np.zeros(width + 1)
+    history = []
+    for t in range(epochs + 1):
+        n, loss_sum, _, _ = linear_round(rows, width, "logistic", theta)
+        history.append((t, loss_sum / n))
+        if t == epochs:
+            break
+        deltas = rows.mapInPandas(_worker_sgd(theta, lr, batch), "delta array<double>, n long")
+        summed = deltas.select(F.posexplode("delta").alias("j", "d")).groupBy("j").agg(F.sum("d").alias("d")).collect()
+        step = np.zeros_like(theta)
+        for r in summed:
+            step[r.j] = r.d
+        theta = theta + step
+    return theta, history
+
+
+def async_lock_free_sgd(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                        epochs: int = 5, lr: float = 0.05) -> DataFrame:
+    """Lock-free SGD on the clean dense examples; returns the final weights."""
+    data = dense_set(spark, tables_dir, "label")
+    try:
+        theta, history = fit_lock_free(data.rows, data.width, epochs, lr)
+    finally:
+        data.release()
+    table = spark.createDataFrame([(j - 1, float(theta[j])) for j in range(len(theta))],
+                                  "feature_id long, weight double")
+    store = ModelStore(spark, store_dir or run_folder(spark, "lock_free_sgd"))
+    store.publish(0, "batch", params=table, stats=data.scaler.to_table(spark),
+                  history=spark.createDataFrame(history, "round int, objective double"))
+    return table
+
+
+def fit_stale_sync(spark: SparkSession, coords: DataFrame, targets: DataFrame, n: int, store: ModelStore,
+                   rounds: int, lr: float, n_workers: int = 8, max_delay: int = 2):
+    """Sparse logistic regression where each worker reads a weight version up to max_delay old."""
+    delays = {k: int(hashlib.md5(f"delay:{k}".encode()).hexdigest()[:15], 16) % (max_delay + 1)
+              for k in range(n_workers)}
+    worker = F.pmod(key_hash("worker", "example_id"), F.lit(n_workers)).cast("int")
+    tagged = coords.withColumn("worker", worker)
+    labelled = targets.withColumn("worker", worker)
+    hot = F.broadcast(hot_features(coords))
+    zero = coords.select("feature_id").distinct().select("feature_id", F.lit(0.0).alias("weight")).unionByName(
+        spark.createDataFrame([(INTERCEPT, 0.0)], "feature_id long, weight double"))
+    store.publish(0, "batch", params=zero)
+    history = []
+    for t in range(rounds + 1):
+        reads = {k: max(0, t - d) for k, d in delays.items()}
+        read_version = F.coalesce(*[F.when(F.col("worker") == k, F.lit(v)) for k, v in reads.items()]).cast("long")
+        needed = sorted(set(reads.values()) | {t})
+        log = store.param_log().filter(F.col("version").isin(needed)).select("version", "feature_id", "weight")
+        pulls = tagged.withColumn("version", read_version)
+        hot_log = log.join(hot, "feature_id", "left_semi")
+        hot_part = pulls.join(hot, "feature_id", "left_semi").join(F.broadcast(hot_log), ["version", "feature_id"])
+        cold_part = pulls.join(hot, "feature_id", "left_anti").join(
+            log.join(hot, "feature_id", "left_anti"), ["version", "feature_id"])
+        sums = hot_part.unionByName(cold_part).filter(F.col("feature_id") != INTERCEPT).groupBy("example_id").agg(
+            F.sum(F.col("value") * F.col("weight")).alias("_s"))
+        intercepts = log.filter(F.col("feature_id") == INTERCEPT).select("version", F.col("weight").alias("_b"))
+        margins = labelled.withColumn("version", read_version).join(sums, "example_id", "left").join(
+            F.broadcast(intercepts), "version", "left").select(
+            "example_id", "label", (F.coalesce("_b", F.lit(0.0)) + F.coalesce("_s", F.lit(0.0))).alias("margin"))
+        terms = logistic_terms(margins).persist(StorageLevel.MEMORY_AND_DISK)
+        stats = terms.agg(F.sum("r").alias("r"), F.sum("loss").alias("loss")).first()
+        history.append((t, (stats.loss or 0.0) / n))
+        if t == rounds:
+            terms.unpersist()
+            break
+        grads = coords.join(terms.select("example_id", "r"), "example_id").groupBy("feature_id").agg(
+            (F.sum(F.col("r") * F.col("value")) / F.lit(float(n))).alias("g"))
+        grads = grads.unionByName(spark.createDataFrame([(INTERCEPT, float((stats.r or 0.0) / n))],
+                                                        "feature_id long, g double"))
+        current = log.filter(F.col("version") == t).select("feature_id", "weight")
+        new = current.join(grads, "feature_id", "left").select(
+            "feature_id", (F.col("weight") - F.lit(lr) * F.coalesce("g", F.lit(0.0))).alias("weight"))
+        store.publish(t + 1, "batch", params=new)
+        terms.unpersist()
+    return history
+
+
+def async_param_server_training(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                                rounds: int = 10, lr: float = 1.0) -> DataFrame:
+    """Bounded-staleness parameter-server training on the sparse examples; returns the final weights."""
+    rows = cleaning.sparse_rows(read_table(spark, tables_dir, "sparse_examples"))
+    coords = cleaning.sparse_coordinates(rows).repartition("example_id").persist(StorageLevel.MEMORY_AND_DISK)
+    targets = cleaning.sparse_targets(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    store = ModelStore(spark, store_dir or run_folder(spark, "stale_sync_ps"))
+    try:
+        history = fit_stale_sync(spark, coords, targets, targets.count(), store, rounds, lr)
+        store.write("history", spark.createDataFrame(history, "round int, objective double"), rounds)
+    finally:
+        coords.unpersist()
+        targets.unpersist()
+    return store.latest_params().select("feature_id", "weight")
