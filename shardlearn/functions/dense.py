@@ -38,29 +38,28 @@ def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def gram_aggregates(col: str, width: int, target: str | None = None, weight: Column | None = None,
+def gram_aggregates(col: str, width: int, target: str | None = None, weight: str | None = None,
                     prefix: str = "") -> list[Column]:
     """Sums of x_i*x_j (i <= j), x_i*t and t*t over rows, with x_{-1} = 1 (the intercept).
 
     These sufficient statistics have (width+1)(width+2)/2 + width + 2 entries,
     whatever the number of rows, so an exact least-squares or Newton step needs
-    one aggregation pass.
+    one aggregation pass. ``weight`` is an optional SQL expression weighting each row.
     """
     def x(i):
-        return F.lit(1.0) if i < 0 else element(col, i)
+        return "1.0D" if i < 0 else f"{col}[{i}]"
 
-    wt = weight if weight is not None else F.lit(1.0)
-    aggs = [F.sum(wt).alias(f"{prefix}n")]
+    wt = f"({weight})" if weight else "1.0D"
+    sums = [f"sum({wt}) AS {prefix}n"]
     idx = list(range(-1, width))
     for a_pos, i in enumerate(idx):
         for j in idx[a_pos:]:
-            aggs.append(F.sum(wt * x(i) * x(j)).alias(f"{prefix}xx_{i}_{j}"))
+            sums.append(f"sum({wt} * {x(i)} * {x(j)}) AS `{prefix}xx_{i}_{j}`")
     if target is not None:
-        t = F.col(target)
         for i in idx:
-            aggs.append(F.sum(wt * x(i) * t).alias(f"{prefix}xt_{i}"))
-        aggs.append(F.sum(wt * t * t).alias(f"{prefix}tt"))
-    return aggs
+            sums.append(f"sum({wt} * {x(i)} * {target}) AS `{prefix}xt_{i}`")
+        sums.append(f"sum({wt} * {target} * {target}) AS {prefix}tt")
+    return [F.expr(s) for s in sums]
 
 
 def gram_from_row(row, width: int, prefix: str = ""):

@@ -215,3 +215,18 @@ FROM model_versions m LEFT JOIN (
   FROM param_log GROUP BY version
 ) p ON m.version = p.version
 """
+
+
+def average_models(shard_params: DataFrame, shard_sizes: DataFrame) -> DataFrame:
+    """Row-weighted mean of shard models (after Zinkevich et al. 2010).
+
+    ``shard_params``: (shard, feature_id, weight); ``shard_sizes``: (shard, n),
+    one row per shard. A weight missing from a shard counts as 0, so the mean
+    is sum_k(n_k * w_k) / sum_k(n_k) over all shards.
+    """
+    total = shard_sizes.agg(F.sum("n")).first()[0] or 0
+    if total == 0:
+        raise ValueError("no rows in any shard")
+    weighted = shard_params.join(shard_sizes, "shard")
+    return weighted.groupBy("feature_id").agg(
+        (F.sum(F.col("n") * F.col("weight")) / F.lit(float(total))).alias("weight"))

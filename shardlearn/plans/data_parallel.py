@@ -446,7 +446,7 @@ def fit_local_sgd(rows: DataFrame, width: int, n_shards: int, local_steps: int,
     cluster. All shards step together in one pass over the data per local
     step; the new shared model is the row-weighted mean of the shard models.
     """
-    sharded = rows.withColumn("shard", shard_column(n_shards))
+    sharded = rows.withColumn("shard", shard_column(n_shards)).persist(StorageLevel.MEMORY_AND_DISK)
     theta = np.zeros(width + 1)
     history = []
     reg = np.ones(width + 1)
@@ -478,6 +478,7 @@ def fit_local_sgd(rows: DataFrame, width: int, n_shards: int, local_steps: int,
             break
         total = sum(sizes.values())
         theta = sum(models[k] * n for k, n in sizes.items()) / total
+    sharded.unpersist()
     return LinearFit(theta, np.zeros_like(theta), history)
 
 
@@ -509,9 +510,8 @@ def _newton_logistic_shards(sharded, width, n_total, models, z, duals, rho, n_sh
         m = sq.by_group("shard", [sq.dot("features", models[k][1:], models[k][0]) for k in range(n_shards)])
         staged = sharded.selectExpr("shard", "features", "y", f"{sq.sigmoid(m)} AS p").selectExpr(
             "shard", "features", "p - y AS r", "p * (1.0D - p) AS h")
-        aggs = [F.sum("r").alias("g_-1")] + [F.sum(F.col("r") * element("features", j)).alias(f"g_{j}")
-                                             for j in range(width)]
-        aggs += gram_aggregates("features", width, None, weight=F.col("h"))
+        aggs = [F.expr("sum(r) AS `g_-1`")] + [F.expr(f"sum(r * features[{j}]) AS g_{j}") for j in range(width)]
+        aggs += gram_aggregates("features", width, None, weight="h")
         per = {r["shard"]: r for r in staged.groupBy("shard").agg(*aggs).collect()}
         biggest = 0.0
         for k in range(n_shards):
@@ -541,7 +541,7 @@ def fit_admm(rows: DataFrame, width: int, loss: str, n_shards: int, rounds: int,
     aggregated once and every argmin is exact; for logistic loss each argmin is
     solved by distributed Newton steps.
     """
-    sharded = rows.withColumn("shard", shard_column(n_shards))
+    sharded = rows.withColumn("shard", shard_column(n_shards)).persist(StorageLevel.MEMORY_AND_DISK)
     d = width + 1
     grams = _shard_grams(sharded, width)
     n_total = sum(v[0] for v in grams.values())
@@ -580,6 +580,7 @@ def fit_admm(rows: DataFrame, width: int, loss: str, n_shards: int, rounds: int,
         for k in range(n_shards):
             duals[k] = duals[k] + models[k] - z
         history.append((t, objective(z)))
+    sharded.unpersist()
     return LinearFit(z, np.zeros(d), history)
 
 

@@ -58,3 +58,43 @@ class Tables:
         if name in TABLES:
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)
+
+
+def read_examples(spark: SparkSession, path: str, fmt: str, id_col: str, feature_cols: list[str],
+                  label_col: str | None, schema=None, options: dict | None = None,
+                  width: int | None = None) -> DataFrame:
+    """Read Parquet, CSV or JSON examples as (example_id, features array<double>, label).
+
+    ``feature_cols`` may name scalar or array columns; they are concatenated in
+    the given order, with numeric values (float, decimal, integer) cast to
+    double. A row whose features are null or not finite, or whose arrays make
+    the vector ragged, fails the job with an error that names the example.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    raw = reader.load(path)
+    parts = []
+    for c in feature_cols:
+        dtype = raw.schema[c].dataType
+        if isinstance(dtype, T.ArrayType):
+            parts.append(F.col(c).cast("array<double>"))
+        else:
+            parts.append(F.array(F.col(c).cast("double")))
+    features = F.concat(*parts) if len(parts) > 1 else parts[0]
+    out = raw.select(F.col(id_col).cast("long").alias("example_id"), features.alias("features"),
+                     *([F.col(label_col).cast("double").alias("label")] if label_col else []))
+    bad = F.col("features").isNull() | F.exists(
+        "features", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
+    if width is not None:
+        bad = bad | (F.size("features") != width)
+    checked = out.withColumn(
+        "features",
+        F.when(bad, F.raise_error(F.concat(F.lit("invalid features in example "), F.col("example_id").cast("string"))))
+        .otherwise(F.col("features")))
+    return checked
