@@ -1,7 +1,8 @@
 """Operational views of the gradient stream and the worker registry.
 
-All of them start from the deduplicated updates, which are partitioned by
-update_id, so per-push aggregations run without another shuffle. The worker
+All of them start from the deduplicated updates. Per-push and per-feature
+aggregations combine partial results before their shuffle, so busy workers,
+large pushes and hot features cost one row per partition. The worker
 registry has one row per worker; Spark broadcasts it when its size allows.
 """
 

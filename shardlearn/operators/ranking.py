@@ -54,3 +54,30 @@ def totals_before(df: DataFrame, order_col: str, sum_cols: list[str]) -> DataFra
         running = F.coalesce(F.sum(c).over(w), F.lit(0))
         out = out.withColumn(f"{c}_before", running + F.element_at(offsets, F.col("_pid") + 1))
     return out.drop("_pid", "_mid")
+
+
+def grouped_totals_before(df: DataFrame, group_col: str, order_col: str, sum_col: str,
+                          max_groups: int = 1_000_000) -> DataFrame:
+    """Add ``{sum_col}_before``: the sum over rows of the same group with a smaller ``order_col``.
+
+    One global sort by (group, order) spreads every group over as many tasks
+    as its size needs; the running total within the group is the global
+    running total minus the total of all earlier groups (one small row per
+    group, bounded by ``max_groups``).
+    """
+    spark = df.sparkSession
+    s = _sorted_checkpoint(df, [F.col(group_col), F.col(order_col)])
+    agg = s.groupBy("_pid").agg(F.sum(sum_col).alias(sum_col)).collect()
+    offsets = _offsets([(r["_pid"], r[sum_col]) for r in agg], len(agg))
+    w = Window.partitionBy("_pid").orderBy(group_col, order_col).rowsBetween(Window.unboundedPreceding, -1)
+    running = F.coalesce(F.sum(sum_col).over(w), F.lit(0)) + F.element_at(offsets, F.col("_pid") + 1)
+    groups = s.groupBy(group_col).agg(F.sum(sum_col).alias("_g")).orderBy(group_col).limit(max_groups + 1).collect()
+    if len(groups) > max_groups:
+        raise ValueError("too many groups for per-group offsets")
+    starts, acc = [], 0
+    for r in groups:
+        starts.append((r[group_col], acc))
+        acc += r["_g"] or 0
+    start_table = spark.createDataFrame(starts, f"{group_col} {s.schema[group_col].dataType.simpleString()}, _start long")
+    out = s.withColumn(f"{sum_col}_before", running).join(F.broadcast(start_table), group_col)
+    return out.withColumn(f"{sum_col}_before", F.col(f"{sum_col}_before") - F.col("_start")).drop("_pid", "_mid", "_start")

@@ -20,13 +20,18 @@ HOT_SHARE = 0.001
 INTERCEPT = -1
 
 
-def hot_features(coords: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
+def hot_features(coords: DataFrame, hot_share: float | None = None) -> DataFrame:
     """Features holding at least ``hot_share`` of all coordinates, as a small local table.
 
     At most 1/hot_share features can qualify, so the list is bounded whatever
     the data size; it is computed once and reused by every round of a job.
+    By default a feature is hot when it would hold half of an average shuffle
+    partition (and always at 0.1%), so no cold key can overload a partition.
     """
     spark = coords.sparkSession
+    if hot_share is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        hot_share = min(HOT_SHARE, 0.5 / max(partitions, 1))
     total = coords.count()
     counts = coords.groupBy("feature_id").agg(F.count("*").alias("n"))
     ids = counts.filter(F.col("n") >= F.lit(hot_share * max(total, 1))).select("feature_id").collect()

@@ -22,12 +22,11 @@ UPDATE_VALUES = ["worker_id", "grad", "staleness", "base_version", "pushed_at"]
 def dedupe_redelivered(raw: DataFrame) -> DataFrame:
     """One row per (update_id, feature_id): its copy with the earliest pushed_at.
 
-    The rows are hash-partitioned by update_id first, so later per-push
-    aggregations reuse this partitioning instead of shuffling again. A push
-    holds one row per touched feature, so no partition key is large.
+    ``min_by`` aggregates partially before the shuffle, so even a push with a
+    very large number of redelivered copies reaches its task as one row per
+    partition.
     """
-    by_push = raw.repartition("update_id")
-    first = by_push.groupBy("update_id", "feature_id").agg(
+    first = raw.groupBy("update_id", "feature_id").agg(
         F.min_by(F.struct(*[F.col(c) for c in UPDATE_VALUES]), F.col("pushed_at")).alias("_u")
     )
     return first.select("update_id", "feature_id", *[F.col(f"_u.{c}").alias(c) for c in UPDATE_VALUES])

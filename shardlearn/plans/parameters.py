@@ -217,13 +217,12 @@ def backtest_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _auc_by_group(margins: DataFrame, group: str) -> DataFrame:
-    """AUC per group with ties one half, via per-group counts below each distinct score."""
-    from pyspark.sql import Window
+    """AUC per group with ties one half, from per-group counts below each distinct score."""
+    from ..operators.ranking import grouped_totals_before
     per_score = margins.groupBy(group, "margin").agg(
         F.count(F.when(F.col("label") == 1.0, 1)).alias("pos"),
         F.count(F.when(F.col("label") != 1.0, 1)).alias("neg"))
-    w = Window.partitionBy(group).orderBy("margin").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("neg_before", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    ranked = grouped_totals_before(per_score, group, "margin", "neg")
     tot = ranked.groupBy(group).agg(
         F.sum("pos").alias("p"), F.sum("neg").alias("q"),
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / F.lit(2.0))).alias("_w"))
