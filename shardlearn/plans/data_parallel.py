@@ -499,11 +499,12 @@ def _shard_grams(sharded: DataFrame, width: int, target: str = "y"):
     return {r["shard"]: gram_from_row(r, width) for r in per}
 
 
-def _newton_logistic_shards(sharded, width, n_total, models, z, duals, rho, n_shards, tol=1e-10, max_iter=50):
+def _newton_logistic_shards(sharded, width, n_total, models, z, duals, rho, n_shards, tol=1e-7, max_iter=50):
     """Exact per-shard argmin of sum(logistic)/n + rho/2|v - z + d_k|^2 by Newton steps.
 
     Each step is one pass that aggregates, per shard, the gradient and the
-    Hessian at that shard's current point.
+    Hessian at that shard's current point. Newton converges quadratically, so
+    once every step is below ``tol`` the point reached is accurate to about tol^2.
     """
     d = width + 1
     for _ in range(max_iter):

@@ -212,3 +212,30 @@ def sparse_logistic(directory, rounds, lr, rule="sgd"):
                 sb += gb * gb
                 b -= lr * gb / (np.sqrt(sb) + 1e-8)
     return feats, w, sw, b, sb
+
+
+def admm_logistic(xs, y, ids, n_shards, rounds, rho, l2):
+    a = with_intercept(xs)
+    n, d = a.shape
+    shard = np.array([h("shard", int(i)) % n_shards for i in ids])
+    z = np.zeros(d)
+    duals = np.zeros((n_shards, d))
+    ws = np.zeros((n_shards, d))
+    for _ in range(rounds):
+        for k in range(n_shards):
+            ak, yk = a[shard == k], y[shard == k]
+            v = ws[k]
+            for _ in range(100):
+                p = 1 / (1 + np.exp(-(ak @ v)))
+                g = ak.T @ (p - yk) / n + rho * (v - z + duals[k])
+                hess = (ak * (p * (1 - p))[:, None]).T @ ak / n + rho * np.eye(d)
+                step = np.linalg.solve(hess, g)
+                v = v - step
+                if np.max(np.abs(step)) < 1e-12:
+                    break
+            ws[k] = v
+        avg = (ws + duals).mean(axis=0)
+        z = n_shards * rho * avg / (l2 + n_shards * rho)
+        z[0] = avg[0]
+        duals = duals + ws - z
+    return z
