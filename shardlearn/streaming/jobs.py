@@ -205,3 +205,52 @@ def stream_online_logistic(spark: SparkSession, tables_dir: str, store_dir: str
     latest = store.latest_version()
     return store.read_version("param_log", latest).select(
         "feature_id", "weight", F.lit(latest).cast("long").alias("version"))
+
+
+# --- monitoring the update stream -------------------------------------------------------
+
+def _merge_counts(store: ModelStore, name: str):
+    """foreachBatch callback: replace the counts of the (minute, pool) keys a batch updated."""
+    def merge(batch: DataFrame, batch_id: int):
+        fresh = batch.select(F.col("w.start").alias("window_start"), "pool", name)
+        committed = [v for v in params.committed_version_list(store.model_versions()) if v < batch_id]
+        if committed:
+            old = store.read_version("counts", committed[-1])
+            fresh = old.join(fresh.select("window_start", "pool"), ["window_start", "pool"],
+                             "left_anti").unionByName(fresh)
+        store.publish(batch_id, "stream", counts=fresh)
+    return merge
+
+
+def update_rate_stream(spark: SparkSession, updates_path: str, workers: DataFrame, store_dir: str,
+                       lateness: str = LATENESS, max_files_per_trigger: int | None = None,
+                       available_now: bool = True):
+    """Pushes and gradient rows per minute and worker pool, from the push stream.
+
+    Rows count once per (update_id, feature_id) and pushes once per update_id,
+    each deduplicated within the watermark; with a lateness above the
+    source's largest delay no late row is dropped. Running counts per
+    (minute, pool) come out of update-mode aggregations and are merged into
+    tables versioned by micro-batch, newer counts replacing older ones.
+    """
+    pools = F.broadcast(workers.select("worker_id", "pool"))
+    stores = {}
+    for name, keys in (("n_rows", ["update_id", "feature_id"]), ("n_pushes", ["update_id"])):
+        store = ModelStore(spark, f"{store_dir}/{name}")
+        stream = read_parquet_stream(spark, updates_path, "grad_updates", max_files_per_trigger).withWatermark(
+            "pushed_at", lateness)
+        once = stream.dropDuplicatesWithinWatermark(keys).join(pools, "worker_id")
+        counts = once.groupBy(F.window("pushed_at", "1 minute").alias("w"), "pool").agg(F.count("*").alias(name))
+        _run(counts.writeStream.outputMode("update").foreachBatch(_merge_counts(store, name))
+             .option("checkpointLocation", f"{store.root}/_progress"), available_now)
+        stores[name] = store
+    return stores
+
+
+def stream_update_rate_by_minute(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The per-minute update rate computed from the push table read as a stream."""
+    stores = update_rate_stream(spark, table_path(tables_dir, "grad_updates"), read_table(spark, tables_dir, "workers"),
+                                store_dir or run_folder(spark, "update_rate_stream"))
+    latest = {k: st.read_version("counts", st.latest_version()) for k, st in stores.items()}
+    return latest["n_pushes"].join(latest["n_rows"], ["window_start", "pool"]).select(
+        "window_start", "pool", "n_pushes", "n_rows")

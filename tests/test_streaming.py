@@ -93,3 +93,15 @@ def test_online_logistic_one_version_per_batch(spark, sf001, scratch):
     first = store.read_version("param_log", 1).toPandas().set_index("feature_id")["weight"].sort_index()
     last = store.read_version("param_log", 3).toPandas().set_index("feature_id")["weight"].sort_index()
     assert (first != 0).any() and (first != last).any()
+
+
+def test_update_rate_stream_equals_batch(spark, sf001, scratch):
+    from shardlearn.plans import monitoring as M
+    folder = os.path.join(scratch, "pushes")
+    _split_files(os.path.join(sf001, "grad_updates.parquet"), folder, 3)
+    stores = S.update_rate_stream(spark, folder, read_table(spark, sf001, "workers"),
+                                  os.path.join(scratch, "store"), max_files_per_trigger=1)
+    latest = {k: st.read_version("counts", st.latest_version()) for k, st in stores.items()}
+    got = latest["n_pushes"].join(latest["n_rows"], ["window_start", "pool"]).toPandas()
+    expected = M.update_rate_by_minute(spark, sf001).toPandas()
+    assert_same_rows(got, expected, ["window_start", "pool"])
