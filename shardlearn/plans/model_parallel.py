@@ -26,7 +26,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dense import gram_aggregates, gram_from_row
 from ..operators import cleaning
 from ..operators.features import block_column, dense_to_coordinates
 from ..operators.scoring import INTERCEPT, hot_features, logistic_terms, lookup_weights, sparse_margins
@@ -158,17 +157,26 @@ def fit_block_coordinate(rows: DataFrame, width: int, n_blocks: int, rounds: int
     """
     spark = rows.sparkSession
     checkpoint_root(spark)
-    stats = rows.agg(*gram_aggregates("features", width)).first()
-    n, gram, _, _ = gram_from_row(stats, width)
+    ids = list(range(-1, width))
+    members = {b: [f for f in ids if f % n_blocks == b] for b in range(n_blocks)}
+
+    def x(f):
+        return "1.0D" if f < 0 else f"features[{f}]"
+
+    # Only products within a block are needed: sum_b k_b^2 sums, not width^2.
+    sums = ["count(*) AS n"] + [f"sum({x(i)} * {x(j)}) AS `b{b}_{i}_{j}`"
+                                for b, m in members.items() for a, i in enumerate(m) for j in m[a:]]
+    stats = rows.agg(*[F.expr(e) for e in sums]).first()
+    n = float(stats["n"] or 0)
     if n == 0:
         raise ValueError("empty training table")
-    ids = list(range(-1, width))
     blocks = []
-    for b in range(n_blocks):
-        members = [f for f in ids if f % n_blocks == b]
-        pos = [f + 1 for f in members]
-        sub = gram[np.ix_(pos, pos)]
-        blocks.append((b, members, [float(v) for v in sub.ravel()], [0.0] * len(members)))
+    for b, m in members.items():
+        sub = np.zeros((len(m), len(m)))
+        for a, i in enumerate(m):
+            for c in range(a, len(m)):
+                sub[a, c] = sub[c, a] = stats[f"b{b}_{i}_{m[c]}"] or 0.0
+        blocks.append((b, m, [float(v) for v in sub.ravel()], [0.0] * len(m)))
     table = spark.createDataFrame(blocks, BLOCK_SCHEMA).repartitionByRange(n_blocks, "block").checkpoint(eager=True)
 
     coords = dense_to_coordinates(rows).unionByName(
