@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +28,14 @@ def clean_dense_examples(spark: SparkSession, tables_dir: str, out_dir: str | No
     out_dir = out_dir or run_folder(spark, "clean_dense_examples")
     checked = cleaning.latest_dense_with_reason(read_table(spark, tables_dir, "dense_examples"))
     checked = checked.withColumn("source", F.lower(cleaning.strip_whitespace(F.col("source"))))
-    staged = checked.withColumn("_valid", F.col("reason").isNull())
-    staged.write.mode("overwrite").parquet(f"{out_dir}/_staged")
-    staged = spark.read.parquet(f"{out_dir}/_staged")
-    staged.filter("_valid").select(*cleaning.DENSE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/clean")
-    staged.filter(~F.col("_valid")).select("example_id", "arrived_at", "reason").write.mode(
-        "overwrite").parquet(f"{out_dir}/quarantine")
+    # Deterministic, so a lost cache block is recomputed to the same rows.
+    staged = checked.withColumn("_valid", F.col("reason").isNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        staged.filter("_valid").select(*cleaning.DENSE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/clean")
+        staged.filter(~F.col("_valid")).select("example_id", "arrived_at", "reason").write.mode(
+            "overwrite").parquet(f"{out_dir}/quarantine")
+    finally:
+        staged.unpersist()
     return spark.read.parquet(f"{out_dir}/clean")
 
 

@@ -117,3 +117,17 @@ def test_read_examples_concatenates_and_rejects(spark, scratch):
         f.write('{"id": 3, "a": null, "v": [1.0, 1.0], "y": 0}\n')
     with pytest.raises(Exception, match="invalid features in example 3"):
         read_examples(spark, path, "json", "id", ["a", "v"], "y", width=3).collect()
+
+
+def test_published_clean_and_quarantine_cover_every_id(spark, odd, scratch):
+    from shardlearn.plans.preparation import clean_dense_examples
+
+    from .conftest import duck_for
+    from .frames import assert_same_rows
+    clean = clean_dense_examples(spark, odd, scratch).toPandas()
+    bad = spark.read.parquet(os.path.join(scratch, "quarantine")).toPandas()
+    con = duck_for(odd)
+    assert_same_rows(clean, con.sql(cleaning.CLEAN_DENSE_EXAMPLES_SQL).df(), ["example_id"])
+    all_ids = set(con.sql("SELECT DISTINCT example_id FROM dense_examples").df().example_id)
+    assert set(clean.example_id) | set(bad.example_id) == all_ids
+    assert not set(clean.example_id) & set(bad.example_id)
