@@ -1,9 +1,9 @@
 """Small neural networks trained as Spark jobs.
 
-``fit_mlp`` is dataflow plus map-reduce: the layers are replicated into the
-round's expression, and forward pass, backpropagation and the per-parameter
-gradient sums are one aggregation over the partitioned rows (all of it
-JVM-side SQL, no Python per row). ``fit_embedding_net`` adds a parameter
+``fit_mlp`` is dataflow plus map-reduce: the layers are replicated to every
+partition, each partition backpropagates its rows with NumPy matrix products
+on Arrow batches, and the per-partition gradient sums are added up - one pass
+per round. ``fit_embedding_net`` adds a parameter
 table: feature embeddings live in a distributed, checkpointed DataFrame that
 is read by a join and updated by a join, while the dense layers on top are
 replicated like the MLP's.
@@ -16,6 +16,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,18 +92,65 @@ def _step(layers: Layers, row, width: int, lr: float) -> Layers:
     return Layers(layers.w1 - lr * g_w1, layers.b1 - lr * g_b1, layers.w2 - lr * g_w2, layers.b2 - lr * row["g_b2"] / n)
 
 
+def _mlp_partition_sums(layers: Layers, width: int):
+    """Per-partition backpropagation in NumPy: one row of summed gradients per partition.
+
+    The gradient has hidden*(width + 2) + 1 entries - more fields than
+    whole-stage code generation handles - so matrix products on Arrow batches
+    do this step instead of a wide SQL aggregate.
+    """
+    w1, b1, w2, b2 = layers.w1, layers.b1, layers.w2, layers.b2
+
+    def run(batches):
+        acc, n, lv = None, 0, 0.0
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            x = b.column("features").flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            y = b.column("y").to_numpy(zero_copy_only=False)
+            h = np.tanh(x @ w1.T + b1)
+            m = h @ w2 + b2
+            r = 1.0 / (1.0 + np.exp(-m)) - y
+            dh = r[:, None] * w2[None, :] * (1.0 - h * h)
+            g = np.concatenate([(dh.T @ x).ravel(), dh.sum(axis=0), h.T @ r, [r.sum()]])
+            acc = g if acc is None else acc + g
+            n += len(y)
+            lv += float(np.sum(np.maximum(m, 0) - y * m + np.log1p(np.exp(-np.abs(m)))))
+        if acc is not None:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([acc.tolist()], pa.list_(pa.float64())), pa.array([n], pa.int64()),
+                 pa.array([lv], pa.float64())], names=["g", "n", "lv"])
+    return run
+
+
+def mlp_round(rows: DataFrame, width: int, layers: Layers):
+    """(n, summed loss, summed gradient) over all rows at ``layers``.
+
+    Partial sums come back one row per partition (as in a tree aggregate):
+    their number is bounded by the partition count, not by the data.
+    """
+    parts = rows.select("features", "y").mapInArrow(
+        _mlp_partition_sums(layers, width), "g array<double>, n long, lv double").collect()
+    n = sum(p.n for p in parts)
+    grad = np.sum([np.array(p.g) for p in parts], axis=0) if parts else None
+    return n, sum(p.lv for p in parts), grad
+
+
 def fit_mlp(rows: DataFrame, width: int, hidden: int, rounds: int, lr: float):
     """Full-batch gradient descent for one tanh hidden layer and a logistic output."""
     layers = Layers.initial(width, hidden)
     history = []
     for t in range(rounds + 1):
-        staged = _forward_backward(rows, "features", width, layers, [])
-        row = staged.agg(*_layer_sums(width, hidden, "features")).first()
-        if not row["n"]:
+        n, lv, g = mlp_round(rows, width, layers)
+        if not n:
             raise ValueError("empty training table")
-        history.append((t, row["lv"] / row["n"]))
-        if t < rounds:
-            layers = _step(layers, row, width, lr)
+        history.append((t, lv / n))
+        if t == rounds:
+            break
+        g = g / n
+        k = hidden * width
+        layers = Layers(layers.w1 - lr * g[:k].reshape(hidden, width), layers.b1 - lr * g[k:k + hidden],
+                        layers.w2 - lr * g[k + hidden:k + 2 * hidden], layers.b2 - lr * g[-1])
     return layers, history
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shardlearn.plans import data_parallel as D
 from shardlearn.plans import model_parallel as MP
@@ -126,3 +127,48 @@ def test_sparse_trainers(spark, sf001, scratch, job, rule, lr):
     np.testing.assert_allclose(pdf["weight"].to_numpy(), np.concatenate([[b], w]), atol=1e-9)
     if "state" in pdf:
         np.testing.assert_allclose(pdf["state"].to_numpy(), np.concatenate([[sb], sw]), atol=1e-9)
+
+
+def _mlp_numpy(xs, y, hidden, rounds, lr):
+    from shardlearn.plans.networks import Layers
+    layers = Layers.initial(xs.shape[1], hidden)
+    w1, b1, w2, b2 = layers.w1.copy(), layers.b1.copy(), layers.w2.copy(), layers.b2
+    for _ in range(rounds):
+        h = np.tanh(xs @ w1.T + b1)
+        r = 1 / (1 + np.exp(-(h @ w2 + b2))) - y
+        dh = r[:, None] * w2[None, :] * (1 - h * h)
+        w1, b1 = w1 - lr * dh.T @ xs / len(y), b1 - lr * dh.mean(0)
+        w2, b2 = w2 - lr * h.T @ r / len(y), b2 - lr * r.mean()
+    return w1, b1, w2, b2
+
+
+def test_mlp_matches_numpy(spark, sf001, dense):
+    from shardlearn.plans.networks import fit_mlp
+    ids, xs, y = dense
+    data = D.dense_set(spark, sf001, "label")
+    try:
+        layers, history = fit_mlp(data.rows, data.width, 8, 4, 1.0)
+    finally:
+        data.release()
+    w1, b1, w2, b2 = _mlp_numpy(xs, y, 8, 4, 1.0)
+    np.testing.assert_allclose(layers.w1, w1, atol=1e-10)
+    np.testing.assert_allclose(layers.w2, w2, atol=1e-10)
+    assert history[-1][1] < history[0][1]
+
+
+def test_mlp_law_on_held_out_rows(spark, scratch):
+    from shardlearn.operators.evaluation import auc
+    from shardlearn.plans.networks import train_mlp_dataflow
+    from .conftest import tables_dir
+    d = tables_dir("sf0.1")
+    scores = train_mlp_dataflow(spark, d, scratch)
+    pdf = scores.toPandas()
+    assert not pdf.example_id.duplicated().any()
+    assert ((pdf.score > 0) & (pdf.score < 1)).all()
+    labels = D.dense_set(spark, d, "label", holdout=True)
+    try:
+        joined = scores.join(labels.rows.select("example_id", F.col("y").alias("label")), "example_id")
+        if joined.count() >= 500:
+            assert auc(joined, "score", "label").first().auc >= 0.85
+    finally:
+        labels.release()
