@@ -15,6 +15,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -499,31 +500,58 @@ def _shard_grams(sharded: DataFrame, width: int, target: str = "y"):
     return {r["shard"]: gram_from_row(r, width) for r in per}
 
 
+def _shard_newton_sums(models: dict, width: int):
+    """Per partition and shard: logistic gradient and Hessian sums at that shard's point.
+
+    A Hessian has (width+1)^2 entries, more fields than whole-stage code
+    generation handles, so NumPy matrix products on Arrow batches build it.
+    """
+    def run(batches):
+        acc = {}
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            x = b.column("features").flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            a = np.hstack([np.ones((len(x), 1)), x])
+            y = b.column("y").to_numpy(zero_copy_only=False)
+            shard = b.column("shard").to_numpy(zero_copy_only=False)
+            for k in np.unique(shard):
+                sel = shard == k
+                ak = a[sel]
+                p = 1.0 / (1.0 + np.exp(-(ak @ models[int(k)])))
+                part = np.concatenate([ak.T @ (p - y[sel]), ((ak * (p * (1.0 - p))[:, None]).T @ ak).ravel()])
+                acc[int(k)] = acc.get(int(k), 0.0) + part
+        if acc:
+            keys = sorted(acc)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.int32()), pa.array([acc[k].tolist() for k in keys], pa.list_(pa.float64()))],
+                names=["shard", "sums"])
+    return run
+
+
 def _newton_logistic_shards(sharded, width, n_total, models, z, duals, rho, n_shards, tol=1e-7, max_iter=50):
     """Exact per-shard argmin of sum(logistic)/n + rho/2|v - z + d_k|^2 by Newton steps.
 
-    Each step is one pass that aggregates, per shard, the gradient and the
-    Hessian at that shard's current point. Newton converges quadratically, so
-    once every step is below ``tol`` the point reached is accurate to about tol^2.
+    Each step is one pass over the rows; the per-shard gradient and Hessian
+    sums return one row per partition and shard. Newton converges
+    quadratically, so once every step is below ``tol`` the point reached is
+    accurate to about tol^2.
     """
     d = width + 1
     for _ in range(max_iter):
-        m = sq.by_group("shard", [sq.dot("features", models[k][1:], models[k][0]) for k in range(n_shards)])
-        staged = sharded.selectExpr("shard", "features", "y", f"{sq.sigmoid(m)} AS p").selectExpr(
-            "shard", "features", "p - y AS r", "p * (1.0D - p) AS h")
-        aggs = [F.expr("sum(r) AS `g_-1`")] + [F.expr(f"sum(r * features[{j}]) AS g_{j}") for j in range(width)]
-        aggs += gram_aggregates("features", width, None, weight="h")
-        per = {r["shard"]: r for r in staged.groupBy("shard").agg(*aggs).collect()}
+        parts = sharded.select("shard", "features", "y").mapInArrow(
+            _shard_newton_sums(models, width), "shard int, sums array<double>").collect()
+        per = {}
+        for r in parts:
+            per[r.shard] = per.get(r.shard, 0.0) + np.array(r.sums)
         biggest = 0.0
         for k in range(n_shards):
             v = models[k]
             grad = rho * (v - z + duals[k])
             hess = rho * np.eye(d)
             if k in per:
-                r = per[k]
-                grad = grad + np.array([r["g_-1"]] + [r[f"g_{j}"] for j in range(width)]) / n_total
-                _, g, _, _ = gram_from_row(r, width)
-                hess = hess + g / n_total
+                grad = grad + per[k][:d] / n_total
+                hess = hess + per[k][d:].reshape(d, d) / n_total
             stepv = np.linalg.solve(hess, grad)
             models[k] = v - stepv
             biggest = max(biggest, float(np.max(np.abs(stepv))))
