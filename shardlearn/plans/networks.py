@@ -58,7 +58,7 @@ class Layers:
         return spark.createDataFrame(rows, "name string, row_id long, vector array<double>")
 
     def margin_sql(self, col: str) -> list[str]:
-        """SQL for hidden activations h0..hH-1 and the output margin m."""
+        """SQL for the hidden activations h0..hH-1."""
         hidden = [f"tanh({sq.dot(col, self.w1[k], self.b1[k])})" for k in range(len(self.b1))]
         return hidden
 
