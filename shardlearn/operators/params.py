@@ -140,6 +140,7 @@ def average_last_versions(param_log: DataFrame, model_versions: DataFrame, n_ver
 
 
 def version_write_summary(param_log: DataFrame, model_versions: DataFrame) -> DataFrame:
+    """Per version: rows written, distinct features, replayed writes and commit time."""
     per_version = param_log.groupBy("version").agg(
         F.count("*").alias("n_rows"),
         F.countDistinct("feature_id").alias("n_features"),

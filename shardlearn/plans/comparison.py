@@ -71,6 +71,7 @@ def compare_modes(spark: SparkSession, configs: list, labelled: D.DenseSet, regr
 
 
 def compare_training_modes(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Run every stored training configuration and rank the modes by objective per round."""
     configs = read_table(spark, tables_dir, "run_configs").collect()
     labelled = D.dense_set(spark, tables_dir, "label")
     regression = D.dense_set(spark, tables_dir, "target")

@@ -173,28 +173,34 @@ def _linear_job(spark, tables_dir, store_dir, name, target, loss, rounds, lr, l2
 
 
 def train_logistic_sync(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Synchronous full-batch logistic regression (20 rounds, lr 4) on the clean dense examples."""
     return _linear_job(spark, tables_dir, store_dir, "logistic_sync", "label", "logistic", 20, 4.0, 0.0)
 
 
 def train_linear_regression_sync(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Synchronous ridge regression by gradient descent (20 rounds, lr 0.1, l2 0.01)."""
     return _linear_job(spark, tables_dir, store_dir, "ridge_sync", "target", "squared", 20, 0.1, 0.01)
 
 
 def train_linear_svm_sync(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Synchronous linear SVM by subgradient descent (20 rounds, lr 1, l2 0.001)."""
     return _linear_job(spark, tables_dir, store_dir, "svm_sync", "label", "hinge", 20, 1.0, 0.001)
 
 
 def train_logistic_minibatch(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Logistic regression by mini-batch SGD with reproducible 10% batches per round."""
     return _linear_job(spark, tables_dir, store_dir, "logistic_minibatch", "label", "logistic", 20, 4.0, 0.0,
                        batch_fraction=0.1)
 
 
 def train_logistic_momentum(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Synchronous logistic regression with momentum (lr 1, l2 0.01)."""
     return _linear_job(spark, tables_dir, store_dir, "logistic_momentum", "label", "logistic", 20, 1.0, 0.01,
                        rule="momentum", with_state=True)
 
 
 def train_logistic_adagrad(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Synchronous logistic regression with AdaGrad (lr 0.5, l2 0.01)."""
     return _linear_job(spark, tables_dir, store_dir, "logistic_adagrad", "label", "logistic", 20, 0.5, 0.01,
                        rule="adagrad", with_state=True)
 
@@ -321,6 +327,7 @@ def _softmax_fit(spark, tables_dir):
 
 
 def train_softmax_sync(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Four-class softmax regression by synchronous full-batch gradient descent."""
     data, fit = _softmax_fit(spark, tables_dir)
     store = ModelStore(spark, store_dir or run_folder(spark, "softmax_sync"))
     factors = spark.createDataFrame(
@@ -332,6 +339,7 @@ def train_softmax_sync(spark: SparkSession, tables_dir: str, store_dir: str | No
 
 
 def predict_softmax_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class probabilities and predicted class of every clean dense example."""
     data, fit = _softmax_fit(spark, tables_dir)
     clean = clean_dense(read_table(spark, tables_dir, "dense_examples"))
     ms = softmax_margins(data.scaler.column("features"), fit.theta)
@@ -414,6 +422,7 @@ def _kmeans(spark, tables_dir):
 
 
 def train_kmeans_sync(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Ten synchronous Lloyd rounds with k = 5 from the rows of smallest h('init', id)."""
     data, fit = _kmeans(spark, tables_dir)
     data.release()
     store = ModelStore(spark, store_dir or run_folder(spark, "kmeans_sync"))
@@ -427,6 +436,7 @@ def train_kmeans_sync(spark: SparkSession, tables_dir: str, store_dir: str | Non
 
 
 def evaluate_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and within-cluster squared distance of each k-means cluster."""
     data, fit = _kmeans(spark, tables_dir)
     try:
         per = kmeans_stats(data.rows, data.width, fit.centroids)
@@ -484,6 +494,7 @@ def fit_local_sgd(rows: DataFrame, width: int, n_shards: int, local_steps: int,
 
 
 def train_local_sgd(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Local SGD: 4 shards take 5 local steps per round, then models are averaged by rows."""
     data = dense_set(spark, tables_dir, "label")
     try:
         fit = fit_local_sgd(data.rows, data.width, 4, 5, 20, 4.0)
@@ -614,6 +625,7 @@ def fit_admm(rows: DataFrame, width: int, loss: str, n_shards: int, rounds: int,
 
 
 def train_admm_consensus(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Consensus ADMM ridge regression over 8 shards (rho 0.05, l2 0.01, 20 rounds)."""
     data = dense_set(spark, tables_dir, "target")
     try:
         fit = fit_admm(data.rows, data.width, "squared", 8, 20, 0.05, 0.01)
@@ -638,6 +650,7 @@ def fit_ridge_exact(rows: DataFrame, width: int, l2: float) -> np.ndarray:
 
 
 def train_ridge_converged(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Exact ridge solution from one aggregation of X'X and X'y."""
     data = dense_set(spark, tables_dir, "target")
     try:
         theta = fit_ridge_exact(data.rows, data.width, 0.01)

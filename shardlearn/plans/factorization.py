@@ -84,6 +84,7 @@ def _fit_from_tables(spark, tables_dir):
 
 
 def train_factorization_als(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rank-4 user and item factor tables by ALS, with held-out RMSE recorded."""
     fit = _fit_from_tables(spark, tables_dir)
     store = ModelStore(spark, store_dir or run_folder(spark, "factorization_als"))
     factors = factor_tables(fit)
@@ -125,4 +126,5 @@ def recommend(fit: FactorFit, k: int = 10) -> DataFrame:
 
 
 def recommend_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten unrated trained items per trained user, by factor dot product."""
     return recommend(_fit_from_tables(spark, tables_dir), 10)

@@ -118,10 +118,12 @@ def _sparse_job(spark, tables_dir, store_dir, name, rounds, lr, rule, with_state
 
 
 def train_sparse_logistic_ps(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Parameter-server sparse logistic regression with distributed weights (10 rounds, lr 1)."""
     return _sparse_job(spark, tables_dir, store_dir, "sparse_logistic_ps", 10, 1.0, "sgd", False)
 
 
 def train_sparse_logistic_adagrad(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Parameter-server sparse logistic regression with per-feature AdaGrad (lr 0.1)."""
     return _sparse_job(spark, tables_dir, store_dir, "sparse_logistic_adagrad", 10, 0.1, "adagrad", True)
 
 
@@ -221,6 +223,7 @@ def block_weights(table: DataFrame) -> DataFrame:
 
 
 def train_block_coordinate_ridge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Ridge regression split into 4 feature blocks taking exact block steps together."""
     data = dense_set(spark, tables_dir, "target")
     try:
         table, history = fit_block_coordinate(data.rows, data.width, 4, 20, 0.01)

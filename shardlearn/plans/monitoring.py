@@ -18,36 +18,44 @@ def _workers(spark, tables_dir):
 
 
 def update_rate_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pushes and gradient rows per minute and worker pool."""
     return monitoring.update_rate(_deduped(spark, tables_dir), _workers(spark, tables_dir))
 
 
 def staleness_profile_by_worker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pushes, mean and largest staleness and share over the bound, per worker."""
     return monitoring.staleness_profile(_deduped(spark, tables_dir), _workers(spark, tables_dir))
 
 
 def worker_pool_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily pushes, rows and usable share per worker pool."""
     return monitoring.pool_throughput(_deduped(spark, tables_dir), _workers(spark, tables_dir))
 
 
 def top_updated_features(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The twenty features touched by the most pushes."""
     return monitoring.top_features_by_pushes(_deduped(spark, tables_dir), k)
 
 
 def push_gradient_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gradient norm of each push and whether it explodes (norm > 100)."""
     return monitoring.push_norms(_deduped(spark, tables_dir))
 
 
 def approx_distinct_features_per_worker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct features each worker touches."""
     raw = read_table(spark, tables_dir, "grad_updates")
     return sketches.distinct_per_group(raw, "worker_id", "feature_id", 0.01).withColumnRenamed(
         "n_est", "n_features_est")
 
 
 def approx_staleness_quantiles_by_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pushes and approximate median and 99th-percentile staleness per pool."""
     return monitoring.staleness_quantiles(_deduped(spark, tables_dir), _workers(spark, tables_dir))
 
 
 def approx_heavy_hitter_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features with at least 1% of gradient rows, from mergeable per-partition counts."""
     raw = read_table(spark, tables_dir, "grad_updates")
     return sketches.heavy_hitters(raw, "feature_id", min_share=0.01, eps=0.0025)
 

@@ -21,40 +21,49 @@ def _log(spark, tables_dir):
 
 
 def load_latest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest complete version of the sparse model: one weight and state per feature."""
     return params.load_latest(*_log(spark, tables_dir))
 
 
 def params_as_of_version(spark: SparkSession, tables_dir: str, version: int = 40) -> DataFrame:
+    """The sparse model as it stood at a given complete version."""
     return params.params_as_of(*_log(spark, tables_dir), version)
 
 
 def diff_model_versions(spark: SparkSession, tables_dir: str, a: int = 30, b: int = 57) -> DataFrame:
+    """Features whose weights differ between two model versions, with the change."""
     return params.diff_versions(*_log(spark, tables_dir), a, b)
 
 
 def average_model_versions(spark: SparkSession, tables_dir: str, n_versions: int = 5) -> DataFrame:
+    """Plain mean of the last complete snapshots; absent weights count as 0."""
     return params.average_last_versions(*_log(spark, tables_dir), n_versions)
 
 
 def weight_norms_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of each complete snapshot: features, L2 norm, largest weight, features written."""
     return params.weight_norms(*_log(spark, tables_dir))
 
 
 def approx_weight_quantiles_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 1%, 50% and 99% weights of each complete snapshot."""
     return params.weight_quantiles(*_log(spark, tables_dir))
 
 
 def version_write_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per version: rows written, distinct features, replayed writes and commit time."""
     return params.version_write_summary(*_log(spark, tables_dir))
 
 
 # --- gradient pushes -------------------------------------------------------
 
 def dedupe_redelivered_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per (push, feature): the copy with the earliest pushed_at."""
     return updates.dedupe_redelivered(read_table(spark, tables_dir, "grad_updates"))
 
 
 def discount_stale_updates(spark: SparkSession, tables_dir: str, max_staleness: int = 4) -> DataFrame:
+    """Bounded staleness: keep finite gradients with staleness <= 4, divided by max(1, staleness)."""
     return updates.discount_stale(read_table(spark, tables_dir, "grad_updates"), max_staleness)
 
 
@@ -88,14 +97,17 @@ def _next_input_version(spark, tables_dir) -> int:
 
 
 def apply_updates_sgd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the usable pushes to the latest model with plain gradient steps and publish them."""
     return apply_updates_job(spark, tables_dir, "sgd")
 
 
 def apply_updates_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the usable pushes with momentum, velocity kept as state, and publish them."""
     return apply_updates_job(spark, tables_dir, "momentum")
 
 
 def apply_updates_adagrad(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the usable pushes with AdaGrad, squared-gradient sums kept as state, and publish them."""
     return apply_updates_job(spark, tables_dir, "adagrad")
 
 
@@ -135,11 +147,13 @@ def scored_sparse(spark: SparkSession, tables_dir: str, weights: DataFrame | Non
 
 
 def score_sparse_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Margin, score and prediction of every valid sparse example under the latest model."""
     return with_logistic_scores(scored_sparse(spark, tables_dir)).select(
         "example_id", "margin", "score", "prediction")
 
 
 def evaluate_sparse_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC, accuracy and log loss of the latest model on all valid sparse examples."""
     margins = scored_sparse(spark, tables_dir).persist()
     a = auc(margins).select(F.lit(1).alias("_one"), "auc")
     s = classification_summary(margins).withColumn("_one", F.lit(1))
@@ -147,6 +161,7 @@ def evaluate_sparse_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_auc_sparse_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC of the latest model from quantile buckets, without sorting the scores."""
     return approx_auc(scored_sparse(spark, tables_dir))
 
 

@@ -40,6 +40,7 @@ def clean_dense_examples(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def quarantine_dense_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest version of each dense example that fails validation, with its first failed rule."""
     return cleaning.quarantine_dense(read_table(spark, tables_dir, "dense_examples"))
 
 
@@ -57,10 +58,12 @@ def build_sparse_coordinates(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def build_sparse_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label (0.0/1.0) of every valid sparse example, featureless ones included."""
     return cleaning.sparse_targets(sparse_rows_table(spark, tables_dir))
 
 
 def hash_token_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw tokens hashed into 2^18 buckets as coordinates; each example's values sum to 1."""
     return cleaning.hashed_token_coordinates(read_table(spark, tables_dir, "sparse_examples"))
 
 
@@ -85,32 +88,39 @@ def standardize_dense_features(spark: SparkSession, tables_dir: str, out_dir: st
 
 
 def feature_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min and max of each dense feature over the clean rows."""
     return features.feature_summary(clean_dense_table(spark, tables_dir), DENSE_WIDTH)
 
 
 def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reproducible train/test split from u('split', example_id) < 0.8."""
     return clean_dense_table(spark, tables_dir).select("example_id", features.split_column().alias("split"))
 
 
 def shard_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data distribution: shard = h('shard', example_id) mod 8, independent of the cluster."""
     return clean_dense_table(spark, tables_dir).select("example_id", features.shard_column(8).alias("shard"))
 
 
 def draw_minibatch(spark: SparkSession, tables_dir: str, round_index: int = 3, fraction: float = 0.1) -> DataFrame:
+    """One round's reproducible mini-batch: rows with u('batch<t>', example_id) < fraction."""
     clean = clean_dense_table(spark, tables_dir)
     return clean.filter(features.batch_filter(round_index, fraction)).select("example_id", "label")
 
 
 def examples_to_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean dense examples as non-zero (example_id, feature_id, value) coordinates."""
     return features.dense_to_coordinates(clean_dense_table(spark, tables_dir))
 
 
 def shard_feature_blocks(spark: SparkSession, tables_dir: str, n_blocks: int = 16) -> DataFrame:
+    """Model distribution: each sparse coordinate's block, pmod(feature_id, 16)."""
     coords = cleaning.sparse_coordinates(sparse_rows_table(spark, tables_dir))
     return coords.withColumn("block", features.block_column(n_blocks))
 
 
 def pool_feature_embeddings(spark: SparkSession, tables_dir: str, dim: int = 4) -> DataFrame:
+    """Initial feature embeddings pooled into one 4-vector per valid sparse example."""
     return features.pooled_embeddings(sparse_rows_table(spark, tables_dir), dim)
 
 
@@ -124,6 +134,7 @@ def feature_document_frequency(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def label_balance_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, positives and positive rate of the clean dense examples per source and split."""
     clean = clean_dense_table(spark, tables_dir).withColumn("split", features.split_column())
     return clean.groupBy("source", "split").agg(
         F.count("*").alias("n"), F.count(F.when(F.col("label") == 1.0, 1)).alias("n_positive")
@@ -131,6 +142,7 @@ def label_balance_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings and mean rating per item, ranked by popularity (ties to the smaller id)."""
     per = clean_ratings_table(spark, tables_dir).groupBy("item_id").agg(
         F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
     return global_row_number(per, [F.desc("n_ratings"), F.asc("item_id")], "rank")
