@@ -238,6 +238,7 @@ def predict_dense_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_logistic_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out AUC, accuracy and log loss of synchronous logistic regression fitted on the training split."""
     from ..operators.evaluation import classification_report
     data = dense_set(spark, tables_dir, "label", holdout=True)
     try:
@@ -255,6 +256,7 @@ def _collected(spark: SparkSession, one_row: DataFrame) -> DataFrame:
 
 
 def evaluate_regression_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out RMSE, MAE and R squared of synchronous ridge regression fitted on the training split."""
     from ..operators.evaluation import regression_report
     data = dense_set(spark, tables_dir, "target", holdout=True)
     try:
