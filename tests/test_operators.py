@@ -109,6 +109,7 @@ def test_average_models(spark):
 
 def test_read_examples_concatenates_and_rejects(spark, scratch):
     path = os.path.join(scratch, "ex.json")
+    # Made-up examples for the test; the last one is deliberately broken.
     with open(path, "w") as f:
         f.write('{"id": 1, "a": 1, "v": [2.0, 3.0], "y": 1}\n{"id": 2, "a": 0.5, "v": [1.0, 0.0], "y": 0}\n')
     df = read_examples(spark, path, "json", "id", ["a", "v"], "y", width=3)
