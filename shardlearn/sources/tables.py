@@ -6,8 +6,6 @@ a single Parquet file or a folder of Parquet files.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import TABLES
@@ -40,10 +38,10 @@ def read_parquet_stream(
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        folder, file_name = os.path.split(local)
-        return reader.option("pathGlobFilter", file_name).parquet(folder)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.isFile(hadoop_path):
+        return reader.option("pathGlobFilter", hadoop_path.getName()).parquet(hadoop_path.getParent().toString())
     return reader.parquet(path)
 
 
