@@ -1,0 +1,62 @@
+"""Asynchronous and composed trainers reduce to their synchronous forms in the limit."""
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from shardlearn.operators import cleaning
+from shardlearn.plans import asynchronous as A
+from shardlearn.plans import data_parallel as D
+from shardlearn.plans import networks as N
+from shardlearn.plans.chain import training_chain
+from shardlearn.plans.model_parallel import fit_sparse_logistic
+from shardlearn.sources.model_store import ModelStore
+from shardlearn.sources.tables import read_table
+
+
+def test_stale_sync_without_delay_is_synchronous(spark, sf0001, scratch):
+    rows = cleaning.sparse_rows(read_table(spark, sf0001, "sparse_examples"))
+    coords = cleaning.sparse_coordinates(rows)
+    targets = cleaning.sparse_targets(rows)
+    n = targets.count()
+    store = ModelStore(spark, scratch)
+    history = A.fit_stale_sync(spark, coords, targets, n, store, 3, 1.0, n_workers=4, max_delay=0)
+    sync = fit_sparse_logistic(coords, targets, n, 3, 1.0)
+    got = store.latest_params().toPandas().set_index("feature_id").sort_index()
+    expected = sync.table(spark).toPandas().set_index("feature_id").sort_index()
+    np.testing.assert_allclose(got.weight.to_numpy(), expected.weight.to_numpy(), atol=1e-10)
+    np.testing.assert_allclose([o for _, o in history], [o for _, o in sync.history], atol=1e-10)
+
+
+def test_stale_sync_with_delay_still_learns(spark, sf0001, scratch):
+    rows = cleaning.sparse_rows(read_table(spark, sf0001, "sparse_examples"))
+    coords, targets = cleaning.sparse_coordinates(rows), cleaning.sparse_targets(rows)
+    history = A.fit_stale_sync(spark, coords, targets, targets.count(), ModelStore(spark, scratch), 4, 1.0)
+    assert history[-1][1] < history[0][1]
+
+
+def test_lock_free_single_worker_is_full_batch(spark, sf0001):
+    data = D.dense_set(spark, sf0001, "label")
+    try:
+        one = data.rows.coalesce(1)
+        n = one.count()
+        theta, history = A.fit_lock_free(one, data.width, 3, 0.5, batch=n)
+        sync = D.fit_linear(one, data.width, "logistic", 3, 0.5)
+    finally:
+        data.release()
+    np.testing.assert_allclose(theta, sync.theta, atol=1e-12)
+
+
+def test_embedding_net_learns(spark, sf0001, scratch):
+    rows = cleaning.sparse_rows(read_table(spark, sf0001, "sparse_examples"))
+    coords, targets = cleaning.sparse_coordinates(rows), cleaning.sparse_targets(rows)
+    emb, layers, history = N.fit_embedding_net(coords, targets, 4, 4, 5, 2.0)
+    assert history[-1][1] < history[0][1]
+    assert emb.count() == coords.select("feature_id").distinct().count()
+
+
+def test_training_chain_scores_every_clean_example(spark, sf0001):
+    out = training_chain(spark, sf0001).toPandas()
+    clean = cleaning.clean_dense(read_table(spark, sf0001, "dense_examples")).count()
+    assert len(out) == clean and not out.example_id.duplicated().any()
+    assert ((out.score > 0) & (out.score < 1)).all()
+    assert set(out.split) <= {"train", "test"}
