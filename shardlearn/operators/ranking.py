@@ -15,13 +15,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, cut_lineage
 
 
 def _sorted_checkpoint(df: DataFrame, order: list[Column]) -> DataFrame:
     checkpoint_root(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-    return tagged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return cut_lineage(tagged.withColumn("_mid", F.monotonically_increasing_id()))
 
 
 def _offsets(per_partition: list, n_partitions_hint: int) -> Column:

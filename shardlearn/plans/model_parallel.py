@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..operators import cleaning
 from ..operators.features import block_column, dense_to_coordinates
 from ..operators.scoring import INTERCEPT, hot_features, logistic_terms, lookup_weights, sparse_margins
-from ..session import checkpoint_root, run_folder
+from ..session import checkpoint_root, cut_lineage, run_folder
 from ..sources.model_store import ModelStore
 from ..sources.tables import read_table
 from .data_parallel import dense_set
@@ -62,8 +62,8 @@ def fit_sparse_logistic(coords: DataFrame, targets: DataFrame, n: int, rounds: i
         raise ValueError("empty training table")
     checkpoint_root(coords.sparkSession)
     hot = hot_features(coords)
-    weights = coords.select("feature_id").distinct().select(
-        "feature_id", F.lit(0.0).alias("weight"), F.lit(0.0).alias("state")).checkpoint(eager=True)
+    weights = cut_lineage(coords.select("feature_id").distinct().select(
+        "feature_id", F.lit(0.0).alias("weight"), F.lit(0.0).alias("state")))
     b, sb = 0.0, 0.0
     history = []
     for t in range(rounds + 1):
@@ -89,7 +89,7 @@ def fit_sparse_logistic(coords: DataFrame, targets: DataFrame, n: int, rounds: i
                 F.col("weight") - F.lit(lr) * g / (F.sqrt(new_state) + F.lit(eps)))
         else:
             raise ValueError(f"sparse training supports sgd and adagrad, not {rule!r}")
-        weights = joined.select("feature_id", new_weight.alias("weight"), new_state.alias("state")).checkpoint(eager=True)
+        weights = cut_lineage(joined.select("feature_id", new_weight.alias("weight"), new_state.alias("state")))
         gb = (stats.r or 0.0) / n
         if rule == "sgd":
             b -= lr * gb
@@ -179,7 +179,7 @@ def fit_block_coordinate(rows: DataFrame, width: int, n_blocks: int, rounds: int
             for c in range(a, len(m)):
                 sub[a, c] = sub[c, a] = stats[f"b{b}_{i}_{m[c]}"] or 0.0
         blocks.append((b, m, [float(v) for v in sub.ravel()], [0.0] * len(m)))
-    table = spark.createDataFrame(blocks, BLOCK_SCHEMA).repartitionByRange(n_blocks, "block").checkpoint(eager=True)
+    table = cut_lineage(spark.createDataFrame(blocks, BLOCK_SCHEMA).repartitionByRange(n_blocks, "block"))
 
     coords = dense_to_coordinates(rows).unionByName(
         rows.select("example_id", F.lit(INTERCEPT).cast("long").alias("feature_id"), F.lit(1.0).alias("value")))
@@ -209,7 +209,7 @@ def fit_block_coordinate(rows: DataFrame, width: int, n_blocks: int, rounds: int
             per_block = grads.groupBy(block_column(n_blocks).alias("block")).agg(
                 F.collect_list("feature_id").alias("grad_ids"), F.collect_list("g").alias("grads"))
             joined = table.join(per_block, "block", "left").repartitionByRange(n_blocks, "block")
-            table = joined.mapInPandas(_block_step(n, l2, n_blocks), BLOCK_SCHEMA).checkpoint(eager=True)
+            table = cut_lineage(joined.mapInPandas(_block_step(n, l2, n_blocks), BLOCK_SCHEMA))
             margins.unpersist()
     finally:
         coords.unpersist()

@@ -26,7 +26,7 @@ from ..operators import cleaning
 from ..operators.evaluation import auc
 from ..operators.features import embedding_value, split_column
 from ..operators.scoring import hot_features, lookup_weights
-from ..session import checkpoint_root, run_folder
+from ..session import checkpoint_root, cut_lineage, run_folder
 from ..sources.model_store import ModelStore
 from ..sources.tables import read_table
 from .data_parallel import dense_set
@@ -194,9 +194,8 @@ def fit_embedding_net(coords: DataFrame, targets: DataFrame, dim: int, hidden: i
     if n == 0:
         raise ValueError("empty training table")
     hot = hot_features(coords)
-    emb = coords.select("feature_id").distinct().select(
-        "feature_id", F.array(*[embedding_value(F.col("feature_id"), c) for c in range(dim)]).alias("e")
-    ).checkpoint(eager=True)
+    emb = cut_lineage(coords.select("feature_id").distinct().select(
+        "feature_id", F.array(*[embedding_value(F.col("feature_id"), c) for c in range(dim)]).alias("e")))
     layers = Layers.initial(dim, hidden, "embedding_net")
     history = []
     for t in range(rounds + 1):
@@ -216,9 +215,9 @@ def fit_embedding_net(coords: DataFrame, targets: DataFrame, dim: int, hidden: i
             break
         grads = coords.join(staged.select("example_id", "dp"), "example_id").groupBy("feature_id").agg(
             *[(F.sum(F.col("value") * F.col("dp")[c]) / F.lit(float(n))).alias(f"g{c}") for c in range(dim)])
-        emb = emb.join(grads, "feature_id", "left").select(
+        emb = cut_lineage(emb.join(grads, "feature_id", "left").select(
             "feature_id", F.array(*[F.col("e")[c] - F.lit(lr) * F.coalesce(F.col(f"g{c}"), F.lit(0.0))
-                                    for c in range(dim)]).alias("e")).checkpoint(eager=True)
+                                    for c in range(dim)]).alias("e")))
         layers = _step(layers, row, dim, lr)
         staged.unpersist()
     return emb, layers, history

@@ -30,3 +30,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to reliable storage and return the checkpointed DataFrame.
+
+    The frame is persisted first: a reliable checkpoint writes its files in a
+    second pass, which would otherwise recompute the whole plan.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
