@@ -34,20 +34,23 @@ def _committed_writes(param_log: DataFrame, model_versions: DataFrame, up_to: in
     return log.join(committed_versions(model_versions, up_to), "version", "left_semi")
 
 
-def params_as_of(param_log: DataFrame, model_versions: DataFrame, version: int | None = None) -> DataFrame:
+def params_as_of(param_log: DataFrame, model_versions: DataFrame, version: int | None = None,
+                 values: tuple[str, ...] = ("weight", "state")) -> DataFrame:
     """Model as of ``version`` (latest complete version when None).
 
-    Columns: feature_id, weight, state, version.
+    Columns: feature_id, the ``values`` columns (weight and state by default),
+    version. Asking only for weight keeps state out of the scan.
     """
     writes = _committed_writes(param_log, model_versions, version)
     latest = writes.groupBy("feature_id").agg(
-        F.max_by(F.struct("weight", "state", "version"), F.struct("version", "written_at")).alias("_p")
+        F.max_by(F.struct(*values, "version"), F.struct("version", "written_at")).alias("_p")
     )
-    return latest.select("feature_id", "_p.weight", "_p.state", "_p.version")
+    return latest.select("feature_id", *[f"_p.{v}" for v in values], "_p.version")
 
 
-def load_latest(param_log: DataFrame, model_versions: DataFrame) -> DataFrame:
-    return params_as_of(param_log, model_versions, None)
+def load_latest(param_log: DataFrame, model_versions: DataFrame,
+                values: tuple[str, ...] = ("weight", "state")) -> DataFrame:
+    return params_as_of(param_log, model_versions, None, values)
 
 
 def diff_versions(param_log: DataFrame, model_versions: DataFrame, a: int, b: int) -> DataFrame:

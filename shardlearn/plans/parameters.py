@@ -140,7 +140,7 @@ def _sparse_inputs(spark, tables_dir):
 def scored_sparse(spark: SparkSession, tables_dir: str, weights: DataFrame | None = None) -> DataFrame:
     """(example_id, label, margin) of every valid sparse example under ``weights``."""
     coords, targets, _ = _sparse_inputs(spark, tables_dir)
-    weights = weights if weights is not None else load_latest_model(spark, tables_dir)
+    weights = weights if weights is not None else params.load_latest(*_log(spark, tables_dir), values=("weight",))
     weights = weights.select("feature_id", "weight")
     return sparse_margins(coords, targets, weights.filter(F.col("feature_id") != INTERCEPT),
                           hot_features(coords), intercept_of(weights))
@@ -174,7 +174,7 @@ def pull_batch_params(spark: SparkSession, tables_dir: str, day: str = "2026-03-
     n_batch = batch.agg(F.count("*").alias("n_examples")).select(
         F.lit(INTERCEPT).cast("long").alias("feature_id"), "n_examples").filter(F.col("n_examples") > 0)
     wanted = per_feature.filter(F.col("feature_id") != INTERCEPT).unionByName(n_batch)
-    latest = load_latest_model(spark, tables_dir).select("feature_id", "weight")
+    latest = params.load_latest(*_log(spark, tables_dir), values=("weight",)).select("feature_id", "weight")
     return wanted.join(latest, "feature_id", "left").select(
         "feature_id", F.coalesce("weight", F.lit(0.0)).alias("weight"), "n_examples")
 
@@ -182,7 +182,7 @@ def pull_batch_params(spark: SparkSession, tables_dir: str, day: str = "2026-03-
 def sparse_gradient_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic gradient per feature and the objective at the latest stored model."""
     coords, targets, _ = _sparse_inputs(spark, tables_dir)
-    weights = load_latest_model(spark, tables_dir).select("feature_id", "weight")
+    weights = params.load_latest(*_log(spark, tables_dir), values=("weight",)).select("feature_id", "weight")
     n = targets.count()
     margins = logistic_terms(sparse_margins(
         coords, targets, weights.filter(F.col("feature_id") != INTERCEPT), hot_features(coords),
