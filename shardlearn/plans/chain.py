@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import sqltext as sq
 from ..operators.cleaning import DENSE_WIDTH, clean_dense
 from ..operators.features import Standardizer, split_column
+from ..session import run_folder
 from ..sources.tables import read_table
 from .data_parallel import fit_linear
 
@@ -89,12 +90,17 @@ def dense_chain() -> Pipeline:
     ])
 
 
-def training_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+def training_chain(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the chain on the training split, then apply it to every clean example."""
+    out_dir = out_dir or run_folder(spark, "training_chain")
     clean = clean_dense(read_table(spark, tables_dir, "dense_examples")).withColumn("split", split_column())
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    model = dense_chain().fit(clean.filter(F.col("split") == "train"))
-    scored = model.transform(clean).select(
-        "example_id", "split", "target_score", "score",
-        F.when(F.col("score") > 0.5, 1).otherwise(0).cast("int").alias("prediction"))
-    return scored
+    try:
+        model = dense_chain().fit(clean.filter(F.col("split") == "train"))
+        scored = model.transform(clean).select(
+            "example_id", "split", "target_score", "score",
+            F.when(F.col("score") > 0.5, 1).otherwise(0).cast("int").alias("prediction"))
+        scored.write.mode("overwrite").parquet(f"{out_dir}/scores")
+    finally:
+        clean.unpersist()
+    return spark.read.parquet(f"{out_dir}/scores")

@@ -152,12 +152,20 @@ def score_sparse_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
         "example_id", "margin", "score", "prediction")
 
 
+def _small(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialize a result of a few rows (one per version at most) so cached inputs can be released."""
+    return spark.createDataFrame(df.collect(), df.schema)
+
+
 def evaluate_sparse_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC, accuracy and log loss of the latest model on all valid sparse examples."""
     margins = scored_sparse(spark, tables_dir).persist()
-    a = auc(margins).select(F.lit(1).alias("_one"), "auc")
-    s = classification_summary(margins).withColumn("_one", F.lit(1))
-    return s.join(a, "_one").select("n", "n_positive", "auc", "accuracy", "log_loss")
+    try:
+        a = auc(margins).select(F.lit(1).alias("_one"), "auc")
+        s = classification_summary(margins).withColumn("_one", F.lit(1))
+        return _small(spark, s.join(a, "_one").select("n", "n_positive", "auc", "accuracy", "log_loss"))
+    finally:
+        margins.unpersist()
 
 
 def approx_auc_sparse_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,10 +233,13 @@ def backtest_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.coalesce("_b", F.lit(0.0)) + F.coalesce("_s", F.lit(0.0))).alias("margin"))
     margins = margins.persist()
     from ..functions.losses import logistic_loss
-    per = margins.groupBy(F.col("window").alias("version")).agg(
-        F.count("*").alias("n"), F.avg(logistic_loss(F.col("margin"), F.col("label"))).alias("log_loss"))
-    aucs = _auc_by_group(margins, "window").withColumnRenamed("window", "version")
-    return per.join(aucs, "version", "left").select("version", "n", "log_loss", "auc")
+    try:
+        per = margins.groupBy(F.col("window").alias("version")).agg(
+            F.count("*").alias("n"), F.avg(logistic_loss(F.col("margin"), F.col("label"))).alias("log_loss"))
+        aucs = _auc_by_group(margins, "window").withColumnRenamed("window", "version")
+        return _small(spark, per.join(aucs, "version", "left").select("version", "n", "log_loss", "auc"))
+    finally:
+        margins.unpersist()
 
 
 def _auc_by_group(margins: DataFrame, group: str) -> DataFrame:
