@@ -201,8 +201,15 @@ def sparse_gradient_round(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.sum(F.col("r") * F.col("value")) / F.lit(float(max(n, 1)))).alias("grad"))
     intercept_row = margins.agg((F.sum("r") / F.lit(float(max(n, 1)))).alias("grad")).select(
         F.lit(INTERCEPT).cast("long").alias("feature_id"), "grad")
-    return grads.filter(F.col("feature_id") != INTERCEPT).unionByName(intercept_row).withColumn(
+    out = grads.filter(F.col("feature_id") != INTERCEPT).unionByName(intercept_row).withColumn(
         "objective", F.lit(objective))
+    # One row per feature, so it is written out rather than collected; then the cache is released.
+    folder = run_folder(spark, "sparse_gradient_round")
+    try:
+        out.write.mode("overwrite").parquet(folder)
+    finally:
+        margins.unpersist()
+    return spark.read.parquet(folder)
 
 
 def backtest_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
