@@ -32,9 +32,13 @@ def hot_features(coords: DataFrame, hot_share: float | None = None) -> DataFrame
     if hot_share is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         hot_share = min(HOT_SHARE, 0.5 / max(partitions, 1))
-    total = coords.count()
-    counts = coords.groupBy("feature_id").agg(F.count("*").alias("n"))
-    ids = counts.filter(F.col("n") >= F.lit(hot_share * max(total, 1))).select("feature_id").collect()
+    # One pass over the coordinates: their total comes from the per-feature counts.
+    counts = coords.groupBy("feature_id").agg(F.count("*").alias("n")).persist()
+    try:
+        total = counts.agg(F.sum("n")).first()[0] or 0
+        ids = counts.filter(F.col("n") >= F.lit(hot_share * max(total, 1))).select("feature_id").collect()
+    finally:
+        counts.unpersist()
     return spark.createDataFrame([(int(r.feature_id),) for r in ids], "feature_id long")
 
 
