@@ -9,7 +9,10 @@ their metadata, reads little more than that.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +22,17 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 from . import words as w
 
-#: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1 << 19
+#: Distinct words whose ids a worker process remembers before it starts afresh.
+REMEMBERED_WORDS = 1 << 20
+
+#: Bytes of text whose distinct words are looked up together.
+TEXT_BLOCK = 4 << 20
+
+LATIN = "A-Za-zÀ-ÖØ-öø-įı-ſ"
+#: Words of Latin letters, digits and ASCII signs, but for contractions and the brackets of special tokens.
+PLAIN = re.compile(f"[!-&(-;=-~{LATIN}]+")
+LETTERS = re.compile(f"[{LATIN}]+")
+PARTS = re.compile(f"[{LATIN}]+|[^{LATIN}]+")
 
 FILE_OPTIONS = {
     "compression": "zstd",
@@ -33,27 +45,87 @@ FILE_OPTIONS = {
 }
 
 
-def _encode(tokenizer_file: str, end_id: int):
-    """Tokenize texts word by word: white space never belongs to a token, so equal words have equal ids."""
-    def encode(batches):
+class WordTokens(dict):
+    """Ids of words, as bytes, each tokenized when it is first met.
+
+    White space never belongs to a token, so equal words have equal ids. Letters
+    and punctuation don't share tokens either, apart from contractions, so plain
+    words are put together from parts, of which there are fewer than words.
+    """
+
+    _of_file: dict[str, WordTokens] = {}
+
+    def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.parts: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        upper = string.ascii_uppercase
+        self.folds = self._prepared(upper) == self._prepared(upper.lower())
+        # What the model gets to see for each letter, if it sees runs of letters whole.
+        letters = [c for c in map(chr, range(0x180)) if LETTERS.fullmatch(c)]
+        seen = {c: self._prepared(c) for c in letters}
+        whole = self._prepared("".join(letters)) == ["".join(x[0] for x in seen.values() if x)]
+        self.letters = {ord(c): x[0] for c, x in seen.items()} if whole else None
+
+    def _prepared(self, text: str) -> list[str]:
+        """The strings that the model would get for a text."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if self.tokenizer.pre_tokenizer else [text]
+
+    @classmethod
+    def of(cls, tokenizer_file: str) -> WordTokens:
+        """Kept from task to task of a worker process."""
+        if tokenizer_file not in cls._of_file:
+            cls._of_file[tokenizer_file] = cls(tokenizer_file)
+        return cls._of_file[tokenizer_file]
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if PLAIN.fullmatch(text):
+            ids = b"".join([self.parts.get(x) or self._tokenize(x) for x in PARTS.findall(text)])
+        else:
+            ids = self._tokenize(text)
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+            self.parts.clear()
+        self[word] = ids
+        return ids
+
+    def _tokenize(self, text: str) -> bytes:
+        if self.letters and LETTERS.fullmatch(text):
+            ids = [x.id for x in self.model.tokenize(text.translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        found = self.parts[text] = array("I", ids).tobytes()
+        return found
+
+
+def _encode(tokenizer_file: str, end_id: int):
+    def encode(batches):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        known: dict[bytes, bytes] = {}
-        end = np.uint32(end_id).tobytes()
+        known = WordTokens.of(tokenizer_file)
+        end = array("I", [end_id]).tobytes()
         for batch in batches:
-            for block in w.blocks(batch.column(1)):
+            for block in w.blocks(batch.column(1), TEXT_BLOCK):
+                words = w.find_words(block, fold=known.folds)
+                _, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
                 data = block.data.tobytes()
-                texts = [data[a:b].split() for a, b in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist())]
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                new = list({x for text in texts for x in text if x not in known})
-                for word, found in zip(new, tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
-                ids = [b"".join(map(known.__getitem__, text)) + end for text in texts]
-                offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
-                tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                if known.folds:
+                    data = data.lower()
+                found = [known[data[a:b]] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
+                # The end id is one more word, which closes each text.
+                lengths = np.array([len(x) // 4 for x in found] + [1])
+                ids = np.frombuffer(b"".join(found) + end, np.int32)
+                word = np.insert(word, words.first[1:], len(found))
+                upto = np.cumsum(lengths[word])
+                shift = (np.cumsum(lengths) - lengths)[word] - (upto - lengths[word])
+                ids = ids[np.repeat(shift, lengths[word]) + np.arange(upto[-1])]
+                offsets = np.append(0, upto[words.first[1:] + np.arange(block.rows)]).astype(np.int32)
+                tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
                 own = batch.slice(block.first_row, block.rows)
                 yield pa.RecordBatch.from_arrays([own.column(0), tokens, own.column(2)], names=["doc_id", "tokens", "metadata"])
 
