@@ -35,7 +35,7 @@ EMPTY = np.uint16(0xFFFF)
 #: Candidates are dropped only if their estimate is so many standard errors below the threshold.
 MARGIN = 6.0
 #: Each round of comparisons has so many times the centres per band of the one before.
-MORE_CENTRES = 4
+MORE_CENTRES = 8
 
 
 def shingle_sets(block: w.Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,15 +175,17 @@ def _links(nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         found = (pairs.join(sets.toDF("a", "set_a", "sketch_a"), "a").join(sets.toDF("b", "set_b", "sketch_b"), "b")
                  .select("a", "b", "set_a", "set_b", "sketch_a", "sketch_b").mapInArrow(_confirm(percent), "a long, b long"))
-        links = cut_lineage(found if links is None else found.union(links))
-        components = connected_components(links)
+        found = cut_lineage(found)
         # A centre has met all members of its band and can leave it.
-        rest = (members.drop("component").join(chosen.select("band", F.col("b").alias("a")), ["band", "a"], "left_anti")
-                .join(components.withColumnRenamed("node", "a"), "a", "left")
-                .withColumn("component", F.coalesce("component", "a")))
-        rest = cut_lineage(rest)
-        open_ = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        members = cut_lineage(rest.join(open_.select("band"), "band", "left_semi"))
+        members = members.join(chosen.select("band", F.col("b").alias("a")), ["band", "a"], "left_anti")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            components = connected_components(links)
+            members = (members.drop("component").join(components.withColumnRenamed("node", "a"), "a", "left")
+                       .withColumn("component", F.coalesce("component", "a")))
+        members = cut_lineage(members)
+        open_ = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        members = cut_lineage(members.join(open_.select("band"), "band", "left_semi"))
         centres *= MORE_CENTRES
     return components
 
