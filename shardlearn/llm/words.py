@@ -205,3 +205,9 @@ def array_rows(column: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
     """The reverse of ``binary_rows`` for a column whose values all have the same width."""
     parts = column.to_pylist()
     return np.frombuffer(b"".join(parts), dtype).reshape(len(parts), -1)
+
+
+def per_text_sum(first: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sums of real values over each text's part, which begins at ``first``."""
+    sums = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
+    return sums[first[1:]] - sums[first[:-1]]
