@@ -11,6 +11,7 @@ answer, must be there as well.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -196,9 +197,11 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column:
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     items = benchmark.select(F.col(item_column).cast("long").alias("item_id"),
                              F.col(item_text_column).cast("string").alias("text")).where("text IS NOT NULL")
+    passes = -(-items.count() // ITEMS_PER_PASS)
+    if not passes:
+        return spark.createDataFrame([], RESULT)
     weights = inverse_frequencies(texts)
     basis = latent_basis(items.select("text"), weights)
-    passes = -(-items.count() // ITEMS_PER_PASS)
     found = []
     for number in range(passes):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
@@ -211,12 +214,7 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column:
         some_items = Items(some["item_id"].to_pylist(), [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])],
                            vectors.astype(np.float32))
         found.append(texts.mapInArrow(_search(spark.sparkContext.broadcast((weights, basis, some_items))), RESULT))
-    if not found:
-        return spark.createDataFrame([], RESULT)
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+    return reduce(DataFrame.unionByName, found)
 
 
 def document_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,9 +111,10 @@ def fit_language_model(labelled: DataFrame, n_documents: int = TRAINING_DOCUMENT
     """
     rows = labelled.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"),
                            F.col(lang_column).cast("string").alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = rows.groupBy("lang").count()
     share = F.shiftrightunsigned(F.xxhash64("doc_id"), 11).cast("double") * F.col("count")
-    sample = rows.join(counts, "lang").orderBy(share, "doc_id").limit(n_documents).select("text", "lang").toArrow()
+    chosen = (rows.select("doc_id", "lang").join(rows.groupBy("lang").count(), "lang").orderBy(share, "doc_id")
+              .limit(n_documents).select("doc_id").distinct())
+    sample = rows.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "lang").toArrow()
     if not len(sample):
         raise ValueError("no labelled text to learn languages from")
     languages = sorted(set(sample["lang"].to_pylist()))
