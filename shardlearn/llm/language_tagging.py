@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from . import words as w
 
 #: Labelled documents that the model is fitted on, about as many of each language.
-TRAINING_DOCUMENTS = 1200
+TRAINING_DOCUMENTS = 600
 #: Feature weights per language.
 FEATURES = 1 << 17
 #: Words per chain; a longer text is labelled in chains of this length.
@@ -56,6 +56,14 @@ def word_features(block: w.Block, words: w.Words) -> np.ndarray:
     return out
 
 
+def emission_scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Each word's score for each language, without what came before and after."""
+    scores = np.zeros((len(features), weights.shape[1]), np.float32)
+    for column in features.T:
+        scores += weights[column]
+    return scores
+
+
 def chains(first: np.ndarray, length: int = CHAIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Starts and lengths of chains of up to ``length`` words, longest first; none passes from text to text."""
     counts = np.diff(first)
@@ -118,15 +126,18 @@ def fit_language_model(labelled: DataFrame, n_documents: int = TRAINING_DOCUMENT
     if not len(sample):
         raise ValueError("no labelled text to learn languages from")
     languages = sorted(set(sample["lang"].to_pylist()))
-    (block,) = w.blocks(sample["text"], 1 << 62)
-    words = w.find_words(block, w.ALPHANUMERIC, fold=True)
-    features = word_features(block, words)
+    features, counts = [], []
+    for block in w.blocks(sample["text"]):  # block by block, which bounds the memory that byte arrays take
+        words = w.find_words(block, w.ALPHANUMERIC, fold=True)
+        features.append(word_features(block, words))
+        counts.append(words.counts)
+    features, first = np.concatenate(features), np.append(0, np.cumsum(np.concatenate(counts)))
     label = np.array([languages.index(x) for x in sample["lang"].to_pylist()])
-    k, n = len(languages), len(words.starts)
+    k, n = len(languages), len(features)
     weights, transitions = np.zeros((FEATURES, k), np.float32), np.zeros((k, k))
     if k == 1 or not n:
         return LanguageModel(languages, weights, transitions)
-    order, truth = _switching(words.first, label, np.random.default_rng(0))
+    order, truth = _switching(first, label, np.random.default_rng(0))
     features = features[order]
     starts, lengths = chains(np.array([0, n]))
     follows = np.setdiff1d(np.arange(n), starts)
@@ -134,10 +145,13 @@ def fit_language_model(labelled: DataFrame, n_documents: int = TRAINING_DOCUMENT
     np.add.at(seen, (truth[follows - 1], truth[follows]), 1)
     squares, move_squares = np.full((FEATURES, k), 1e-6, np.float32), np.full((k, k), 1e-6)
     for _ in range(ROUNDS):
-        found, expected = forward_backward(weights[features].sum(axis=1), transitions, starts, lengths)
-        error = -found
+        error, expected = forward_backward(emission_scores(weights, features), transitions, starts, lengths)
+        error *= -1
         error[np.arange(n), truth] += 1
-        slope = np.stack([np.bincount(features.ravel(), np.repeat(error[:, i], features.shape[1]), FEATURES) for i in range(k)], axis=1)
+        slope = np.zeros_like(weights)
+        for column in features.T:
+            for i in range(k):
+                slope[:, i] += np.bincount(column, error[:, i], FEATURES)
         squares += slope ** 2
         weights += (STEP * slope / np.sqrt(squares)).astype(np.float32)
         move_slope = seen - expected
@@ -156,9 +170,7 @@ def _tag(broadcast):
         for batch in batches:
             for block in w.blocks(batch.column(1)):
                 words = w.find_words(block, w.ALPHANUMERIC, fold=True)
-                scores = np.zeros((len(words.starts), k), np.float32)
-                for column in word_features(block, words).T:
-                    scores += model.weights[column]
+                scores = emission_scores(model.weights, word_features(block, words))
                 found, _ = forward_backward(scores, model.transitions, *chains(words.first))
                 total = np.stack([w.per_text_sum(words.first, found[:, i]) for i in range(k)], axis=1)
                 best = total.argmax(axis=1)
