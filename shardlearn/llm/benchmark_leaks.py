@@ -22,12 +22,12 @@ from . import words as w
 
 #: Hashed words. Equal numbers for different words cost a check, not a wrong result.
 TERMS = 1 << 15
-DIMENSIONS = 64
+DIMENSIONS = 128
 #: A stretch is two steps of words.
 STEP_WORDS = 16
 #: Words in more than this share of all documents say nothing about a passage.
 COMMON_SHARE = 0.2
-MIN_COSINE = 0.45
+MIN_COSINE = 0.4
 #: Share of an item's words, and of its last part's, that a document must hold in order.
 MIN_COMMON = 0.7
 ANSWER_SHARE = 0.25
@@ -154,10 +154,12 @@ def _search(broadcast):
                 filled = np.flatnonzero(np.append(True, step_of[1:] != step_of[:-1])[:len(step_of)])
                 if len(filled):
                     sums[step_of[filled]] = np.add.reduceat(weighted[terms[telling]], filled, axis=0)
+                squares = np.append(np.bincount(step_of, weights[terms[telling]] ** 2, len(begins)), 0.0)
                 follows = np.append(row[1:] == row[:-1], False)
                 vectors = sums[:-1] + np.where(follows[:, None], sums[1:], 0)
-                vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-                cosines = vectors @ items.vectors.T
+                # Lengths are those before the projection: what lies outside the latent space counts against a match.
+                norms = np.sqrt(squares[:-1] + np.where(follows, squares[1:], 0))
+                cosines = vectors @ items.vectors.T / np.maximum(norms, 1e-12)[:, None].astype(np.float32)
                 best: dict[tuple[int, int], tuple] = {}
                 for step, item in zip(*np.nonzero(cosines >= MIN_COSINE)):
                     text, own = int(row[step]), items.words[item]
