@@ -42,7 +42,7 @@ def approx_auc(scored: DataFrame, score: str = "margin", label: str = "label", b
     The error is at most sum_b pos_b*neg_b / (2*P*N), about n^2/(8*buckets*P*N).
     """
     probs = [i / buckets for i in range(1, buckets)]
-    q = scored.agg(F.percentile_approx(score, probs, buckets * 10).alias("q")).first().q or []
+    q = scored.agg(F.percentile_approx(score, probs, buckets * 10).alias("q")).first().q or [0.0]  # no rows, no quantiles
     splits = [float("-inf")] + sorted(set(float(v) for v in q)) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol=score, outputCol="_b").transform(
         scored.select(F.col(score).cast("double").alias(score), label))

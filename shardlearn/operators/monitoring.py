@@ -39,7 +39,7 @@ def staleness_profile(deduped: DataFrame, workers: DataFrame, bound: int = 4) ->
         F.count("*").alias("n_pushes"),
         F.avg(s).alias("mean_staleness"),
         F.max(s).alias("max_staleness"),
-        (F.count(F.when(s > bound, 1)) / F.count(s)).alias("share_over_bound"),
+        F.try_divide(F.count(F.when(s > bound, 1)), F.count(s)).alias("share_over_bound"),
     )
     return workers.select("worker_id", "pool").join(per_worker, "worker_id", "left").select(
         "worker_id", "pool", F.coalesce("n_pushes", F.lit(0).cast("long")).alias("n_pushes"),

@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_WINDOWS = 200_000
-
 
 def version_windows(model_versions: DataFrame) -> DataFrame:
     """(version, start, end): end is null for the last version."""
@@ -26,15 +24,21 @@ def version_windows(model_versions: DataFrame) -> DataFrame:
 
 
 def assign_version(
-    df: DataFrame, ts_col: str, model_versions: DataFrame, bucket_seconds: int = 3600
+    df: DataFrame, ts_col: str, model_versions: DataFrame, bucket_seconds: int = 3600, open_start: bool = True
 ) -> DataFrame:
-    """Add column ``version``: the version whose window holds ``ts_col``."""
+    """Add column ``version``: the version whose window holds ``ts_col``.
+
+    Rows from before the first version belong to it if ``open_start``, and are left out otherwise.
+    """
     windows = version_windows(model_versions)
     bounds = windows.agg(F.min("start").alias("lo"), F.max("start").alias("hi"), F.count("*").alias("n")).first()
     if bounds.n == 0:
         return df.withColumn("version", F.lit(None).cast("long"))
     lo, hi = F.lit(bounds.lo).cast("timestamp"), F.lit(bounds.hi).cast("timestamp")
 
+    if not open_start:
+        df = df.filter(F.col(ts_col) >= lo)
+
     def bucket(c):
         return F.floor(F.unix_seconds(c) / F.lit(bucket_seconds)).cast("long")
 
@@ -43,8 +47,6 @@ def assign_version(
         "version", "start", "end",
         F.explode(F.sequence(bucket(F.col("start")), bucket(last_point))).alias("_bucket"),
     )
-    if bounds.n <= BROADCAST_MAX_WINDOWS:
-        listed = F.broadcast(listed)
     clamped = F.greatest(F.least(F.col(ts_col), hi), lo)
     keyed = df.withColumn("_t", clamped).withColumn("_bucket", bucket(F.col("_t")))
     cond = (

@@ -176,7 +176,8 @@ def approx_auc_sparse_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pull_batch_params(spark: SparkSession, tables_dir: str, day: str = "2026-03-05") -> DataFrame:
     """Current weight of every feature touched by one day's examples, and how many touch it."""
     _, _, rows = _sparse_inputs(spark, tables_dir)
-    batch = rows.filter(F.to_date("arrived_at") == F.lit(day).cast("date"))
+    start = F.lit(day).cast("date")
+    batch = rows.filter((F.col("arrived_at") >= start.cast("timestamp")) & (F.col("arrived_at") < F.date_add(start, 1).cast("timestamp")))
     coords = cleaning.sparse_coordinates(batch)
     per_feature = coords.groupBy("feature_id").agg(F.count("*").alias("n_examples"))
     n_batch = batch.agg(F.count("*").alias("n_examples")).select(
@@ -219,7 +220,7 @@ def backtest_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     committed = params.committed_version_list(versions)
     last = versions.agg(F.max("version")).first()[0]
     candidates = [v for v in committed if v != last]
-    windowed = assign_version(rows.select("example_id", "arrived_at"), "arrived_at", versions)
+    windowed = assign_version(rows.select("example_id", "arrived_at"), "arrived_at", versions, open_start=False)
     windowed = windowed.filter(F.col("version").isin(candidates)).select("example_id", F.col("version").alias("window"))
     snaps = params.snapshot_rows(log, versions, candidates).select(
         F.col("snapshot").alias("window"), "feature_id", "weight")
@@ -366,7 +367,7 @@ w AS (
 ), ex AS (
   SELECT t.example_id, t.label, win.version
   FROM targets t JOIN windows win
-    ON (t.arrived_at >= win.start_at OR win.rn = 1) AND (win.end_at IS NULL OR t.arrived_at < win.end_at)
+    ON t.arrived_at >= win.start_at AND (win.end_at IS NULL OR t.arrived_at < win.end_at)
   WHERE win.version IN (SELECT version FROM committed)
 ), m AS (
   SELECT ex.example_id, ex.label, ex.version,
