@@ -110,13 +110,33 @@ def latent_basis(passages: DataFrame, weights: np.ndarray, rounds: int = 2) -> n
     context = passages.sparkSession.sparkContext
     basis = np.random.default_rng(0).standard_normal((TERMS, DIMENSIONS), np.float32)
     for _ in range(rounds):
-        sums = (passages.mapInArrow(_multiply(context.broadcast((weights, basis))), "part long, sums binary")
+        sent = context.broadcast((weights, basis))
+        sums = (passages.mapInArrow(_multiply(sent), "part long, sums binary")
                 .groupBy("part").applyInArrow(_add, "part long, sums binary").collect())
-        total = np.concatenate([np.frombuffer(x.sums, np.float32) for x in sorted(sums, key=lambda x: x.part)]).reshape(TERMS, -1)
-        basis = np.linalg.qr(total)[0].astype(np.float32)
+        sent.destroy()
+        orthogonalise([np.frombuffer(x.sums, np.float32).reshape(-1, DIMENSIONS) for x in sorted(sums, key=lambda x: x.part)], basis)
     return basis
 
 
+def orthogonalise(parts: list[np.ndarray], out: np.ndarray) -> None:
+    """Fill ``out`` with an orthonormal basis of the columns of a matrix given as blocks of rows.
+
+    Works block by block, so that no second copy of the matrix is needed. Directions
+    that the columns don't span are left zero.
+    """
+    products = np.zeros((out.shape[1], out.shape[1]))
+    for part in parts:
+        part = part.astype(float)
+        products += part.T @ part
+    sizes, directions = np.linalg.eigh(products)
+    spanned = sizes > 1e-12 * max(sizes[-1], 1e-300)
+    directions = np.where(spanned, directions / np.sqrt(np.where(spanned, sizes, 1)), 0)
+    row = 0
+    for part in parts:
+        out[row:row + len(part)] = part @ directions
+        row += len(part)
+
+
 @dataclass
 class Items:
     ids: list[int]
