@@ -123,25 +123,35 @@ def _bands(batches):
         hashes = band_hashes(w.array_rows(batch.column(1), np.uint16)) if len(batch) else np.zeros((0, BANDS), np.uint64)
         hashes = hashes + np.arange(BANDS, dtype=np.uint64)
         yield pa.RecordBatch.from_arrays([pa.array(hashes.ravel().view(np.int64)),
-                                          pa.array(np.repeat(batch.column(0).to_numpy(), BANDS))], names=["band", "a"])
+                                          pa.array(np.repeat(batch.column(0).to_numpy(), BANDS)),
+                                          pa.array(np.repeat(batch.column(2).to_numpy(), BANDS))], names=["band", "a", "size"])
 
 
-def _confirm(percent: int):
-    """Pairs (a, b) with both sets and sketches to those at or above the threshold."""
+def _likely(percent: int):
+    """Pairs (a, b) with both sketches and set sizes to those not far below the threshold."""
     threshold = percent / 100
 
-    def confirm(batches):
+    def likely(batches):
         for batch in batches:
             if not len(batch):
                 continue
-            a, b, set_a, set_b, sketch_a, sketch_b = batch.columns
-            n_a, n_b = (np.array([len(x.as_buffer()) // 8 for x in sets]) for sets in (set_a, set_b))
-            estimate, used = estimated_similarity(*(w.array_rows(x, np.uint16) for x in (sketch_a, sketch_b)), n_a, n_b)
+            a, b, sketch_a, sketch_b, n_a, n_b = batch.columns
+            estimate, used = estimated_similarity(*(w.array_rows(x, np.uint16) for x in (sketch_a, sketch_b)), n_a.to_numpy(), n_b.to_numpy())
             error = np.sqrt(threshold * (1 - threshold) / np.maximum(used, 1))
-            likely = (estimate >= threshold - MARGIN * error) & (100 * np.minimum(n_a, n_b) >= percent * np.maximum(n_a, n_b))
+            found = pa.array(np.flatnonzero(estimate >= threshold - MARGIN * error))
+            yield pa.RecordBatch.from_arrays([a.take(found), b.take(found)], names=["a", "b"])
+
+    return likely
+
+
+def _confirm(percent: int):
+    """Pairs (a, b) with both sets to those at or above the threshold."""
+    def confirm(batches):
+        for batch in batches:
+            a, b, set_a, set_b = batch.columns
             linked = []
-            for i in np.flatnonzero(likely):
-                x, y = (np.frombuffer(sets[int(i)].as_buffer(), np.uint64) for sets in (set_a, set_b))
+            for i in range(len(batch)):
+                x, y = (np.frombuffer(sets[i].as_buffer(), np.uint64) for sets in (set_a, set_b))
                 both = np.concatenate([x, y])
                 both.sort(kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
@@ -154,7 +164,8 @@ def _confirm(percent: int):
 
 def _links(nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Components (node, component) of distinct sets, or None if no two are similar."""
-    bands = nodes.select("set_id", "registers").mapInArrow(_bands, "band long, a long").persist(StorageLevel.MEMORY_AND_DISK)
+    bands = (nodes.select("set_id", "registers", "n_shingles").mapInArrow(_bands, "band long, a long, size long")
+             .persist(StorageLevel.MEMORY_AND_DISK))
     shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     members = bands.join(shared, "band")
     # How many others a member meets over all its bands: high for the original of many copies.
@@ -162,19 +173,29 @@ def _links(nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
     members = cut_lineage(members.drop("members").join(rank, "a").withColumn("component", F.col("a")))
     bands.unpersist()
     candidates = nodes.join(members.select(F.col("a").alias("set_id")).distinct(), "set_id").select("doc_id")
+    # Dealt out by node once, so that no round shuffles the sets again.
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = cut_lineage(
         texts.join(candidates, "doc_id").mapInArrow(
             _sketch(size, True), "doc_id long, set_id long, n_shingles long, registers binary, shingles binary")
-        .select(F.col("set_id").alias("node"), "shingles", "registers").dropDuplicates(["node"]))
+        .select(F.col("set_id").alias("node"), "shingles", "registers").repartition(parts, "node").dropDuplicates(["node"]))
+    full = sets.select("node", "shingles")
+    sketches = sets.select("node", "registers", F.expr("octet_length(shingles) DIV 8"))
     links, components, centres = None, None, 1
     while not members.isEmpty():
         chosen = (members.groupBy("band", F.pmod(F.xxhash64("a"), F.lit(centres)).alias("slot"))
-                  .agg(F.max(F.struct("rank", "a", "component")).alias("centre"))
-                  .select("band", F.col("centre.a").alias("b"), F.col("centre.component").alias("other")))
-        pairs = (members.join(chosen, "band").where("component <> other")
+                  .agg(F.max(F.struct("rank", "a", "component", "size")).alias("centre"))
+                  .select("band", F.col("centre.a").alias("b"), F.col("centre.component").alias("other"),
+                          F.col("centre.size").alias("other_size")))
+        # Sets whose sizes differ too much can't be similar.
+        comparable = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+        pairs = (members.join(chosen, "band").where("component <> other").where(comparable)
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        found = (pairs.join(sets.toDF("a", "set_a", "sketch_a"), "a").join(sets.toDF("b", "set_b", "sketch_b"), "b")
-                 .select("a", "b", "set_a", "set_b", "sketch_a", "sketch_b").mapInArrow(_confirm(percent), "a long, b long"))
+        # Sketches are smaller than sets, which travel only for the pairs that sketches leave.
+        likely = (pairs.join(sketches.toDF("a", "sketch_a", "n_a"), "a").join(sketches.toDF("b", "sketch_b", "n_b"), "b")
+                  .select("a", "b", "sketch_a", "sketch_b", "n_a", "n_b").mapInArrow(_likely(percent), "a long, b long"))
+        found = (likely.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
+                 .select("a", "b", "set_a", "set_b").mapInArrow(_confirm(percent), "a long, b long"))
         found = cut_lineage(found)
         # A centre has met all members of its band and can leave it.
         members = members.join(chosen.select("band", F.col("b").alias("a")), ["band", "a"], "left_anti")
@@ -206,7 +227,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     sketches = cut_lineage(texts.mapInArrow(_sketch(shingle_words, False), "doc_id long, set_id long, n_shingles long, registers binary"))
     nodes = cut_lineage(sketches.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("registers").alias("registers")))
+        F.min("doc_id").alias("doc_id"), F.any_value("registers").alias("registers"), F.any_value("n_shingles").alias("n_shingles")))
     components = _links(nodes, texts, shingle_words, percent)
     groups = nodes.select("set_id", F.col("doc_id").alias("least"))
     if components is not None:

@@ -150,3 +150,14 @@ def test_benchmark_leaks_are_found_with_edits(spark):
 def test_longest_common_subsequence():
     a, b = np.array([1, 2, 3, 4, 5]), np.array([2, 9, 3, 5, 4, 1])
     assert benchmark_leaks.common_words(a, b) == 3
+
+
+def test_orthonormal_basis_spans_the_columns():
+    random = np.random.default_rng(0)
+    matrix = random.standard_normal((60, 4)).astype(np.float32)
+    matrix[:, 3] = matrix[:, 0]  # one direction fewer than columns
+    basis = np.ones((60, 4), np.float32)
+    benchmark_leaks.orthogonalise([matrix[:25], matrix[25:]], basis)
+    products = np.sort(np.diag(basis.T @ basis))
+    assert np.allclose(products, [0, 1, 1, 1], atol=1e-5)
+    assert np.allclose(basis @ (basis.T @ matrix), matrix, atol=1e-4)
