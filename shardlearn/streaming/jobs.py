@@ -115,7 +115,7 @@ def ingest_dense_examples(spark: SparkSession, examples_path: str, store_dir: st
 
 
 def stream_ingest_dense_examples(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The asynchronous job: stream pushes, bound staleness, dedupe, publish weight versions."""
+    """Merge arriving dense examples into the clean table by id; returns that table."""
     store, _ = ingest_dense_examples(spark, table_path(tables_dir, "dense_examples"),
                                      store_dir or run_folder(spark, "ingest_dense"))
     return store.read_version("clean", store.latest_version())
@@ -149,7 +149,7 @@ def score_sparse_stream(spark: SparkSession, examples_path: str, weights: DataFr
 
 
 def stream_score_sparse_examples(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Streaming ingest that merges arriving dense examples into the clean table by id."""
+    """Score arriving sparse examples with the latest committed weights."""
     weights = params.load_latest(read_table(spark, tables_dir, "param_log"),
                                  read_table(spark, tables_dir, "model_versions"))
     store, _ = score_sparse_stream(spark, table_path(tables_dir, "sparse_examples"), weights,
