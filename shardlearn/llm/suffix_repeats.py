@@ -8,7 +8,8 @@ order are compared, and a match is extended to the right and to the left.
 
 A suffix carries only the words that can matter, as 16-bit hashes. The sort
 splits by ranges of the whole order, so copies of one passage spread over many
-tasks however many there are.
+tasks however many there are. Where more suffixes share a seed than are compared
+with each other, all their ranges of ``min_words`` words are counted instead.
 """
 
 from __future__ import annotations
@@ -134,6 +135,37 @@ def _compare(min_words: int):
     return compare
 
 
+def _ranges_around(min_words: int):
+    """All ranges of ``min_words`` words that hold a suffix's seed, with a hash of their words."""
+    context = min_words - SEED_WORDS
+
+    def ranges_around(batches):
+        for batch in batches:
+            if not len(batch):
+                continue
+            after, before = w.array_rows(batch["after"], ">u2"), w.array_rows(batch["before"], ">u2")
+            seed = batch["seed"].to_numpy().view(np.uint64)
+            line = np.concatenate([before[:, ::-1].astype(np.uint64), seed[:, None], after.astype(np.uint64)], axis=1)
+            left = np.arange(context + 1)
+            # Zeros stand for what lies beyond the text.
+            row, left = np.nonzero((left <= (before != 0).sum(axis=1)[:, None]) & (context - left <= (after != 0).sum(axis=1)[:, None]))
+            starts = row * line.shape[1] + context - left
+            hashes = w.range_hash(w.running_hash(line.ravel()), starts, starts + context + 1)
+            first = batch["position"].to_numpy()[row] - left
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch["doc_id"].take(pa.array(row)),
+                                              pa.array(first.astype(np.int32))], names=["range", "doc_id", "start_word"])
+
+    return ranges_around
+
+
+def _crowded_ranges(suffixes: DataFrame, min_words: int) -> DataFrame:
+    """Repeated ranges around seeds that have more suffixes than each one is compared with."""
+    crowded = suffixes.groupBy("seed").agg(F.count("*").alias("n")).where(F.col("n") > REACH + 1).select("seed")
+    ranges = suffixes.join(crowded, "seed").mapInArrow(_ranges_around(min_words), "range long, doc_id long, start_word int")
+    repeated = ranges.groupBy("range").agg(F.count("*").alias("n")).where("n > 1").select("range")
+    return ranges.join(repeated, "range", "left_semi").select("doc_id", "start_word", (F.col("start_word") + min_words).alias("end_word"))
+
+
 def merge_ranges(ranges: DataFrame) -> DataFrame:
     """Merge ranges (doc_id, start_word, end_word) that overlap or touch within a document."""
     ordered = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
@@ -159,12 +191,14 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, id_column: str
         raise ValueError(f"min_words must exceed {SEED_WORDS}")
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     compare = _compare(min_words)
-    compared = (texts.mapInArrow(_retain(min_words), SUFFIX).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+    suffixes = texts.mapInArrow(_retain(min_words), SUFFIX).persist(StorageLevel.MEMORY_AND_DISK)
+    compared = (suffixes.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
                 .mapInArrow(compare, MATCH).persist(StorageLevel.MEMORY_AND_DISK))
     # A few rows for each partition: its first and last suffixes, compared across the borders.
     borders = (compared.where("seed IS NOT NULL").select(*ORDER).distinct().repartition(1).sortWithinPartitions(*ORDER)
                .mapInArrow(compare, MATCH))
-    ranges = compared.unionByName(borders).where("start_word IS NOT NULL").select("doc_id", "start_word", "end_word").distinct()
+    ranges = (compared.unionByName(borders).where("start_word IS NOT NULL").select("doc_id", "start_word", "end_word")
+              .union(_crowded_ranges(suffixes, min_words)).distinct())
     return merge_ranges(ranges).withColumn("n_words", F.col("end_word") - F.col("start_word"))
 
 

@@ -53,6 +53,22 @@ def test_suffix_repeats_equal_brute_force(spark, seed):
     assert found == expected
 
 
+def test_suffix_repeats_in_crowded_passages(spark):
+    """Many texts hold different parts of one passage, so a text's partners are not its neighbours in suffix order."""
+    draw = np.random.default_rng(5)
+    passage = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(300):
+        start, size = draw.integers(0, 60), draw.integers(20, 60)
+        rows.append([f"a{i}.{j}" for j in range(5)] + passage[start:start + size] + [f"b{i}.{j}" for j in range(5)])
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(rows)], "doc_id long, text string")
+    expected = {i: gone for i, gone in enumerate(repeated_places(rows, 50)) if gone}
+    found = {}
+    for r in suffix_repeats.repeated_passages(table).collect():
+        found.setdefault(r.doc_id, set()).update(range(r.start_word, r.end_word))
+    assert found == expected
+
+
 def test_suffix_order_is_one_of_suffixes():
     import pyarrow as pa
 
