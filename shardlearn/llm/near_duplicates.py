@@ -32,6 +32,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 VALUE_BITS = 48
 MANTISSA_BITS = 10
 EMPTY = np.uint16(0xFFFF)
+#: Sketches whose empty registers are filled together.
+SKETCH_BLOCK = 256
 #: Candidates are dropped only if their estimate is so many standard errors below the threshold.
 MARGIN = 6.0
 #: Each round of comparisons has so many times the centres per band of the one before.
@@ -68,15 +70,38 @@ def registers(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(least == 1 << VALUE_BITS, EMPTY, found.astype(np.uint16)).reshape(-1, REGISTERS)
 
 
+def _lenders() -> np.ndarray:
+    """Who lends to an empty register: row ``part`` holds that part's place in each register's own random order, then the part."""
+    parts, own = np.arange(REGISTERS, dtype=np.uint64)[:, None], np.arange(REGISTERS, dtype=np.uint64)
+    keys = w.mix(w.mix(parts + np.uint64(1)) ^ (own * np.uint64(w.BASE)))
+    keys[own.astype(int), own.astype(int)] = 0  # a filled register keeps its value
+    places = np.argsort(np.argsort(keys, axis=0), axis=0)
+    return (places << 8 | np.arange(REGISTERS)[:, None]).astype(np.uint16)
+
+
+LENDERS = _lenders()
+
+
 def band_hashes(sketches: np.ndarray) -> np.ndarray:
-    """One hash per band of each sketch. An empty register takes the value of the next filled one and its distance."""
-    n = sketches.shape[1]
-    twice = np.concatenate([sketches, sketches], axis=1)
-    places = np.where(twice != EMPTY, np.arange(2 * n), 2 * n - 1)
-    filled = np.minimum.accumulate(places[:, ::-1], axis=1)[:, ::-1][:, :n]
-    values = np.take_along_axis(twice, filled, axis=1).astype(np.uint64) + ((filled - np.arange(n)).astype(np.uint64) << np.uint64(16))
-    values = w.mix(values + np.arange(n, dtype=np.uint64) * np.uint64(w.BASE))
-    return w.mix(values.reshape(-1, BAND_REGISTERS, BANDS).sum(axis=1, dtype=np.uint64))
+    """One hash per band of each sketch.
+
+    An empty register takes the value of the filled one that comes first in its own
+    random order. So each register of a small set stands for a random element, and
+    bands agree as independently as those of large sets.
+    """
+    out = np.zeros((len(sketches), BANDS), np.uint64)
+    places = np.arange(REGISTERS, dtype=np.uint64) * np.uint64(w.BASE)
+    for begin in range(0, len(sketches), SKETCH_BLOCK):
+        some = sketches[begin:begin + SKETCH_BLOCK]
+        holes = (some == EMPTY).any(axis=1, keepdims=True)
+        rows, parts = np.nonzero((some != EMPTY) & holes)
+        filled = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])[:len(rows)])
+        lender = np.tile(np.arange(REGISTERS), (len(some), 1))
+        lender[rows[filled]] = np.minimum.reduceat(LENDERS[parts], filled, axis=0) & 0xFF
+        values = np.take_along_axis(some, lender, axis=1).astype(np.uint64) + (lender.astype(np.uint64) << np.uint64(16))
+        values = w.mix(values + places)
+        out[begin:begin + SKETCH_BLOCK] = w.mix(values.reshape(-1, BAND_REGISTERS, BANDS).sum(axis=1, dtype=np.uint64))
+    return out
 
 
 def chance_matches(n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:

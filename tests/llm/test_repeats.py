@@ -119,6 +119,21 @@ def test_near_duplicates_equal_brute_force(spark, size, percent):
     assert found == {(i, len(x), top(i), top(i) == i) for i, x in sets.items()}
 
 
+@pytest.mark.parametrize("size, percent", [(3, 85), (5, 80)])
+def test_near_copies_of_short_texts_are_linked(spark, size, percent):
+    """Each text of 5 to 30 words has a copy without its last word, and no other partner."""
+    rows, expected = [], set()
+    for i in range(3000):
+        x = [f"w{i}.{j}" for j in range(5 + i % 26)]
+        rows += [(2 * i, " ".join(x)), (2 * i + 1, " ".join(x[:-1]))]
+        n = len(x) - size + 1
+        linked = n > 1 and 100 * (n - 1) >= percent * n
+        expected |= {(2 * i, 2 * i), (2 * i + 1, 2 * i + (not linked))}
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(table, size, percent).select("doc_id", "component_id")
+    assert set(map(tuple, found.collect())) == expected
+
+
 def test_similarity_estimate_is_close():
     rng = np.random.default_rng(0)
     values = words.mix(np.arange(40_000, dtype=np.uint64))
