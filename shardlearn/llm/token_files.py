@@ -69,6 +69,9 @@ class WordTokens(dict):
         seen = {c: self._prepared(c) for c in letters}
         whole = self._prepared("".join(letters)) == ["".join(x[0] for x in seen.values() if x)]
         self.letters = {ord(c): x[0] for c, x in seen.items()} if whole else None
+        #: First bytes of added tokens, which are matched with case.
+        self.openings = np.zeros(256, bool)
+        self.openings[[x.content.encode()[0] for x in self.tokenizer.get_added_tokens_decoder().values()]] = True
 
     def _prepared(self, text: str) -> list[str]:
         """The strings that the model would get for a text."""
@@ -104,6 +107,20 @@ class WordTokens(dict):
         return found
 
 
+def _fold(block: w.Block, openings: np.ndarray) -> tuple[w.Words, bytes]:
+    """Words and bytes of a block without case, but with case in words that hold one of the bytes ``openings``."""
+    words = w.find_words(block, fold=True)
+    data = np.frombuffer(block.data.tobytes().lower(), np.uint8)
+    cased = np.unique(np.searchsorted(words.starts, np.flatnonzero(openings[block.data]), "right") - 1)
+    if len(cased):
+        own = w.covered(len(data), words.starts[cased], words.ends[cased])
+        data = np.where(own, block.data, data)
+        sizes = words.ends[cased] - words.starts[cased]
+        ends = np.cumsum(sizes)
+        words.hashes[cased] = w.range_hash(w.running_hash(w.BYTE_VALUES[False][data[own]]), ends - sizes, ends)
+    return words, data.tobytes()
+
+
 def _encode(tokenizer_file: str, end_id: int):
     def encode(batches):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -111,11 +128,8 @@ def _encode(tokenizer_file: str, end_id: int):
         end = array("I", [end_id]).tobytes()
         for batch in batches:
             for block in w.blocks(batch.column(1), TEXT_BLOCK):
-                words = w.find_words(block, fold=known.folds)
+                words, data = _fold(block, known.openings) if known.folds else (w.find_words(block), block.data.tobytes())
                 _, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
-                data = block.data.tobytes()
-                if known.folds:
-                    data = data.lower()
                 found = [known[data[a:b]] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
                 # The end id is one more word, which closes each text.
                 lengths = np.array([len(x) // 4 for x in found] + [1])

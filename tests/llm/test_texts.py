@@ -33,7 +33,7 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    odd = ["it's we'll 'tis", "a<|endoftext|>b", "İstanbul ŉ ²x ﬁ ΑΣ.", "\x1c\x1d a", "12ab x_y-z... «été» é"]
+    odd = ["it's we'll 'tis", "a<|endoftext|>b", "a<|ENDOFTEXT|>b <|EndOfText|> <B>Bold</B>", "İstanbul ŉ ²x ﬁ ΑΣ.", "\x1c\x1d a", "12ab x_y-z... «été» é"]
     table = documents(spark).unionByName(
         spark.createDataFrame([(1000 + i, x) for i, x in enumerate(odd)], "doc_id long, text string"), allowMissingColumns=True)
     token_files.write_token_files(table, f"{scratch}/tokens", path)
