@@ -1,15 +1,16 @@
-"""Benchmark passages in training documents, found by latent semantic retrieval.
-
-Passages are TF-IDF vectors over hashed words. A randomised singular value
-decomposition, computed over Spark, gives the latent space of the benchmark;
-every stretch of every document is projected into it and compared with all
-items by cosine. Items that come close are checked word by word: the longest
-common subsequence tolerates edits, and the item's last part, which holds the
-answer, must be there as well.
+"""Benchmark passages in training documents, found by their rarest words.
+
+A document holds an item if most of the item's words stand there in order, and
+most of its last part, which holds the answer. So few words may be missing that
+some of the item's rarest ones must be there. Places with enough of those are
+found through an index of the benchmark, and only they are checked word by word,
+by the longest common subsequence. No item is lost on the way, however long it
+is, however many there are, and however many documents hold it.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,21 +21,19 @@ from pyspark.sql import functions as F
 
 from . import words as w
 
-#: Hashed words. Equal numbers for different words cost a check, not a wrong result.
+#: Hashed words whose documents are counted. Equal numbers for different words cost time, not a wrong result.
 TERMS = 1 << 15
-DIMENSIONS = 128
-#: A stretch is two steps of words.
-STEP_WORDS = 16
-#: Words in more than this share of all documents say nothing about a passage.
-COMMON_SHARE = 0.2
-MIN_COSINE = 0.4
+#: Words in at most this share of documents are all looked up; others only if an item has too few of these.
+RARE_SHARE = 0.01
+#: Share of the words to be found that must be key words: more look up commoner words, fewer leave more places to check.
+KEY_SHARE = 0.3
 #: Share of an item's words, and of its last part's, that a document must hold in order.
 MIN_COMMON = 0.7
 ANSWER_SHARE = 0.25
-#: Items per pass over the documents; their vectors and words are broadcast.
+#: An item's words may be spread over twice its length, or over so many words more than it has.
+MORE_WORDS = 16
+#: Items per pass over the documents; their words are broadcast.
 ITEMS_PER_PASS = 20_000
-#: The decomposition's sums are split by terms into this many parts.
-PARTS = 8
 
 RESULT = "doc_id long, item_id long, similarity double, common double, start_word long"
 
@@ -60,142 +59,119 @@ def _document_frequency(batches):
 
 
 def inverse_frequencies(documents: DataFrame, text_column: str = "text") -> np.ndarray:
-    """Weight of each term from the number of documents that have it; 0 for common ones."""
+    """Weight of each term from the number of documents that have it; above 0 also for one that all have."""
     texts = documents.select(F.col(text_column).cast("string").alias("text"))
     frequency = np.zeros(TERMS + 1)
     for term, n in texts.mapInArrow(_document_frequency, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
         frequency[term + 1] = n
     total, frequency = frequency[0], frequency[1:]
-    return np.where(frequency > COMMON_SHARE * total, 0.0, np.log((total + 1) / (frequency + 0.5))) if total >= 20 else np.ones(TERMS)
-
-
-def _project(words: w.Words, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Each text's TF-IDF vector times ``basis``, with vectors of length 1."""
-    pairs, counts = np.unique(words.rows * TERMS + _terms(words), return_counts=True)
-    rows, terms = pairs // TERMS, pairs % TERMS
-    values = counts * weights[terms]
-    norms = np.sqrt(np.bincount(rows, values ** 2, len(words.first) - 1))
-    values = values / np.maximum(norms[rows], 1e-12)
-    out = np.zeros((len(words.first) - 1, basis.shape[1]))
-    np.add.at(out, rows, values[:, None] * basis[terms])
-    return out, rows, terms, values
-
-
-def _multiply(broadcast):
-    """This partition's part of A'(A B), for the passages A and the broadcast matrix B."""
-    def multiply(batches):
-        weights, basis = broadcast.value
-        total = np.zeros((TERMS, basis.shape[1]))
-        for batch in batches:
-            for block in w.blocks(batch.column(0)):
-                product, rows, terms, values = _project(_find(block), weights, basis)
-                np.add.at(total, terms, values[:, None] * product[rows])
-        parts = total.astype(np.float32).reshape(PARTS, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS)), w.binary_rows(parts)], names=["part", "sums"])
-
-    return multiply
-
+    return np.log((total + 1) / (frequency + 0.5))
 
-def _add(rows: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(x.as_buffer(), np.float32) for x in rows["sums"])
-    return pa.table({"part": rows["part"].slice(0, 1), "sums": pa.array([total.tobytes()], pa.binary())})
 
+@dataclass
+class Items:
+    """Benchmark items, and an index from their key words to them.
 
-def latent_basis(passages: DataFrame, weights: np.ndarray, rounds: int = 2) -> np.ndarray:
-    """Leading right singular vectors of the TF-IDF matrix of ``passages`` (text), by a randomised decomposition.
-
-    Each round multiplies a random matrix by A'A over Spark and orthogonalises
-    the result, whose size depends on the numbers of terms and dimensions only.
-    """
-    context = passages.sparkSession.sparkContext
-    basis = np.random.default_rng(0).standard_normal((TERMS, DIMENSIONS), np.float32)
-    for _ in range(rounds):
-        sent = context.broadcast((weights, basis))
-        sums = (passages.mapInArrow(_multiply(sent), "part long, sums binary")
-                .groupBy("part").applyInArrow(_add, "part long, sums binary").collect())
-        sent.destroy()
-        orthogonalise([np.frombuffer(x.sums, np.float32).reshape(-1, DIMENSIONS) for x in sorted(sums, key=lambda x: x.part)], basis)
-    return basis
-
-
-def orthogonalise(parts: list[np.ndarray], out: np.ndarray) -> None:
-    """Fill ``out`` with an orthonormal basis of the columns of a matrix given as blocks of rows.
-
-    Works block by block, so that no second copy of the matrix is needed. Directions
-    that the columns don't span are left zero.
+    A text that holds item i has ``key_hits[i]`` of its key words or more within ``spans[i]`` words.
     """
-    products = np.zeros((out.shape[1], out.shape[1]))
-    for part in parts:
-        part = part.astype(float)
-        products += part.T @ part
-    sizes, directions = np.linalg.eigh(products)
-    spanned = sizes > 1e-12 * max(sizes[-1], 1e-300)
-    directions = np.where(spanned, directions / np.sqrt(np.where(spanned, sizes, 1)), 0)
-    row = 0
-    for part in parts:
-        out[row:row + len(part)] = part @ directions
-        row += len(part)
 
-
-@dataclass
-class Items:
     ids: list[int]
     words: list[np.ndarray]
-    vectors: np.ndarray
-
-
-def common_words(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence."""
+    weights: list[np.ndarray]
+    needed: np.ndarray
+    spans: np.ndarray
+    key_hits: np.ndarray
+    keys: np.ndarray
+    first: np.ndarray
+    items: np.ndarray
+
+
+def index_items(ids: list[int], words: w.Words, weights: np.ndarray) -> Items:
+    """``words`` holds a text for each of ``ids``; ``weights`` are those of all terms."""
+    counts = words.counts
+    needed = np.array([_needed(n) for n in counts.tolist()], np.int64)
+    own_weights = weights[_terms(words)]
+    # Rarest words of each item first.
+    order = np.lexsort((-own_weights, words.rows))
+    rank = np.arange(len(order)) - np.repeat(words.first[:-1], counts)
+    rare = w.per_text(words.first, own_weights >= -math.log(RARE_SHARE))
+    n_keys = np.maximum(counts - needed + np.maximum(1, (KEY_SHARE * needed).astype(int)), rare)
+    chosen = order[rank < np.repeat(n_keys, counts)]
+    pairs = np.unique(np.rec.fromarrays([words.hashes[chosen], words.rows[chosen]], names="word,item"))
+    keys, first = np.unique(pairs["word"], return_index=True)
+    cut = lambda values: [values[a:b] for a, b in zip(words.first, words.first[1:])]
+    return Items(ids, cut(words.hashes), cut(own_weights), needed, np.maximum(2 * counts, counts + MORE_WORDS),
+                 n_keys - (counts - needed), keys, np.append(first, len(pairs)), pairs["item"])
+
+
+def _needed(n: int) -> int:
+    """How many of ``n`` words must be found."""
+    return math.ceil(MIN_COMMON * n - 1e-9)
+
+
+def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Length of the longest common subsequence of ``a`` and the first 0, 1, 2, ... words of ``b``."""
     best = np.zeros(len(b) + 1, np.int64)
     for word in a:
         best[1:] = np.maximum(best[1:], best[:-1] + (b == word))
         best = np.maximum.accumulate(best)
-    return int(best[-1])
+    return best
+
+
+def common_words(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of the longest common subsequence."""
+    return int(_common(a, b)[-1])
+
+
+def likely_places(words: w.Words, items: Items) -> np.ndarray:
+    """Rows (text, item, first word, end) of stretches with enough key words; whatever holds an item lies in one of them."""
+    if not len(items.keys) or not len(words.hashes):
+        return np.zeros((0, 4), np.int64)
+    key = np.minimum(np.searchsorted(items.keys, words.hashes), len(items.keys) - 1)
+    at = np.flatnonzero(items.keys[key] == words.hashes)
+    key = key[at]
+    counts = items.first[key + 1] - items.first[key]
+    item = items.items[np.repeat(items.first[key] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+    at = np.repeat(at, counts)
+    order = np.argsort(item * len(words.hashes) + at)
+    item, at = item[order], at[order]
+    text, span = words.rows[at], items.spans[item]
+    last = np.arange(len(at)) + items.key_hits[item] - 1
+    inside = last < len(at)
+    last = np.where(inside, last, 0)
+    enough = np.flatnonzero(inside & (item[last] == item) & (text[last] == text) & (at[last] - at < span))
+    text, item, at, span = text[enough], item[enough], at[enough], span[enough]
+    # Stretches are two spans long and begin a span apart, so one of them holds all of a match that begins up to a span before.
+    number = (at - words.first[text]) // span
+    found = np.concatenate([np.stack([text, item, x], axis=1) for x in (np.maximum(number - 1, 0), number)])
+    text, item, number = np.unique(found, axis=0).T
+    begin = words.first[text] + number * items.spans[item]
+    return np.stack([text, item, begin, np.minimum(begin + 2 * items.spans[item], words.first[text + 1])], axis=1)
 
 
 def _search(broadcast):
     def search(batches):
-        weights, basis, items = broadcast.value
-        weighted = (basis * weights[:, None]).astype(np.float32)
+        items = broadcast.value
         for batch in batches:
             for block in w.blocks(batch.column(1)):
                 words = _find(block)
-                if not len(words.starts):
-                    continue
-                terms = _terms(words)
-                # Steps begin at every 16th word of a text; those of the next text follow.
-                steps = -(-words.counts // STEP_WORDS)
-                row = np.repeat(np.arange(block.rows), steps)
-                number = np.arange(len(row)) - np.repeat(np.cumsum(steps) - steps, steps)
-                begins = words.first[row] + number * STEP_WORDS
-                telling = np.flatnonzero(weights[terms])
-                sums = np.zeros((len(begins) + 1, basis.shape[1]), np.float32)
-                step_of = np.searchsorted(begins, telling, "right") - 1
-                filled = np.flatnonzero(np.append(True, step_of[1:] != step_of[:-1])[:len(step_of)])
-                if len(filled):
-                    sums[step_of[filled]] = np.add.reduceat(weighted[terms[telling]], filled, axis=0)
-                squares = np.append(np.bincount(step_of, weights[terms[telling]] ** 2, len(begins)), 0.0)
-                follows = np.append(row[1:] == row[:-1], False)
-                vectors = sums[:-1] + np.where(follows[:, None], sums[1:], 0)
-                # Lengths are those before the projection: what lies outside the latent space counts against a match.
-                norms = np.sqrt(squares[:-1] + np.where(follows, squares[1:], 0))
-                cosines = vectors @ items.vectors.T / np.maximum(norms, 1e-12)[:, None].astype(np.float32)
                 best: dict[tuple[int, int], tuple] = {}
-                for step, item in zip(*np.nonzero(cosines >= MIN_COSINE)):
-                    text, own = int(row[step]), items.words[item]
-                    low = max(int(begins[step]) - len(own), int(words.first[text]))
-                    high = min(int(begins[step]) + 2 * STEP_WORDS + len(own), int(words.first[text + 1]))
-                    near = words.hashes[low:high]
-                    common = common_words(own, near) / len(own)
+                for text, item, low, high in likely_places(words, items).tolist():
+                    own, near = items.words[item], words.hashes[low:high]
+                    if np.isin(near, own).sum() < items.needed[item]:
+                        continue
+                    # From the end, so that the latest start of the longest match is known.
+                    common = _common(own[::-1], near[::-1])
                     answer = own[-max(1, round(len(own) * ANSWER_SHARE)):]
-                    if common >= MIN_COMMON and common_words(answer, near) >= MIN_COMMON * len(answer):
-                        start = low + int(np.flatnonzero(np.isin(near, own))[0]) - int(words.first[text])
-                        found = (common, float(cosines[step, item]), start)
-                        best[text, int(item)] = max(best.get((text, int(item)), found), found)
+                    if common[-1] >= items.needed[item] and common_words(answer, near) >= MIN_COMMON * len(answer):
+                        start = high - int(np.searchsorted(common, common[-1])) - int(words.first[text])
+                        weights = items.weights[item]
+                        found = (int(common[-1]) / len(own), float(weights[np.isin(own, near)].sum() / weights.sum()), start)
+                        best[text, item] = max(best.get((text, item), found), found)
                 if best:
                     doc_ids = batch.column(0)
-                    rows = [(doc_ids[block.first_row + text].as_py(), items.ids[item], cosine, common, start)
-                            for (text, item), (common, cosine, start) in sorted(best.items())]
+                    rows = [(doc_ids[block.first_row + text].as_py(), items.ids[item], similarity, common, start)
+                            for (text, item), (common, similarity, start) in sorted(best.items())]
                     yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(
                         zip(*rows), (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()))],
                         names=["doc_id", "item_id", "similarity", "common", "start_word"])
@@ -207,9 +183,9 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column:
                          item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """Documents that hold a benchmark item, verbatim or with edits.
 
-    Returns a row per document and item found: doc_id, item_id, similarity (cosine
-    in the latent space), common (share of the item's words found in order) and
-    start_word. Words are runs of letters, digits and characters beyond ASCII,
+    Returns a row per document and item found: doc_id, item_id, similarity (share
+    of the item's words found, rare words weighing more), common (share of its words
+    found in order) and start_word. Words are runs of letters, digits and characters beyond ASCII,
     without case. Documents without a leak, null and empty texts have no row, nor
     have items without words. Repeated rows of either table give repeated rows;
     other columns are not used.
@@ -222,19 +198,14 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column:
     if not passes:
         return spark.createDataFrame([], RESULT)
     weights = inverse_frequencies(texts)
-    basis = latent_basis(items.select("text"), weights)
     found = []
     for number in range(passes):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
         (block,) = list(w.blocks(some["text"], 1 << 62)) or [None]
         if block is None:
             continue
-        words = _find(block)
-        vectors = _project(words, weights, basis)[0]
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-        some_items = Items(some["item_id"].to_pylist(), [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])],
-                           vectors.astype(np.float32))
-        found.append(texts.mapInArrow(_search(spark.sparkContext.broadcast((weights, basis, some_items))), RESULT))
+        some_items = index_items(some["item_id"].to_pylist(), _find(block), weights)
+        found.append(texts.mapInArrow(_search(spark.sparkContext.broadcast(some_items)), RESULT))
     return reduce(DataFrame.unionByName, found)
 
 

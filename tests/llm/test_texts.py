@@ -152,12 +152,20 @@ def test_longest_common_subsequence():
     assert benchmark_leaks.common_words(a, b) == 3
 
 
-def test_orthonormal_basis_spans_the_columns():
-    random = np.random.default_rng(0)
-    matrix = random.standard_normal((60, 4)).astype(np.float32)
-    matrix[:, 3] = matrix[:, 0]  # one direction fewer than columns
-    basis = np.ones((60, 4), np.float32)
-    benchmark_leaks.orthogonalise([matrix[:25], matrix[25:]], basis)
-    products = np.sort(np.diag(basis.T @ basis))
-    assert np.allclose(products, [0, 1, 1, 1], atol=1e-5)
-    assert np.allclose(basis @ (basis.T @ matrix), matrix, atol=1e-4)
+def made_up_words(rng, n):
+    return ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(n)]
+
+
+def found_leaks(spark, texts, items):
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    return {(r.doc_id, r.item_id, r.start_word) for r in benchmark_leaks.find_benchmark_leaks(table, benchmark).collect()}
+
+
+def test_leaks_that_many_documents_hold_are_found(spark):
+    import random
+
+    rng = random.Random(4)
+    item = made_up_words(rng, 30)
+    texts = [made_up_words(rng, 50) + (item if i % 3 == 0 else []) + made_up_words(rng, 40) for i in range(90)]
+    assert found_leaks(spark, texts, [item]) == {(i, 0, 50) for i in range(0, 90, 3)}
