@@ -169,3 +169,12 @@ def test_leaks_that_many_documents_hold_are_found(spark):
     item = made_up_words(rng, 30)
     texts = [made_up_words(rng, 50) + (item if i % 3 == 0 else []) + made_up_words(rng, 40) for i in range(90)]
     assert found_leaks(spark, texts, [item]) == {(i, 0, 50) for i in range(0, 90, 3)}
+
+
+def test_leaks_are_found_with_thousands_of_items(spark):
+    import random
+
+    rng = random.Random(5)
+    items = [made_up_words(rng, rng.randint(15, 40)) for _ in range(3000)]
+    texts = [made_up_words(rng, 40) + items[i] + made_up_words(rng, 40) for i in range(0, 3000, 10)]
+    assert found_leaks(spark, texts, items) == {(i, 10 * i, 40) for i in range(300)}
