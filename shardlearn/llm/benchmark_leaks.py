@@ -30,7 +30,9 @@ KEY_SHARE = 0.3
 #: Share of an item's words, and of its last part's, that a document must hold in order.
 MIN_COMMON = 0.7
 ANSWER_SHARE = 0.25
-#: An item's words may be spread over twice its length, or over so many words more than it has.
+#: Items of so many words or fewer must stand in a document as they are.
+VERBATIM_WORDS = 5
+#: A longer item's words may be spread over twice its length, or over so many words more than it has.
 MORE_WORDS = 16
 #: Items per pass over the documents; their words are broadcast.
 ITEMS_PER_PASS = 20_000
@@ -99,14 +101,15 @@ def index_items(ids: list[int], words: w.Words, weights: np.ndarray) -> Items:
     chosen = order[rank < np.repeat(n_keys, counts)]
     pairs = np.unique(np.rec.fromarrays([words.hashes[chosen], words.rows[chosen]], names="word,item"))
     keys, first = np.unique(pairs["word"], return_index=True)
+    spans = np.where(counts <= VERBATIM_WORDS, counts, np.maximum(2 * counts, counts + MORE_WORDS))
     cut = lambda values: [values[a:b] for a, b in zip(words.first, words.first[1:])]
-    return Items(ids, cut(words.hashes), cut(own_weights), needed, np.maximum(2 * counts, counts + MORE_WORDS),
+    return Items(ids, cut(words.hashes), cut(own_weights), needed, spans,
                  n_keys - (counts - needed), keys, np.append(first, len(pairs)), pairs["item"])
 
 
 def _needed(n: int) -> int:
     """How many of ``n`` words must be found."""
-    return math.ceil(MIN_COMMON * n - 1e-9)
+    return n if n <= VERBATIM_WORDS else math.ceil(MIN_COMMON * n - 1e-9)
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -160,6 +163,12 @@ def _search(broadcast):
                     own, near = items.words[item], words.hashes[low:high]
                     if np.isin(near, own).sum() < items.needed[item]:
                         continue
+                    if len(own) <= VERBATIM_WORDS:
+                        places = np.flatnonzero((np.lib.stride_tricks.sliding_window_view(near, len(own)) == own).all(axis=1))
+                        if len(places):
+                            found = (1.0, 1.0, low + int(places[0]) - int(words.first[text]))
+                            best[text, item] = min(best.get((text, item), found), found)
+                        continue
                     # From the end, so that the latest start of the longest match is known.
                     common = _common(own[::-1], near[::-1])
                     answer = own[-max(1, round(len(own) * ANSWER_SHARE)):]
@@ -181,7 +190,7 @@ def _search(broadcast):
 
 def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
-    """Documents that hold a benchmark item, verbatim or with edits.
+    """Documents that hold a benchmark item, verbatim or with edits; items of up to five words count only verbatim.
 
     Returns a row per document and item found: doc_id, item_id, similarity (share
     of the item's words found, rare words weighing more), common (share of its words

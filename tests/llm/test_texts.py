@@ -178,3 +178,16 @@ def test_leaks_are_found_with_thousands_of_items(spark):
     items = [made_up_words(rng, rng.randint(15, 40)) for _ in range(3000)]
     texts = [made_up_words(rng, 40) + items[i] + made_up_words(rng, 40) for i in range(0, 3000, 10)]
     assert found_leaks(spark, texts, items) == {(i, 10 * i, 40) for i in range(300)}
+
+
+@pytest.mark.parametrize("size", [1, 3, 5, 6, 250, 1000])
+def test_short_and_long_items_are_found(spark, size):
+    import random
+
+    rng = random.Random(size)
+    item = made_up_words(rng, size)
+    texts = [made_up_words(rng, 300) for _ in range(30)]
+    texts[3][100:100] = item
+    if size > 1:
+        texts[4][100:100] = item[:size // 2]
+    assert found_leaks(spark, texts, [item]) == {(3, 0, 100)}
