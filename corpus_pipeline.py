@@ -4,6 +4,9 @@
 takes (spark, documents, tables_dir) and returns a DataFrame, which is written as
 Parquet and read again before the next one. All but the last return the columns
 of documents.
+
+Documents are told apart by id and text together. Those without an id are treated
+like all others, and different texts that share an id each stay or go on their own.
 """
 
 from __future__ import annotations
@@ -20,25 +23,35 @@ from shardlearn.session import run_folder
 MIN_LANGUAGE_SHARE = 0.3
 
 
+def with_row_key(documents: DataFrame) -> DataFrame:
+    """Add ``row_key``, a hash of id and text that is never null."""
+    return documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def identify_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters or without a clear language."""
     model = language_tagging.fit_language_model(documents)
-    tagged = language_tagging.tag_languages(documents, model)
+    keyed = with_row_key(documents)
+    tagged = language_tagging.tag_languages(keyed, model, id_column="row_key")
     clear = tagged.where((F.col("lang_pred") != language_tagging.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE))
-    return documents.join(clear.select("doc_id").distinct(), "doc_id", "left_semi")
+    clear = clear.select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(clear, "row_key", "left_semi").select(*documents.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group with 80 % of five-word shingles in common."""
-    kept = near_duplicates.near_duplicate_groups(documents).where("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = with_row_key(documents)
+    groups = near_duplicates.near_duplicate_groups(keyed, id_column="row_key")
+    kept = groups.where("kept").select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*documents.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    leaks = benchmark_leaks.find_benchmark_leaks(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti")
+    keyed = with_row_key(documents)
+    leaks = benchmark_leaks.find_benchmark_leaks(keyed, benchmark, id_column="row_key").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(leaks.distinct(), "row_key", "left_anti").select(*documents.columns)
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

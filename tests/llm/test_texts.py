@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shardlearn.llm import benchmark_leaks, language_tagging, license_notices, quality_votes, source_mixing, token_files
 
 from .texts import documents, no_documents, sentence
@@ -191,3 +192,19 @@ def test_short_and_long_items_are_found(spark, size):
     if size > 1:
         texts[4][100:100] = item[:size // 2]
     assert found_leaks(spark, texts, [item]) == {(3, 0, 100)}
+
+
+def test_pipeline_keeps_documents_with_null_and_shared_ids(spark, scratch):
+    import random
+
+    rng = random.Random(6)
+    texts = [" ".join(made_up_words(rng, 30)) for _ in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (7, texts[4])]
+    table = spark.createDataFrame([(*x, "xa") for x in rows], "doc_id long, text string, lang string")
+    spark.createDataFrame([(1, texts[4])], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clear = corpus_pipeline.identify_language(spark, table, scratch)
+    assert sorted(r.text for r in clear.collect()) == sorted(x for _, x in rows)
+    single = corpus_pipeline.remove_near_duplicates(spark, table, scratch)
+    assert sorted(r.text for r in single.collect()) == sorted(texts)
+    clean = corpus_pipeline.remove_benchmark_leaks(spark, single, scratch)
+    assert {(r.doc_id, r.text) for r in clean.collect()} == set(rows[:4])
