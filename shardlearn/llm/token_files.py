@@ -113,10 +113,11 @@ def _fold(block: w.Block, openings: np.ndarray) -> tuple[w.Words, bytes]:
     data = np.frombuffer(block.data.tobytes().lower(), np.uint8)
     cased = np.unique(np.searchsorted(words.starts, np.flatnonzero(openings[block.data]), "right") - 1)
     if len(cased):
-        own = w.covered(len(data), words.starts[cased], words.ends[cased])
-        data = np.where(own, block.data, data)
         sizes = words.ends[cased] - words.starts[cased]
         ends = np.cumsum(sizes)
+        own = np.repeat(words.starts[cased] - ends + sizes, sizes) + np.arange(ends[-1])
+        data = data.copy()
+        data[own] = block.data[own]
         words.hashes[cased] = w.range_hash(w.running_hash(w.BYTE_VALUES[False][data[own]]), ends - sizes, ends)
     return words, data.tobytes()
 
