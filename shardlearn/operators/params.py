@@ -164,8 +164,34 @@ def version_write_summary(param_log: DataFrame, model_versions: DataFrame) -> Da
     )
 
 
+def compact_log(param_log: DataFrame, model_versions: DataFrame, version: int) -> DataFrame:
+    """Fold everything up to ``version`` into one snapshot; no model from that version on changes.
+
+    Later versions keep their latest write per feature, complete or not, since an
+    unfinished version may still complete. Of the complete versions up to
+    ``version``, each feature keeps its latest write. One aggregation by version
+    and feature does both, with old versions counting as one.
+    """
+    done = committed_versions(model_versions, version).withColumn("_done", F.lit(True))
+    rows = param_log.join(done.distinct(), "version", "left").where((F.col("version") > version) | F.col("_done"))
+    kept = rows.groupBy(F.greatest("version", F.lit(version)).alias("_slot"), "feature_id").agg(
+        F.max_by(F.struct("version", "weight", "state", "written_at"), F.struct("version", "written_at")).alias("_w"))
+    return kept.select("_w.version", "feature_id", "_w.weight", "_w.state", "_w.written_at")
+
+
 # --- reference SQL (DuckDB), used by tests ----------------------------------
 
+COMPACT_PARAM_LOG_SQL = """
+WITH latest AS (
+  SELECT * FROM param_log QUALIFY row_number() OVER (PARTITION BY version, feature_id ORDER BY written_at DESC) = 1
+)
+SELECT version, feature_id, weight, state, written_at FROM latest WHERE version > 40
+UNION ALL
+(SELECT version, feature_id, weight, state, written_at FROM latest
+ WHERE version IN (SELECT version FROM model_versions WHERE committed_at IS NOT NULL AND version <= 40)
+ QUALIFY row_number() OVER (PARTITION BY feature_id ORDER BY version DESC) = 1)
+"""
+
 _SNAPSHOT_SQL = """
 SELECT feature_id, weight, state, version FROM param_log
 WHERE version IN (SELECT version FROM model_versions WHERE committed_at IS NOT NULL AND version <= {bound})

@@ -10,8 +10,10 @@ intercept costs one row per partition, not one per push.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.dense import is_finite
 
@@ -59,6 +61,62 @@ def quarantine_updates(updates: DataFrame, max_staleness: int = 4) -> DataFrame:
     return updates.filter(~usable(max_staleness)).withColumn("reason", reason)
 
 
+#: Changes of the counted updates. The last three columns count rows, usable rows and pushes: 1 adds, -1 takes back.
+CHANGES = "feature_id long, worker_id int, pushed_at timestamp, grad double, n_rows int, n_usable int, n_pushes int"
+_COUNTED = "features array<long>, times array<long>, workers array<int>, grads array<double>"
+_MINUTE = 60_000_000
+
+
+def earliest_copies(stream: DataFrame, max_staleness: int, lateness: str) -> DataFrame:
+    """``dedupe_redelivered`` for a stream of pushes, as ``CHANGES`` that later copies can take back.
+
+    A (push, feature) update counts when its first copy arrives, with its discounted
+    gradient, or 0 if that is not usable. When another copy arrives that was pushed
+    earlier, the counted one is taken back and the earlier one counts. A push itself
+    counts once for every minute in which it has updates. State is kept per push,
+    for ``lateness`` after its last copy.
+    """
+    keep_ms = stream.sparkSession.sql(f"SELECT unix_millis(timestamp_millis(0) + INTERVAL {lateness})").first()[0]
+
+    def count(_, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        counted = {f: (t, w, g) for f, t, w, g in zip(*state.get)} if state.exists else {}
+        before = {(t // _MINUTE, w) for t, w, _ in counted.values()}
+        changes = []
+
+        def change(feature, time, worker, grad, sign):
+            usable_grad = grad == grad  # null is not a number here
+            changes.append((feature, time, worker, grad if usable_grad else 0.0, sign, sign * usable_grad, 0))
+
+        for batch in batches:
+            for feature, *copy in zip(*(batch[c].tolist() for c in ("feature_id", "time", "worker_id", "grad"))):
+                known = counted.get(feature)
+                if known is None or copy[0] < known[0]:
+                    if known is not None:
+                        change(feature, *known, -1)
+                    change(feature, *copy, 1)
+                    counted[feature] = copy
+        after = {(t // _MINUTE, w) for t, w, _ in counted.values()}
+        for minutes, sign in ((after - before, 1), (before - after, -1)):
+            changes += [(0, m * _MINUTE, w, 0.0, 0, 0, sign) for m, w in minutes]
+        times, workers, grads = map(list, zip(*counted.values()))
+        state.update((list(counted), times, workers, grads))
+        state.setTimeoutTimestamp(max(max(times) // 1000, state.getCurrentWatermarkMs()) + keep_ms + 1)
+        if changes:
+            yield pd.DataFrame(changes, columns=["feature_id", "time", "worker_id", "grad", "n_rows", "n_usable", "n_pushes"])
+
+    grad = F.when(usable(max_staleness), F.col("grad") / F.greatest(F.lit(1).cast("long"), F.col("staleness")))
+    rows = stream.withWatermark("pushed_at", lateness).select(
+        "update_id", "feature_id", "worker_id", F.coalesce(grad, F.lit(float("nan"))).alias("grad"), "pushed_at",
+        F.unix_micros("pushed_at").alias("time"))
+    changes = rows.groupBy("update_id").applyInPandasWithState(
+        count, "feature_id long, time long, worker_id int, grad double, n_rows int, n_usable int, n_pushes int", _COUNTED,
+        "append", GroupStateTimeout.EventTimeTimeout)
+    return changes.withColumn("pushed_at", F.timestamp_micros("time")).drop("time")
+
+
 def summed_gradients(updates: DataFrame) -> DataFrame:
     """G: gradient rows summed per feature (feature_id, grad)."""
     return updates.groupBy("feature_id").agg(F.sum("grad").alias("grad"))

@@ -151,12 +151,12 @@ def fit_linear(rows: DataFrame, width: int, loss: str, rounds: int, lr: float, l
 
 
 def publish_linear(spark: SparkSession, fit: LinearFit, scaler: Standardizer | None,
-                   store_dir: str | None, name: str) -> ModelStore:
+                   store_dir: str | None, name: str, settings: dict | None = None) -> ModelStore:
     store = ModelStore(spark, store_dir or run_folder(spark, name))
     artifacts = {"history": fit.history_table(spark)}
     if scaler is not None:
         artifacts["stats"] = scaler.to_table(spark)
-    store.publish(store.next_version(), "batch", params=fit.params_table(spark), **artifacts)
+    store.publish(store.next_version(), "batch", params=fit.params_table(spark), settings=settings or {}, **artifacts)
     return store
 
 
@@ -167,7 +167,8 @@ def _linear_job(spark, tables_dir, store_dir, name, target, loss, rounds, lr, l2
         fit = fit_linear(data.rows, data.width, loss, rounds, lr, l2, rule, batch_fraction)
     finally:
         data.release()
-    publish_linear(spark, fit, data.scaler, store_dir, name)
+    settings = {"target": target, "loss": loss, "rounds": rounds, "lr": lr, "l2": l2, "rule": rule, "batch_fraction": batch_fraction}
+    publish_linear(spark, fit, data.scaler, store_dir, name, settings)
     table = fit.params_table(spark)
     return table if with_state else table.select("feature_id", "weight")
 
@@ -223,20 +224,6 @@ def scored_dense(rows: DataFrame, theta: np.ndarray) -> DataFrame:
     return rows.withColumn("margin", m)
 
 
-def predict_dense_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores of every clean example under the synchronous logistic model and its statistics."""
-    clean = clean_dense(read_table(spark, tables_dir, "dense_examples"))
-    data = dense_set(spark, tables_dir, "label", clean=clean)
-    try:
-        fit = fit_linear(data.rows, data.width, "logistic", 20, 4.0, 0.0)
-    finally:
-        data.release()
-    m = dot(data.scaler.column("features"), fit.theta[1:], fit.theta[0])
-    scored = clean.select("example_id", m.alias("margin"))
-    return scored.select("example_id", "margin", sigmoid(F.col("margin")).alias("score"),
-                         F.when(F.col("margin") > 0, 1).otherwise(0).cast("int").alias("prediction"))
-
-
 def evaluate_logistic_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out AUC, accuracy and log loss of synchronous logistic regression fitted on the training split."""
     from ..operators.evaluation import classification_report

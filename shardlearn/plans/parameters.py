@@ -12,7 +12,7 @@ from ..operators.scoring import (INTERCEPT, hot_features, intercept_of, logistic
                                  with_logistic_scores)
 from ..operators.windows import assign_version
 from ..session import run_folder
-from ..sources.model_store import ModelStore
+from ..sources.model_store import ModelStore, ReplaceableTable
 from ..sources.tables import read_table
 
 
@@ -392,3 +392,14 @@ SELECT m.version, count(*) AS n, avg(greatest(margin, 0) - label * margin + ln(1
        any_value(a.auc) AS auc
 FROM m JOIN a USING (version) GROUP BY m.version
 """
+
+
+def compact_param_log(spark: SparkSession, tables_dir: str, store_dir: str | None = None, version: int = 40) -> DataFrame:
+    """Replace the parameter log by one in which all versions up to ``version`` are a single snapshot.
+
+    A log that is in ``store_dir`` already is compacted again.
+    """
+    table = ReplaceableTable(spark, store_dir or run_folder(spark, "compact_log"))
+    log, versions = _log(spark, tables_dir)
+    table.replace(params.compact_log(table.read() if table.exists() else log, versions, version))
+    return table.read()

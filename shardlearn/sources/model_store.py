@@ -4,6 +4,7 @@
     {root}/factors/version=V/         vectors (name, row_id, vector)
     {root}/history/version=V/         per-round records (round, objective, ...)
     {root}/stats/version=V/           standardization statistics
+    {root}/settings/version=V/        training settings (name, value as JSON)
     {root}/model_versions/version=V/  commit record, written last
 
 A version is complete only once its commit record exists, so readers that
@@ -14,6 +15,7 @@ overwrites its folders: a replayed micro-batch replaces its own version.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -52,11 +54,14 @@ class ModelStore:
         self.write("model_versions", record.drop("version"), version)
 
     def publish(self, version: int, writer: str = "batch", params: DataFrame | None = None,
-                **artifacts: DataFrame) -> int:
-        """Write a version's weights and other artifacts, then record it as complete."""
+                settings: dict | None = None, **artifacts: DataFrame) -> int:
+        """Write a version's weights, settings and other artifacts, then record it as complete."""
         created = dt.datetime.now(dt.timezone.utc)
         if params is not None:
             self.write_params(params, version)
+        if settings is not None:
+            rows = [(name, json.dumps(value)) for name, value in settings.items()]
+            artifacts["settings"] = self.spark.createDataFrame(rows, "name string, value string")
         for kind, df in artifacts.items():
             self.write(kind, df, version)
         self.commit(version, writer, created)
@@ -97,5 +102,31 @@ class ModelStore:
     def params_as_of(self, version: int) -> DataFrame:
         return params_as_of(self.param_log(), self.model_versions(), version)
 
+    def settings(self, version: int) -> dict:
+        return {r.name: json.loads(r.value) for r in self.read_version("settings", version).collect()}
+
     def read_version(self, kind: str, version: int) -> DataFrame:
         return self.spark.read.parquet(self._path(kind, version))
+
+
+class ReplaceableTable:
+    """A table that is replaced as a whole: readers see all of the old contents or all of the new ones.
+
+    Each replacement is written beside the earlier ones, and counts once its record
+    is complete. A reader that has begun keeps what it has begun with.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = ModelStore(spark, root)
+
+    def replace(self, rows: DataFrame) -> None:
+        self.store.publish(self.store.next_version(), rows=rows)
+
+    def exists(self) -> bool:
+        return self.store.latest_version() is not None
+
+    def read(self) -> DataFrame:
+        version = self.store.latest_version()
+        if version is None:
+            raise ValueError(f"no complete table at {self.store.root}")
+        return self.store.read_version("rows", version)

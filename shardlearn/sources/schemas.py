@@ -79,6 +79,12 @@ RUN_CONFIGS = T.StructType([
     T.StructField("batch_fraction", T.DoubleType()),
 ])
 
+EMBEDDINGS = T.StructType([
+    T.StructField("vec_id", T.LongType()),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+    T.StructField("label", T.IntegerType()),
+])
+
 TABLES = {
     "grad_updates": GRAD_UPDATES,
     "dense_examples": DENSE_EXAMPLES,
@@ -88,4 +94,5 @@ TABLES = {
     "model_versions": MODEL_VERSIONS,
     "workers": WORKERS,
     "run_configs": RUN_CONFIGS,
+    "embeddings": EMBEDDINGS,
 }

@@ -7,7 +7,10 @@ a single Parquet file or a folder of Parquet files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..functions.dense import is_finite
 from .schemas import TABLES
 
 
@@ -20,13 +23,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def read_table_stream(
-    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Read one table as a stream of Parquet files, with its declared schema."""
-    return read_parquet_stream(spark, table_path(tables_dir, name), name, max_files_per_trigger)
-
-
 def read_parquet_stream(
     spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -45,54 +41,33 @@ def read_parquet_stream(
     return reader.parquet(path)
 
 
-class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, d).dense_examples``."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.tables_dir, name)
-        raise AttributeError(name)
-
-
-def read_examples(spark: SparkSession, path: str, fmt: str, id_col: str, feature_cols: list[str],
-                  label_col: str | None, schema=None, options: dict | None = None,
-                  width: int | None = None) -> DataFrame:
-    """Read Parquet, CSV or JSON examples as (example_id, features array<double>, label).
+def load_examples(spark: SparkSession, path: str, fmt: str, id_col: str, feature_cols: list[str],
+                  label_col: str | None, width: int, schema=None, options: dict | None = None) -> DataFrame:
+    """Read Parquet, CSV or JSON examples as (example_id, features array<double>, label, reason).
 
     ``feature_cols`` may name scalar or array columns; they are concatenated in
     the given order, with numeric values (float, decimal, integer) cast to
-    double. A row whose features are null or not finite, or whose arrays make
-    the vector ragged, fails the job with an error that names the example.
+    double. ``reason`` names the first rule that a row breaks, or is null:
+    null_features, ragged_features (not ``width`` values), bad_feature_value (null
+    or not finite).
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    raw = reader.load(path)
-    parts = []
-    for c in feature_cols:
-        dtype = raw.schema[c].dataType
-        if isinstance(dtype, T.ArrayType):
-            parts.append(F.col(c).cast("array<double>"))
-        else:
-            parts.append(F.array(F.col(c).cast("double")))
-    features = F.concat(*parts) if len(parts) > 1 else parts[0]
-    out = raw.select(F.col(id_col).cast("long").alias("example_id"), features.alias("features"),
-                     *([F.col(label_col).cast("double").alias("label")] if label_col else []))
-    bad = F.col("features").isNull() | F.exists(
-        "features", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
-    if width is not None:
-        bad = bad | (F.size("features") != width)
-    checked = out.withColumn(
-        "features",
-        F.when(bad, F.raise_error(F.concat(F.lit("invalid features in example "), F.col("example_id").cast("string"))))
-        .otherwise(F.col("features")))
-    return checked
+    raw = reader.options(**(options or {})).load(path)
+    arrays = [F.col(c).cast("array<double>") if isinstance(raw.schema[c].dataType, T.ArrayType)
+              else F.array(F.col(c).cast("double")) for c in feature_cols]
+    reason = (F.when(F.col("features").isNull(), "null_features")
+              .when(F.size("features") != width, "ragged_features")
+              .when(F.exists("features", lambda x: ~is_finite(x)), "bad_feature_value"))
+    return raw.select(F.col(id_col).cast("long").alias("example_id"), F.concat(*arrays).alias("features"),
+                      *([F.col(label_col).cast("double").alias("label")] if label_col else [])).withColumn("reason", reason)
+
+
+def read_examples(spark: SparkSession, path: str, fmt: str, id_col: str, feature_cols: list[str],
+                  label_col: str | None, width: int, schema=None, options: dict | None = None) -> DataFrame:
+    """The rows of ``load_examples`` without ``reason``; an invalid row fails the job with an error that names it."""
+    loaded = load_examples(spark, path, fmt, id_col, feature_cols, label_col, width, schema, options)
+    error = F.raise_error(F.concat(F.lit("invalid features in example "), F.coalesce(F.col("example_id").cast("string"), F.lit("null")),
+                                   F.lit(": "), F.col("reason")))
+    return loaded.withColumn("features", F.when(F.col("reason").isNull(), F.col("features")).otherwise(error)).drop("reason")

@@ -31,6 +31,7 @@ CASES = [
     ("item_popularity", P.item_popularity, P.ITEM_POPULARITY_SQL, ["item_id"]),
     ("load_latest_model", Q.load_latest_model, params.LOAD_LATEST_MODEL_SQL, ["feature_id"]),
     ("params_as_of_version", Q.params_as_of_version, params.PARAMS_AS_OF_VERSION_SQL, ["feature_id"]),
+    ("compact_param_log", Q.compact_param_log, params.COMPACT_PARAM_LOG_SQL, ["version", "feature_id"]),
     ("diff_model_versions", Q.diff_model_versions, params.DIFF_MODEL_VERSIONS_SQL, ["feature_id"]),
     ("average_model_versions", Q.average_model_versions, params.AVERAGE_MODEL_VERSIONS_SQL, ["feature_id"]),
     ("weight_norms_by_version", Q.weight_norms_by_version, params.WEIGHT_NORMS_BY_VERSION_SQL, ["version"]),
