@@ -30,16 +30,33 @@ def _run(writer, available_now: bool = True):
 
 # --- asynchronous gradient pushes ----------------------------------------------------
 
+def _changes(spark: SparkSession, updates_path: str, root: str, max_staleness: int, lateness: str,
+             max_files_per_trigger: int | None, available_now: bool) -> DataFrame:
+    """Write the counted copies of all pushes as they change, and return these changes as a stream."""
+    stream = read_parquet_stream(spark, updates_path, "grad_updates", max_files_per_trigger)
+    path = f"{root}/changes"
+    _run(updates.earliest_copies(stream, max_staleness, lateness).writeStream.outputMode("append").format("parquet")
+         .option("path", path).option("checkpointLocation", f"{root}/_progress/changes"), available_now)
+    reader = spark.readStream.schema(updates.CHANGES)
+    if max_files_per_trigger:  # a micro-batch of pushes leaves one file of changes per state partition
+        reader = reader.option("maxFilesPerTrigger", int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return reader.parquet(path)
+
+
 def apply_async_updates(spark: SparkSession, updates_path: str, initial: DataFrame, store_dir: str,
                         lr: float = 0.1, max_staleness: int = 4, lateness: str = LATENESS,
                         max_files_per_trigger: int | None = None, available_now: bool = True):
     """Keep w = initial - lr * sum(discounted gradient) per feature from a stream of pushes.
 
-    Version 0 of the store is the frozen initial model; micro-batch b publishes
-    the weights it changed as version b + 1. Redeliveries of a (push, feature)
-    count once; rows behind the watermark (``lateness``) could be dropped, so
-    the lateness must exceed the largest delay of the source. SGD only: it is
-    the rule whose result does not depend on arrival order.
+    Version 0 of the store is the frozen initial model; each micro-batch publishes
+    the weights it changed as the next version. Of the copies of a (push, feature)
+    update, the one that was pushed first counts, in whatever order they arrive.
+    Rows behind the watermark (``lateness``) could be dropped, so the lateness must
+    exceed the largest delay of the source. SGD only: it is the rule whose result
+    does not depend on arrival order.
+
+    A null weight marks a feature that is no longer in the model, since its only
+    update was replaced by an earlier copy that is not usable.
     """
     store = ModelStore(spark, store_dir)
     if store.latest_version() is None:
@@ -51,13 +68,13 @@ def apply_async_updates(spark: SparkSession, updates_path: str, initial: DataFra
                       .option("path", f"{store.root}/quarantine")
                       .option("checkpointLocation", f"{store.root}/_progress/quarantine"), available_now)
 
-    usable = updates.discount_stale(stream, max_staleness).withWatermark("pushed_at", lateness)
-    once = usable.dropDuplicatesWithinWatermark(["update_id", "feature_id"])
-    totals = once.groupBy("feature_id").agg(F.sum("grad").alias("g"))
+    changes = _changes(spark, updates_path, store.root, max_staleness, lateness, max_files_per_trigger, available_now)
+    totals = changes.where("n_usable <> 0").groupBy("feature_id").agg(
+        F.sum(F.col("n_usable") * F.col("grad")).alias("g"), F.sum("n_usable").alias("n"))
 
     def publish(batch: DataFrame, batch_id: int):
-        changed = batch.join(frozen, "feature_id", "left").select(
-            "feature_id", (F.coalesce("w0", F.lit(0.0)) - F.lit(lr) * F.col("g")).alias("weight"))
+        weight = F.coalesce("w0", F.when(F.col("n") > 0, 0.0)) - F.when(F.col("n") > 0, F.lit(lr) * F.col("g")).otherwise(0.0)
+        changed = batch.join(frozen, "feature_id", "left").select("feature_id", weight.alias("weight"))
         store.publish(batch_id + 1, "stream", params=changed)
 
     main = _run(totals.writeStream.outputMode("update").foreachBatch(publish)
@@ -71,7 +88,7 @@ def stream_apply_async_updates(spark: SparkSession, tables_dir: str, store_dir:
                                  read_table(spark, tables_dir, "model_versions"))
     store, _, _ = apply_async_updates(spark, table_path(tables_dir, "grad_updates"), initial,
                                       store_dir or run_folder(spark, "async_updates"))
-    return store.latest_params().select("feature_id", "weight")
+    return store.latest_params().select("feature_id", "weight").where("weight IS NOT NULL")
 
 
 # --- streaming ingest of dense examples -------------------------------------------------
@@ -211,48 +228,37 @@ def stream_online_logistic(spark: SparkSession, tables_dir: str, store_dir: str
 
 # --- monitoring the update stream -------------------------------------------------------
 
-def _merge_counts(store: ModelStore, name: str):
-    """foreachBatch callback: replace the counts of the (minute, pool) keys a batch updated."""
-    def merge(batch: DataFrame, batch_id: int):
-        fresh = batch.select(F.col("w.start").alias("window_start"), "pool", name)
-        committed = [v for v in params.committed_version_list(store.model_versions()) if v < batch_id]
-        if committed:
-            old = store.read_version("counts", committed[-1])
-            fresh = old.join(fresh.select("window_start", "pool"), ["window_start", "pool"],
-                             "left_anti").unionByName(fresh)
-        store.publish(batch_id, "stream", counts=fresh)
-    return merge
-
-
 def update_rate_stream(spark: SparkSession, updates_path: str, workers: DataFrame, store_dir: str,
                        lateness: str = LATENESS, max_files_per_trigger: int | None = None,
-                       available_now: bool = True):
+                       available_now: bool = True) -> ModelStore:
     """Pushes and gradient rows per minute and worker pool, from the push stream.
 
-    Rows count once per (update_id, feature_id) and pushes once per update_id,
-    each deduplicated within the watermark; with a lateness above the
-    source's largest delay no late row is dropped. Running counts per
-    (minute, pool) come out of update-mode aggregations and are merged into
-    tables versioned by micro-batch, newer counts replacing older ones.
+    Of the copies of a (push, feature) update, the one that was pushed first
+    counts; an earlier copy that arrives later moves the update to its own minute.
+    Each micro-batch publishes the table of counts as a new version, with newer
+    counts in place of older ones.
     """
-    pools = F.broadcast(workers.select("worker_id", "pool"))
-    stores = {}
-    for name, keys in (("n_rows", ["update_id", "feature_id"]), ("n_pushes", ["update_id"])):
-        store = ModelStore(spark, f"{store_dir}/{name}")
-        stream = read_parquet_stream(spark, updates_path, "grad_updates", max_files_per_trigger).withWatermark(
-            "pushed_at", lateness)
-        once = stream.dropDuplicatesWithinWatermark(keys).join(pools, "worker_id")
-        counts = once.groupBy(F.window("pushed_at", "1 minute").alias("w"), "pool").agg(F.count("*").alias(name))
-        _run(counts.writeStream.outputMode("update").foreachBatch(_merge_counts(store, name))
-             .option("checkpointLocation", f"{store.root}/_progress"), available_now)
-        stores[name] = store
-    return stores
+    store = ModelStore(spark, store_dir)
+    changes = _changes(spark, updates_path, store.root, 0, lateness, max_files_per_trigger, available_now)
+    counts = changes.join(workers.select("worker_id", "pool"), "worker_id").groupBy(
+        F.window("pushed_at", "1 minute").start.alias("window_start"), "pool").agg(
+        F.sum("n_pushes").alias("n_pushes"), F.sum("n_rows").alias("n_rows"))
+
+    def merge(batch: DataFrame, batch_id: int):
+        before = store.model_versions().where((F.col("version") < batch_id) & F.col("committed_at").isNotNull()).agg(F.max("version")).first()[0]
+        if before is not None:
+            keys = ["window_start", "pool"]
+            batch = store.read_version("counts", before).join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        store.publish(batch_id, "stream", counts=batch)
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(merge)
+         .option("checkpointLocation", f"{store.root}/_progress/counts"), available_now)
+    return store
 
 
 def stream_update_rate_by_minute(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The per-minute update rate computed from the push table read as a stream."""
-    stores = update_rate_stream(spark, table_path(tables_dir, "grad_updates"), read_table(spark, tables_dir, "workers"),
-                                store_dir or run_folder(spark, "update_rate_stream"))
-    latest = {k: st.read_version("counts", st.latest_version()) for k, st in stores.items()}
-    return latest["n_pushes"].join(latest["n_rows"], ["window_start", "pool"]).select(
+    store = update_rate_stream(spark, table_path(tables_dir, "grad_updates"), read_table(spark, tables_dir, "workers"),
+                               store_dir or run_folder(spark, "update_rate_stream"))
+    return store.read_version("counts", store.latest_version()).where("n_rows > 0").select(
         "window_start", "pool", "n_pushes", "n_rows")

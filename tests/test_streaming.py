@@ -1,9 +1,11 @@
 """Streams equal their batch jobs, whatever the file order, batch size or restarts."""
 
+import datetime as dt
 import os
 import time
 
 import pyarrow.parquet as pq
+import pytest
 
 from shardlearn.operators import cleaning, params
 from shardlearn.operators.features import Standardizer
@@ -95,13 +97,36 @@ def test_online_logistic_one_version_per_batch(spark, sf001, scratch):
     assert (first != 0).any() and (first != last).any()
 
 
-def test_update_rate_stream_equals_batch(spark, sf001, scratch):
+@pytest.mark.parametrize("reverse", [False, True])
+def test_earliest_copies_count_in_any_order(spark, odd, scratch, reverse):
     from shardlearn.plans import monitoring as M
     folder = os.path.join(scratch, "pushes")
-    _split_files(os.path.join(sf001, "grad_updates.parquet"), folder, 3)
-    stores = S.update_rate_stream(spark, folder, read_table(spark, sf001, "workers"),
-                                  os.path.join(scratch, "store"), max_files_per_trigger=1)
-    latest = {k: st.read_version("counts", st.latest_version()) for k, st in stores.items()}
-    got = latest["n_pushes"].join(latest["n_rows"], ["window_start", "pool"]).toPandas()
-    expected = M.update_rate_by_minute(spark, sf001).toPandas()
-    assert_same_rows(got, expected, ["window_start", "pool"])
+    _split_files(os.path.join(odd, "grad_updates.parquet"), folder, 3, reverse)
+    initial = params.load_latest(read_table(spark, odd, "param_log"), read_table(spark, odd, "model_versions"))
+    store, _, _ = S.apply_async_updates(spark, folder, initial, os.path.join(scratch, "weights"), lateness="30 days",
+                                        max_files_per_trigger=1)
+    got = store.latest_params().select("feature_id", "weight").where("weight IS NOT NULL").toPandas()
+    expected = Q.upserted_params(spark, odd, "sgd").select("feature_id", "weight").toPandas()
+    assert_same_rows(got, expected, ["feature_id"], rtol=1e-9, atol=1e-9)
+    store = S.update_rate_stream(spark, folder, read_table(spark, odd, "workers"), os.path.join(scratch, "rates"),
+                                 "30 days", max_files_per_trigger=1)
+    got = store.read_version("counts", store.latest_version()).where("n_rows > 0").toPandas()
+    assert_same_rows(got, M.update_rate_by_minute(spark, odd).toPandas(), ["window_start", "pool"])
+
+
+def test_an_update_that_is_replaced_by_an_unusable_copy_leaves_the_model(spark, scratch):
+    from shardlearn.sources.schemas import GRAD_UPDATES
+    day = [dt.datetime(2026, 3, d) for d in range(1, 5)]
+    # Made-up pushes: feature 5 comes first with a usable gradient, then with an earlier copy that has none.
+    arrivals = [[(1, 7, 5, 2.0, 0, 0, day[2]), (2, 7, 6, 1.0, 2, 0, day[2])], [(1, 7, 5, None, 0, 0, day[1]), (2, 7, 6, 9.0, 0, 0, day[3])]]
+    initial = spark.createDataFrame([(1, 0.5, None)], "feature_id long, weight double, state double")
+    for rows in arrivals:
+        spark.createDataFrame(rows, GRAD_UPDATES).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        store, _, _ = S.apply_async_updates(spark, f"{scratch}/in", initial, f"{scratch}/out")
+    assert {r.feature_id: r.weight for r in store.latest_params().collect()} == {1: 0.5, 5: None, 6: -0.05}
+
+
+def test_update_rate_stream_equals_batch(spark, sf001, scratch):
+    from shardlearn.plans import monitoring as M
+    got = S.stream_update_rate_by_minute(spark, sf001, scratch).toPandas()
+    assert_same_rows(got, M.update_rate_by_minute(spark, sf001).toPandas(), ["window_start", "pool"])
