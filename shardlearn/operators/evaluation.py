@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.losses import logistic_loss
-from .ranking import totals_before
+from .ranking import grouped_totals_before, totals_before
 
 
 def auc(scored: DataFrame, score: str = "margin", label: str = "label") -> DataFrame:
@@ -65,6 +65,19 @@ def approx_auc(scored: DataFrame, score: str = "margin", label: str = "label", b
     )
 
 
+def auc_by_group(margins: DataFrame, group: str) -> DataFrame:
+    """AUC per group with ties one half, from per-group counts below each distinct score."""
+    per_score = margins.groupBy(group, "margin").agg(
+        F.count(F.when(F.col("label") == 1.0, 1)).alias("pos"),
+        F.count(F.when(F.col("label") != 1.0, 1)).alias("neg"))
+    ranked = grouped_totals_before(per_score, group, "margin", "neg")
+    tot = ranked.groupBy(group).agg(
+        F.sum("pos").alias("p"), F.sum("neg").alias("q"),
+        F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / F.lit(2.0))).alias("_w"))
+    pairs = F.col("p").cast("double") * F.col("q").cast("double")
+    return tot.select(group, F.when(pairs > 0, F.col("_w") / pairs).alias("auc"))
+
+
 def classification_summary(margins: DataFrame, label: str = "label") -> DataFrame:
     """One row: n, n_positive, accuracy (prediction 1 when margin > 0), log_loss."""
     m, y = F.col("margin"), F.col(label)

@@ -8,11 +8,11 @@ windows over (loss, round) is cheap.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.features import dense_to_coordinates
+from ..operators.sparse_examples import SparseExamples
 from ..session import run_folder
 from ..sources.model_store import ModelStore
 from ..sources.tables import read_table
@@ -38,14 +38,12 @@ def _run_config(cfg, labelled: D.DenseSet, regression: D.DenseSet):
         fit = D.fit_admm(rows, width, cfg.loss, cfg.n_shards, cfg.rounds, cfg.rho, l2)
         return fit.history, fit.params_table(rows.sparkSession)
     if mode == "sparse_ps":
-        coords = dense_to_coordinates(rows).repartition("example_id").persist(StorageLevel.MEMORY_AND_DISK)
-        targets = rows.select("example_id", F.col("y").alias("label"))
+        examples = SparseExamples(dense_to_coordinates(rows), rows.select("example_id", F.col("y").alias("label")))
         try:
-            fit = MP.fit_sparse_logistic(coords, targets, targets.count(), cfg.rounds, cfg.lr, l2, cfg.rule or "sgd")
-            table = fit.table(rows.sparkSession)
+            fit = MP.fit_sparse_linear(examples, cfg.loss, cfg.rounds, cfg.lr, l2, cfg.rule or "sgd")
         finally:
-            coords.unpersist()
-        return fit.history, table
+            examples.release()
+        return fit.history, fit.table(rows.sparkSession)
     if mode == "block_coordinate":
         table, history = MP.fit_block_coordinate(rows, width, cfg.n_blocks, cfg.rounds, l2)
         return history, MP.block_weights(table)

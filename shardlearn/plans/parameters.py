@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, params, updates
-from ..operators.evaluation import approx_auc, auc, classification_summary
+from ..operators.evaluation import approx_auc, auc, auc_by_group, classification_summary
 from ..operators.scoring import SPARSE_COORDS_TARGETS_MODEL_SQL as _SCORED
 from ..operators.scoring import (INTERCEPT, hot_features, intercept_of, logistic_terms, sparse_margins,
                                  with_logistic_scores)
@@ -244,26 +244,12 @@ def backtest_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         per = margins.groupBy(F.col("window").alias("version")).agg(
             F.count("*").alias("n"), F.avg(logistic_loss(F.col("margin"), F.col("label"))).alias("log_loss"))
-        aucs = _auc_by_group(margins, "window").withColumnRenamed("window", "version")
+        aucs = auc_by_group(margins, "window").withColumnRenamed("window", "version")
         return _small(spark, per.join(aucs, "version", "left").select("version", "n", "log_loss", "auc"))
     finally:
         margins.unpersist()
 
 
-def _auc_by_group(margins: DataFrame, group: str) -> DataFrame:
-    """AUC per group with ties one half, from per-group counts below each distinct score."""
-    from ..operators.ranking import grouped_totals_before
-    per_score = margins.groupBy(group, "margin").agg(
-        F.count(F.when(F.col("label") == 1.0, 1)).alias("pos"),
-        F.count(F.when(F.col("label") != 1.0, 1)).alias("neg"))
-    ranked = grouped_totals_before(per_score, group, "margin", "neg")
-    tot = ranked.groupBy(group).agg(
-        F.sum("pos").alias("p"), F.sum("neg").alias("q"),
-        F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / F.lit(2.0))).alias("_w"))
-    pairs = F.col("p").cast("double") * F.col("q").cast("double")
-    return tot.select(group, F.when(pairs > 0, F.col("_w") / pairs).alias("auc"))
-
-
 # --- reference SQL (DuckDB), used by tests ----------------------------------
 
 _USABLE = """usable AS (

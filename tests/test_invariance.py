@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shardlearn.operators import cleaning
 from shardlearn.plans import data_parallel as D
-from shardlearn.plans.model_parallel import fit_sparse_logistic
+from shardlearn.operators.sparse_examples import SparseExamples
+from shardlearn.plans.model_parallel import fit_sparse_linear
 from shardlearn.sources.tables import read_table
 
 
@@ -28,9 +29,8 @@ def test_sparse_training_ignores_partitioning(spark, sf0001):
     rows = cleaning.sparse_rows(read_table(spark, sf0001, "sparse_examples"))
     coords = cleaning.sparse_coordinates(rows)
     targets = cleaning.sparse_targets(rows)
-    n = targets.count()
-    a = fit_sparse_logistic(coords.repartition(3, "example_id"), targets.repartition(2), n, 3, 1.0)
-    b = fit_sparse_logistic(coords.repartition(11, F.rand(1)), targets.repartition(5, F.rand(2)), n, 3, 1.0)
+    a = fit_sparse_linear(SparseExamples(coords.repartition(3, "example_id"), targets.repartition(2)), "logistic", 3, 1.0)
+    b = fit_sparse_linear(SparseExamples(coords.repartition(11, F.rand(1)), targets.repartition(5, F.rand(2)), 5), "logistic", 3, 1.0)
     wa = a.table(spark).toPandas().set_index("feature_id").sort_index()
     wb = b.table(spark).toPandas().set_index("feature_id").sort_index()
     np.testing.assert_allclose(wa.weight.to_numpy(), wb.weight.to_numpy(), atol=1e-9)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from shardlearn.operators import cleaning
 from shardlearn.operators.scoring import hot_features, sparse_margins
 from shardlearn.plans import parameters as Q
-from shardlearn.plans.model_parallel import fit_sparse_logistic, sparse_inputs
+from shardlearn.operators.sparse_examples import SparseExamples
+from shardlearn.plans.model_parallel import fit_sparse_linear
 from shardlearn.sources.tables import read_table
 
 
@@ -23,9 +24,10 @@ def test_sparse_rounds_keep_weights_distributed(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         rows = cleaning.sparse_rows(read_table(spark, sf001, "sparse_examples"))
-        coords, targets, n = sparse_inputs(rows)
-        short = fit_sparse_logistic(coords, targets, n, 1, 1.0)
-        long = fit_sparse_logistic(coords, targets, n, 4, 1.0)
+        coords, targets = cleaning.sparse_coordinates(rows), cleaning.sparse_targets(rows)
+        examples = SparseExamples(coords, targets)
+        short = fit_sparse_linear(examples, "logistic", 1, 1.0)
+        long = fit_sparse_linear(examples, "logistic", 4, 1.0)
         # Each round's weights are a checkpoint, so the plan does not grow with rounds.
         def nodes(df):
             return len(df._jdf.queryExecution().logical().toString().strip().splitlines())
@@ -36,7 +38,12 @@ def test_sparse_rounds_keep_weights_distributed(spark, sf001):
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
         hot = hot_features(coords).count()
         assert hot <= 1000
-        coords.unpersist()
-        targets.unpersist()
+        # Within a round, neither cached layout of the examples is shuffled: only weights and partial sums are.
+        factors = examples.targets.withColumnRenamed("label", "r")
+        for frame in (examples.margins(long.weights, 0.0), examples.feature_means(factors)):
+            lines = _plan(frame).splitlines()
+            below = [lines[i + 1] for i, line in enumerate(lines) if "Exchange" in line and "ENSURE_REQUIREMENTS" in line]
+            assert below and all("partial_sum" in line or "weight" in line for line in below)
+        examples.release()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
