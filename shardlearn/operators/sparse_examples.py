@@ -37,21 +37,32 @@ class SparseExamples:
         """Checkpoint a table with one row per feature, each block in its own partition."""
         return cut_lineage(rows.repartition(self.n_blocks, "feature_id"))
 
+    def example_sums(self, table: DataFrame, columns: list[str]) -> DataFrame:
+        """(example_id, label, *columns) of every target: the sums of value * column over its features in ``table``."""
+        table = table.select("feature_id", *columns)
+        hot = self.by_example.join(F.broadcast(table.join(self.hot, "feature_id", "left_semi")), "feature_id")
+        result, names = self.targets, ("_hot", "_cold")
+        for rows, name in zip((hot, self.by_feature.join(table, "feature_id")), names):
+            result = result.join(rows.groupBy("example_id").agg(*[F.sum(F.col("value") * F.col(c)).alias(name + c) for c in columns]),
+                                 "example_id", "left")
+        return result.select("example_id", "label", *[
+            sum((F.coalesce(name + c, F.lit(0.0)) for name in names), F.lit(0.0)).alias(c) for c in columns])
+
     def margins(self, weights: DataFrame, intercept: float) -> DataFrame:
         """(example_id, label, margin) of every target; features without a weight add 0."""
-        weights = weights.select("feature_id", "weight")
-        total = F.sum(F.col("value") * F.col("weight"))
-        hot = self.by_example.join(F.broadcast(weights.join(self.hot, "feature_id", "left_semi")), "feature_id")
-        hot = hot.groupBy("example_id").agg(total.alias("_hot"))
-        cold = self.by_feature.join(weights, "feature_id").groupBy("example_id").agg(total.alias("_cold"))
-        zero = F.lit(0.0)
-        return self.targets.join(hot, "example_id", "left").join(cold, "example_id", "left").select(
-            "example_id", "label", (F.lit(float(intercept)) + F.coalesce("_hot", zero) + F.coalesce("_cold", zero)).alias("margin"))
-
-    def feature_means(self, factors: DataFrame) -> DataFrame:
-        """(feature_id, g): mean over all examples of r * value, for ``factors`` with columns example_id and r."""
-        joined = self.by_example.join(factors.select("example_id", "r"), "example_id")
-        return joined.groupBy("feature_id").agg((F.sum(F.col("r") * F.col("value")) / F.lit(float(self.n))).alias("g"))
+        return self.example_sums(weights, ["weight"]).select(
+            "example_id", "label", (F.lit(float(intercept)) + F.col("weight")).alias("margin"))
+
+    def feature_means(self, factors: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
+        """Means over all examples of value * factor, per feature.
+
+        ``factors`` has example_id and the keys of ``columns``, whose values name the
+        results; by default r gives g.
+        """
+        columns = columns or {"r": "g"}
+        joined = self.by_example.join(factors.select("example_id", *columns), "example_id")
+        return joined.groupBy("feature_id").agg(*[
+            (F.sum(F.col(factor) * F.col("value")) / F.lit(float(self.n))).alias(name) for factor, name in columns.items()])
 
     def release(self) -> None:
         for cached in (self.by_feature, self.by_example, self.targets):

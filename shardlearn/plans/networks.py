@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from ..functions import sqltext as sq
 from ..operators import cleaning
+from ..operators.cleaning import DENSE_WIDTH
 from ..operators.evaluation import auc
 from ..operators.features import embedding_value, split_column
-from ..operators.scoring import hot_features, lookup_weights
-from ..session import checkpoint_root, cut_lineage, run_folder
+from ..operators.sparse_examples import SparseExamples
+from ..session import run_folder
 from ..sources.model_store import ModelStore
 from ..sources.tables import read_table
 from .data_parallel import dense_set
@@ -51,6 +52,13 @@ class Layers:
         w2 = np.array([(2 * key_uniform_py(salt, f"w2:{k}") - 1) / math.sqrt(hidden) for k in range(hidden)])
         return cls(w1, np.zeros(hidden), w2, 0.0)
 
+    @classmethod
+    def from_names(cls, inputs: int, hidden: int) -> "Layers":
+        """Starting weights (2*u(layer, row:column) - 1)/sqrt(inputs of the layer), and zero biases."""
+        w1, w2 = (np.array([[(2 * key_uniform_py(layer, f"{i}:{j}") - 1) / math.sqrt(columns) for j in range(columns)]
+                            for i in range(rows)]) for layer, rows, columns in (("hidden", hidden, inputs), ("output", 1, hidden)))
+        return cls(w1, np.zeros(hidden), w2[0], 0.0)
+
     def factors(self, spark: SparkSession) -> DataFrame:
         rows = [("W1", k, [float(v) for v in self.w1[k]]) for k in range(len(self.b1))]
         rows += [("b1", 0, [float(v) for v in self.b1]), ("w2", 0, [float(v) for v in self.w2]),
@@ -136,9 +144,9 @@ def mlp_round(rows: DataFrame, width: int, layers: Layers):
     return n, sum(p.lv for p in parts), grad
 
 
-def fit_mlp(rows: DataFrame, width: int, hidden: int, rounds: int, lr: float):
-    """Full-batch gradient descent for one tanh hidden layer and a logistic output."""
-    layers = Layers.initial(width, hidden)
+def fit_mlp(rows: DataFrame, width: int, hidden: int, rounds: int, lr: float, layers: Layers | None = None):
+    """Full-batch gradient descent for one tanh hidden layer and a logistic output, from ``layers`` if given."""
+    layers = layers or Layers.initial(width, hidden)
     history = []
     for t in range(rounds + 1):
         n, lv, g = mlp_round(rows, width, layers)
@@ -163,11 +171,11 @@ def mlp_scores(rows: DataFrame, layers: Layers) -> DataFrame:
 
 
 def train_mlp_dataflow(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
-                       hidden: int = 8, rounds: int = 60, lr: float = 1.0) -> DataFrame:
+                       hidden: int = 8, rounds: int = 60, lr: float = 1.0, layers: Layers | None = None) -> DataFrame:
     """Train on the training split (statistics from it) and score the test split."""
     data = dense_set(spark, tables_dir, "label", holdout=True)
     try:
-        layers, history = fit_mlp(data.rows.filter(F.col("split") == "train"), data.width, hidden, rounds, lr)
+        layers, history = fit_mlp(data.rows.filter(F.col("split") == "train"), data.width, hidden, rounds, lr, layers)
         scored = mlp_scores(data.rows.filter(F.col("split") == "test"), layers)
         store = ModelStore(spark, store_dir or run_folder(spark, "mlp"))
         store.write("scores", scored, 0)
@@ -178,77 +186,78 @@ def train_mlp_dataflow(spark: SparkSession, tables_dir: str, store_dir: str | No
     return store.read_version("scores", 0).select("example_id", "score")
 
 
+def train_mlp_dataflow_settings(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The network with starting weights that depend on their places only (50 rounds, lr 1), so that runs can be compared."""
+    return train_mlp_dataflow(spark, tables_dir, store_dir, 8, 50, 1.0, Layers.from_names(DENSE_WIDTH, 8))
+
+
 # --- embedding network over sparse examples --------------------------------------------------
 
-def fit_embedding_net(coords: DataFrame, targets: DataFrame, dim: int, hidden: int, rounds: int, lr: float):
+def initial_embeddings(features: DataFrame, dim: int) -> DataFrame:
+    """feature_id, e0, e1 ...: (2*u('embedding', f:c) - 1)/2 for each feature f and place c."""
+    return features.select("feature_id", *[embedding_value(F.col("feature_id"), c).alias(f"e{c}") for c in range(dim)])
+
+
+def _pooled(examples: SparseExamples, embeddings: DataFrame, dim: int) -> DataFrame:
+    columns = [f"e{c}" for c in range(dim)]
+    return examples.example_sums(embeddings, columns).select(
+        "example_id", F.col("label").alias("y"), F.array(*columns).alias("features"))
+
+
+def fit_embedding_net(examples: SparseExamples, dim: int, hidden: int, rounds: int, lr: float, layers: Layers | None = None,
+                      features: DataFrame | None = None):
     """Pooled embeddings sum(value * e_f) feed a tanh layer and a logistic output.
 
-    Embeddings start at (2*u('embedding', f:c) - 1)/2 and stay a distributed
-    table; each round pulls them by a join (hot features broadcast), pushes
-    their gradients sum_i(value * dL/dpooled_i)/n by an aggregation on
-    feature_id, and checkpoints the updated table.
+    The embeddings are a distributed table, read and updated like the weights of a
+    sparse linear model (see ``SparseExamples``). It has the features of ``features``,
+    or of the examples; those in no example keep their starting values.
     """
-    spark = coords.sparkSession
-    checkpoint_root(spark)
-    n = targets.count()
+    n = examples.n
     if n == 0:
         raise ValueError("empty training table")
-    hot = hot_features(coords)
-    emb = cut_lineage(coords.select("feature_id").distinct().select(
-        "feature_id", F.array(*[embedding_value(F.col("feature_id"), c) for c in range(dim)]).alias("e")))
-    layers = Layers.initial(dim, hidden, "embedding_net")
+    features = (examples.by_example if features is None else features).select("feature_id").distinct()
+    emb = examples.table(initial_embeddings(features, dim))
+    layers = layers or Layers.initial(dim, hidden, "embedding_net")
     history = []
     for t in range(rounds + 1):
-        pulled = lookup_weights(coords, emb.withColumnRenamed("e", "weight"), hot)
-        pooled = pulled.groupBy("example_id").agg(
-            *[F.sum(F.col("value") * F.col("weight")[c]).alias(f"p{c}") for c in range(dim)])
-        rows = targets.join(pooled, "example_id", "left").select(
-            "example_id", F.col("label").alias("y"),
-            F.array(*[F.coalesce(F.col(f"p{c}"), F.lit(0.0)) for c in range(dim)]).alias("pooled"))
-        staged = _forward_backward(rows, "pooled", dim, layers, ["example_id"])
-        dpooled = [" + ".join(f"dh{k} * {sq.num(layers.w1[k, c])}" for k in range(hidden)) for c in range(dim)]
-        staged = staged.selectExpr("*", f"array({', '.join(dpooled)}) AS dp").persist(StorageLevel.MEMORY_AND_DISK)
-        row = staged.agg(*_layer_sums(dim, hidden, "pooled")).first()
+        staged = _forward_backward(_pooled(examples, emb, dim), "features", dim, layers, ["example_id"])
+        back = [" + ".join(f"dh{k} * {sq.num(layers.w1[k, c])}" for k in range(hidden)) + f" AS d{c}" for c in range(dim)]
+        staged = staged.selectExpr("*", *back).persist(StorageLevel.MEMORY_AND_DISK)
+        row = staged.agg(*_layer_sums(dim, hidden, "features")).first()
         history.append((t, row["lv"] / n))
-        if t == rounds:
-            staged.unpersist()
-            break
-        grads = coords.join(staged.select("example_id", "dp"), "example_id").groupBy("feature_id").agg(
-            *[(F.sum(F.col("value") * F.col("dp")[c]) / F.lit(float(n))).alias(f"g{c}") for c in range(dim)])
-        emb = cut_lineage(emb.join(grads, "feature_id", "left").select(
-            "feature_id", F.array(*[F.col("e")[c] - F.lit(lr) * F.coalesce(F.col(f"g{c}"), F.lit(0.0))
-                                    for c in range(dim)]).alias("e")))
-        layers = _step(layers, row, dim, lr)
+        if t < rounds:
+            grads = examples.feature_means(staged, {f"d{c}": f"g{c}" for c in range(dim)})
+            emb = examples.table(emb.join(grads, "feature_id", "left").select(
+                "feature_id", *[(F.col(f"e{c}") - F.lit(lr) * F.coalesce(f"g{c}", F.lit(0.0))).alias(f"e{c}") for c in range(dim)]))
+            layers = _step(layers, row, dim, lr)
         staged.unpersist()
     return emb, layers, history
 
 
-def train_embedding_net(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
-                        dim: int = 4, hidden: int = 4, rounds: int = 20, lr: float = 2.0) -> DataFrame:
+def train_embedding_net(spark: SparkSession, tables_dir: str, store_dir: str | None = None, dim: int = 4, hidden: int = 4,
+                        rounds: int = 20, lr: float = 2.0, layers: Layers | None = None) -> DataFrame:
     """Train on the training split of valid sparse examples; score the test split."""
     rows = cleaning.sparse_rows(read_table(spark, tables_dir, "sparse_examples")).withColumn("split", split_column())
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    parts = {name: rows.where(F.col("split") == name) for name in ("train", "test")}
+    parts = {name: SparseExamples(cleaning.sparse_coordinates(part), cleaning.sparse_targets(part)) for name, part in parts.items()}
+    store = ModelStore(spark, store_dir or run_folder(spark, "embedding_net"))
     try:
-        train = rows.filter(F.col("split") == "train")
-        coords = cleaning.sparse_coordinates(train).repartition("example_id").persist(StorageLevel.MEMORY_AND_DISK)
-        emb, layers, history = fit_embedding_net(coords, cleaning.sparse_targets(train), dim, hidden, rounds, lr)
-        test = rows.filter(F.col("split") == "test")
-        tcoords = cleaning.sparse_coordinates(test)
-        pulled = lookup_weights(tcoords, emb.withColumnRenamed("e", "weight"), hot_features(tcoords))
-        pooled = pulled.groupBy("example_id").agg(
-            *[F.sum(F.col("value") * F.col("weight")[c]).alias(f"p{c}") for c in range(dim)])
-        trows = cleaning.sparse_targets(test).join(pooled, "example_id", "left").select(
-            "example_id", F.col("label").alias("y"),
-            F.array(*[F.coalesce(F.col(f"p{c}"), F.lit(0.0)) for c in range(dim)]).alias("features"))
-        scored = mlp_scores(trows, layers)
-        store = ModelStore(spark, store_dir or run_folder(spark, "embedding_net"))
-        store.write("scores", scored, 0)
+        emb, layers, history = fit_embedding_net(parts["train"], dim, hidden, rounds, lr, layers, cleaning.sparse_coordinates(rows))
+        store.write("scores", mlp_scores(_pooled(parts["test"], emb, dim), layers), 0)
         test_auc = auc(store.read_version("scores", 0)).first().auc
-        store.publish(0, "batch", factors=layers.factors(spark).unionByName(
-            emb.select(F.lit("embedding").alias("name"), F.col("feature_id").alias("row_id"), F.col("e").alias("vector"))),
-            history=spark.createDataFrame([(t, o, test_auc) for t, o in history],
-                                          "round int, objective double, test_auc double"))
-        coords.unpersist()
+        vectors = emb.select(F.lit("embedding").alias("name"), F.col("feature_id").alias("row_id"),
+                             F.array(*[f"e{c}" for c in range(dim)]).alias("vector"))
+        store.publish(0, "batch", factors=layers.factors(spark).unionByName(vectors),
+                      history=spark.createDataFrame([(t, o, test_auc) for t, o in history],
+                                                    "round int, objective double, test_auc double"))
     finally:
+        for part in parts.values():
+            part.release()
         rows.unpersist()
     return store.read_version("scores", 0).select("example_id", "score")
+
+
+def train_embedding_net_scores(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The embedding network with starting weights that depend on their places only (8 units, 20 rounds, lr 0.5)."""
+    return train_embedding_net(spark, tables_dir, store_dir, 4, 8, 20, 0.5, Layers.from_names(4, 8))

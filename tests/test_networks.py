@@ -1,15 +1,63 @@
 """The embedding network and the training chain."""
 
+import numpy as np
+
 from shardlearn.operators import cleaning
+from shardlearn.operators.sparse_examples import SparseExamples
 from shardlearn.plans import networks as N
 from shardlearn.plans.chain import training_chain
 from shardlearn.sources.tables import read_table
 
+from . import reference_math as R
+from .test_sparse_models import Sparse
+
+
+def _layers(inputs, hidden):
+    w = [[(2 * R.u("hidden", f"{i}:{j}") - 1) / inputs ** 0.5 for j in range(inputs)] for i in range(hidden)]
+    return np.array(w), np.zeros(hidden), np.array([(2 * R.u("output", f"0:{i}") - 1) / hidden ** 0.5 for i in range(hidden)]), 0.0
+
+
+def _backpropagated(x, y, w, c, v, a, lr):
+    """The layers after one step, and the gradient of the mean loss with respect to each row of x."""
+    h = np.tanh(x @ w.T + c)
+    r = (1 / (1 + np.exp(-(h @ v + a))) - y) / len(y)
+    dh = r[:, None] * v * (1 - h * h)
+    return (w - lr * dh.T @ x, c - lr * dh.sum(axis=0), v - lr * h.T @ r, a - lr * r.sum()), dh @ w
+
+
+def _scores(x, w, c, v, a):
+    return 1 / (1 + np.exp(-(np.tanh(x @ w.T + c) @ v + a)))
+
+
+def test_network_with_fixed_start(spark, sf001, scratch):
+    ids, x, y = R.clean_rows(sf001, "label")
+    train = np.array([R.u("split", i) < 0.8 for i in ids])
+    xs, layers = R.standardize(x, train), _layers(16, 8)
+    for _ in range(50):
+        layers, _ = _backpropagated(xs[train], y[train], *layers, 1.0)
+    got = N.train_mlp_dataflow_settings(spark, sf001, scratch).toPandas().sort_values("example_id")
+    assert got.example_id.tolist() == ids[~train].tolist()
+    np.testing.assert_allclose(got.score, _scores(xs[~train], *layers), atol=1e-8)
+
+
+def test_embedding_network_with_fixed_start(spark, sf001, scratch):
+    data = Sparse(sf001)
+    train = np.array([R.u("split", i) < 0.8 for i in data.ids])
+    x = data.x[:, 1:]
+    e = np.array([[(2 * R.u("embedding", f"{f}:{c}") - 1) / 2 for c in range(4)] for f in data.features])
+    layers = _layers(4, 8)
+    for _ in range(20):
+        layers, back = _backpropagated(x[train] @ e, data.y[train], *layers, 0.5)
+        e = e - 0.5 * x[train].T @ back
+    got = N.train_embedding_net_scores(spark, sf001, scratch).toPandas().sort_values("example_id")
+    assert got.example_id.tolist() == data.ids[~train].tolist()
+    np.testing.assert_allclose(got.score, _scores(x[~train] @ e, *layers), atol=1e-8)
+
 
 def test_embedding_net_learns(spark, sf0001, scratch):
     rows = cleaning.sparse_rows(read_table(spark, sf0001, "sparse_examples"))
-    coords, targets = cleaning.sparse_coordinates(rows), cleaning.sparse_targets(rows)
-    emb, layers, history = N.fit_embedding_net(coords, targets, 4, 4, 5, 2.0)
+    coords = cleaning.sparse_coordinates(rows)
+    emb, layers, history = N.fit_embedding_net(SparseExamples(coords, cleaning.sparse_targets(rows)), 4, 4, 5, 2.0)
     assert history[-1][1] < history[0][1]
     assert emb.count() == coords.select("feature_id").distinct().count()
 
