@@ -1,51 +1,37 @@
-"""Matrix factorization with both factor tables partitioned (MLlib ALS), and top-k recommendation.
-
-ALS alternates exact least-squares solves for user and item blocks; the
-factor tables are distributed DataFrames and ratings are shuffled to the
-blocks that own them. Recommending excludes items the user already rated:
-users are grouped by how many items they rated, and each group asks ALS for
-10 + that many candidates, so after removing rated items at least ten remain
-whenever ten exist - an exact answer without scoring users one by one.
+"""Matrix factorization with both factor tables partitioned, and top-k recommendation.
+
+Users differ in how they rate and items in how they are liked, so these biases are
+taken out first, damped for those with few ratings; MLlib's ALS explains the rest.
+Both parts fit in one vector per user and item,
+
+    user [mean + bias, 1, p...]    item [1, bias, q...]
+
+whose dot product is the prediction. The vectors are published as a model version,
+and recommendations are made from what was published.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-from pyspark.ml.recommendation import ALS, ALSModel
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import key_uniform
-from ..operators.cleaning import clean_ratings as clean_ratings_op
+from ..operators.cleaning import clean_ratings
 from ..operators.ranking import global_row_number
 from ..session import run_folder
 from ..sources.model_store import ModelStore
 from ..sources.tables import read_table
 
-INT_MAX = 2 ** 31 - 1
-
-
-@dataclass
-class FactorFit:
-    model: ALSModel
-    users: DataFrame      # original id -> ALS index
-    items: DataFrame
-    heldout_rmse: float | None
-    baseline_rmse: float | None
-    train: DataFrame
-    ratings: DataFrame
-
-
-def _index(ratings: DataFrame, col: str) -> DataFrame:
-    """(col, col_ix): the id itself when it fits an int, else a dense rank."""
-    bounds = ratings.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    ids = ratings.select(col).distinct()
-    if bounds.lo is not None and bounds.lo >= 0 and bounds.hi <= INT_MAX:
-        return ids.withColumn(f"{col}_ix", F.col(col).cast("int"))
-    ranked = global_row_number(ids, [F.asc(col)], f"{col}_ix")
-    return ranked.withColumn(f"{col}_ix", (F.col(f"{col}_ix") - 1).cast("int"))
+#: Ratings of average that each user and item starts with.
+DAMPING = 8
+#: Items whose vectors are broadcast at a time.
+ITEM_BLOCK = 1 << 18
+#: Scores that a task holds at a time.
+SCORES = 1 << 22
 
 
 def heldout_column() -> F.Column:
@@ -53,78 +39,116 @@ def heldout_column() -> F.Column:
     return key_uniform("split", key) >= F.lit(0.8)
 
 
-def fit_factorization(ratings: DataFrame, rank: int = 4, rounds: int = 10, l2: float = 0.15,
-                      seed: int = 0) -> FactorFit:
-    users, items = _index(ratings, "user_id"), _index(ratings, "item_id")
-    indexed = ratings.join(users, "user_id").join(items, "item_id").withColumn("heldout", heldout_column())
-    indexed = indexed.persist()
-    train = indexed.filter(~F.col("heldout"))
-    als = ALS(rank=rank, maxIter=rounds, regParam=l2, seed=seed, userCol="user_id_ix", itemCol="item_id_ix",
-              ratingCol="rating", coldStartStrategy="drop", nonnegative=False)
-    model = als.fit(train)
-    test = indexed.filter(F.col("heldout"))
-    scored = model.transform(test)
-    mean = train.agg(F.avg("rating")).first()[0]
-    err = scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("rmse"),
-                     F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)).alias("base")).first()
-    return FactorFit(model, users, items, err.rmse, err.base, train, indexed)
-
+def _indexed(biases: DataFrame, col: str) -> DataFrame:
+    """Number the ids from 0, since ALS takes 32-bit numbers."""
+    ranked = global_row_number(biases, [F.asc(col)], f"{col}_ix")
+    return ranked.withColumn(f"{col}_ix", (F.col(f"{col}_ix") - 1).cast("int"))
 
-def factor_tables(fit: FactorFit) -> DataFrame:
-    """(side, id, vector) for every trained user and item."""
-    u = fit.model.userFactors.join(fit.users, fit.model.userFactors["id"] == fit.users["user_id_ix"]).select(
-        F.lit("user").alias("side"), F.col("user_id").alias("id"), F.col("features").cast("array<double>").alias("vector"))
-    i = fit.model.itemFactors.join(fit.items, fit.model.itemFactors["id"] == fit.items["item_id_ix"]).select(
-        F.lit("item").alias("side"), F.col("item_id").alias("id"), F.col("features").cast("array<double>").alias("vector"))
-    return u.unionByName(i)
 
+def fit_factorization(ratings: DataFrame, store: ModelStore, rank: int = 4, rounds: int = 10, l2: float = 0.15, seed: int = 0) -> int:
+    """Fit and publish user and item vectors of ``rank`` numbers, two of them for the biases.
 
-def _fit_from_tables(spark, tables_dir):
-    return fit_factorization(clean_ratings_op(read_table(spark, tables_dir, "ratings")))
+    A hash of user and item holds out a fifth of the ratings (user_id, item_id,
+    rating); the error on them is stored with the factors.
+    """
+    rated = ratings.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"), heldout_column().alias("heldout"))
+    rated = rated.persist(StorageLevel.MEMORY_AND_DISK)
+    train = rated.where(~F.col("heldout"))
+    mean = train.agg(F.avg("rating")).first()[0]
+    if mean is None:
+        rated.unpersist()
+        raise ValueError("no ratings to train on")
+    items = _indexed(train.groupBy("item_id").agg(
+        (F.sum(F.col("rating") - mean) / (F.count("*") + DAMPING)).alias("item_bias")), "item_id")
+    users = _indexed(train.join(items, "item_id").groupBy("user_id").agg(
+        (F.sum(F.col("rating") - mean - F.col("item_bias")) / (F.count("*") + DAMPING)).alias("user_bias")), "user_id")
+    rest = F.col("rating") - F.lit(mean) - F.col("item_bias") - F.col("user_bias")
+    known = rated.join(items, "item_id").join(users, "user_id").withColumn("rest", rest).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = ALS(rank=rank - 2, maxIter=rounds, regParam=l2, seed=seed, userCol="user_id_ix", itemCol="item_id_ix",
+                    ratingCol="rest").fit(known.where(~F.col("heldout")))
+        zero = F.array(*[F.lit(0.0)] * (rank - 2))
+
+        def side(name, ids, factors, *bias):
+            vector = F.coalesce(F.col("features").cast("array<double>"), zero)
+            return ids.join(factors, F.col("id") == F.col(f"{name}_id_ix"), "left").select(
+                F.lit(name).alias("name"), F.col(f"{name}_id").alias("row_id"), F.concat(F.array(*bias), vector).alias("vector"))
+
+        factors = side("user", users, model.userFactors, F.lit(mean) + F.col("user_bias"), F.lit(1.0)).unionByName(
+            side("item", items, model.itemFactors, F.lit(1.0), F.col("item_bias")))
+        version = store.next_version()
+        store.write("factors", factors, version)
+        error = (F.col("rest") - F.col("prediction")) ** 2
+        errors = model.transform(known.where("heldout")).agg(
+            F.sqrt(F.avg(error)).alias("heldout_rmse"), F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2)).alias("baseline_rmse"))
+        return store.publish(version, history=errors.withColumn("round", F.lit(rounds)),
+                             settings={"rank": rank, "rounds": rounds, "l2": l2, "damping": DAMPING})
+    finally:
+        known.unpersist()
+        rated.unpersist()
 
 
 def train_factorization_als(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rank-4 user and item factor tables by ALS, with held-out RMSE recorded."""
-    fit = _fit_from_tables(spark, tables_dir)
+    """User and item vectors of four numbers, with the error on held-out ratings recorded."""
     store = ModelStore(spark, store_dir or run_folder(spark, "factorization_als"))
-    factors = factor_tables(fit)
-    history = spark.createDataFrame([(10, fit.heldout_rmse, fit.baseline_rmse)],
-                                    "round int, heldout_rmse double, baseline_rmse double")
-    store.publish(store.next_version(), "batch",
-                  factors=factors.select(F.col("side").alias("name"), F.col("id").alias("row_id"), "vector"),
-                  history=history)
-    return store.read_version("factors", store.latest_version()).select(
-        F.col("name").alias("side"), F.col("row_id").alias("id"), "vector")
-
-
-def recommend(fit: FactorFit, k: int = 10) -> DataFrame:
-    """Top-k unrated trained items per trained user: user_id, rank, item_id, score."""
-    rated = fit.ratings.select("user_id_ix", "item_id_ix").distinct()
-    counts = rated.groupBy("user_id_ix").agg(F.count("*").alias("n_rated"))
-    trained_users = fit.model.userFactors.select(F.col("id").alias("user_id_ix"))
-    users = trained_users.join(counts, "user_id_ix", "left").fillna(0, ["n_rated"])
-    users = users.withColumn("tier", F.when(F.col("n_rated") <= 1, F.lit(0)).otherwise(
-        F.ceil(F.log2(F.col("n_rated"))).cast("int")))
-    tiers = [r.tier for r in users.select("tier").distinct().collect()]
-    parts = []
-    for tier in sorted(tiers):
-        subset = users.filter(F.col("tier") == tier).select("user_id_ix")
-        recs = fit.model.recommendForUserSubset(subset, k + 2 ** tier)
-        parts.append(recs.select("user_id_ix", F.explode("recommendations").alias("r")).select(
-            "user_id_ix", F.col("r.item_id_ix").alias("item_id_ix"), F.col("r.rating").cast("double").alias("score")))
-    if not parts:
-        return fit.ratings.sparkSession.createDataFrame([], "user_id long, rank int, item_id long, score double")
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
-    cands = cands.join(rated, ["user_id_ix", "item_id_ix"], "left_anti")
-    cands = cands.join(fit.users, "user_id_ix").join(fit.items, "item_id_ix")
-    # A user's candidates are bounded by k plus the items they rated.
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))
-    ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("user_id", F.col("rank").cast("int"), "item_id", "score")
-
-
-def recommend_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten unrated trained items per trained user, by factor dot product."""
-    return recommend(_fit_from_tables(spark, tables_dir), 10)
+    version = fit_factorization(clean_ratings(read_table(spark, tables_dir, "ratings")), store)
+    return store.read_version("factors", version).select(F.col("name").alias("side"), F.col("row_id").alias("id"), "vector")
+
+
+# --- recommendations -------------------------------------------------------------------------------
+
+def _best_items(ids: np.ndarray, vectors: np.ndarray, k: int):
+    """The k best of a block of items (ascending ids) for each user, without those that the user has rated."""
+    def run(batches):
+        for batch in batches:
+            users = batch.column("user_id").to_numpy()
+            own = batch.column("vector").flatten().to_numpy().reshape(len(users), -1)
+            rated, offsets = batch.column("rated").values.to_numpy(), batch.column("rated").offsets.to_numpy()
+            step = max(SCORES // len(ids), 1)
+            for start in range(0, len(users), step):
+                found = []
+                for i, scores in enumerate(own[start:start + step] @ vectors.T, start):
+                    seen = np.searchsorted(ids, rated[offsets[i]:offsets[i + 1]])
+                    seen = seen[seen < len(ids)]
+                    scores[seen[np.isin(ids[seen], rated[offsets[i]:offsets[i + 1]])]] = -np.inf
+                    least = np.partition(scores, -k)[-k] if k < len(scores) else -np.inf
+                    best = np.flatnonzero((scores >= least) & (scores > -np.inf))
+                    best = best[np.argsort(-scores[best], kind="stable")][:k]  # smaller ids first where scores are equal
+                    found.append((np.full(len(best), users[i]), ids[best], scores[best]))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
+                                                     names=["user_id", "item_id", "score"])
+    return run
+
+
+def recommend(factors: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best unrated items of every user with a vector: user_id, rank, item_id, score.
+
+    Item vectors are broadcast in blocks of at most ``ITEM_BLOCK``, so the memory of
+    a task does not depend on their number. Each block gives a user at most ``k``
+    candidates, of which the best remain.
+    """
+    spark = factors.sparkSession
+    rated = ratings.groupBy("user_id").agg(F.collect_set("item_id").alias("rated"))
+    users = factors.where("name = 'user'").select(F.col("row_id").alias("user_id"), "vector").join(rated, "user_id", "left").select(
+        "user_id", "vector", F.coalesce("rated", F.array().cast("array<long>")).alias("rated"))
+    items = global_row_number(factors.where("name = 'item'").select(F.col("row_id").alias("item_id"), "vector"), [F.asc("item_id")], "place")
+    found = None
+    for first in range(0, items.count(), ITEM_BLOCK):
+        block = items.where((F.col("place") > first) & (F.col("place") <= first + ITEM_BLOCK)).orderBy("place").toArrow()
+        ids, vectors = block["item_id"].to_numpy(), np.array(block["vector"].to_pylist())
+        best = users.mapInArrow(_best_items(ids, vectors, k), "user_id long, item_id long, score double")
+        found = best if found is None else found.unionByName(best)
+    if found is None:
+        return spark.createDataFrame([], "user_id long, rank int, item_id long, score double")
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))  # k rows per block
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("user_id", "rank", "item_id", "score")
+
+
+def recommend_top_items(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Ten unrated items per user from the stored factors; a model is trained only if ``store_dir`` has none."""
+    store = ModelStore(spark, store_dir or run_folder(spark, "recommendations"))
+    ratings = clean_ratings(read_table(spark, tables_dir, "ratings"))
+    if store.latest_version() is None:
+        fit_factorization(ratings, store)
+    return recommend(store.read_version("factors", store.latest_version()), ratings)
