@@ -113,8 +113,8 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a column of texts into blocks. A null text counts as empty."""
+def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES, block_rows: int | None = None) -> Iterator[Block]:
+    """Cut a column of texts into blocks, of at most ``block_rows`` texts. A null text counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -126,7 +126,7 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     row = 0
     while row < len(texts):
         end = int(np.searchsorted(offsets, offsets[row] + block_bytes, "right")) - 1
-        end = min(max(end, row + 1), len(texts))
+        end = min(max(end, row + 1), len(texts), row + (block_rows or len(texts)))
         yield Block(row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
         row = end
 
