@@ -213,7 +213,7 @@ def frequent_run_map(documents: DataFrame, min_count: int = MIN_COUNT, longest:
              .mapInArrow(_survivors(min_count, parts, map_bits), MAP_SCHEMA))
     each = map_bits // parts
     marked = np.zeros(map_bits, bool)
-    for row in found.toLocalIterator():  # together no more than the map's size
+    for row in found.collect():  # together no more than the map's size
         bits = np.frombuffer(pa.decompress(row.bits, -(-each // 8), "zstd", asbytes=True), np.uint8)
         marked[row.part * each:(row.part + 1) * each] = np.unpackbits(bits, count=each)
     return parts, np.packbits(marked)
