@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Rates of at most this many sources are broadcast, so that the texts need not be shuffled to meet them.
+BROADCAST_SOURCES = 10_000
 #: Sources are weighted by their size to this power: 1 keeps the proportions, 0 makes all sources equal.
 SIZE_POWER = 0.7
 
@@ -31,9 +33,10 @@ def source_rates(documents: DataFrame, weights: dict[str | None, float] | None =
         for name, value in weights.items():
             weight = F.when(F.col("mix_source").eqNullSafe(F.lit(name)), F.lit(float(value))).otherwise(weight)
     sizes = sizes.withColumn("weight", weight)
-    total = sizes.agg(F.sum("size"), F.sum("weight")).first()
+    total = sizes.agg(F.sum("size"), F.sum("weight"), F.count("*")).first()
     scale = total_rate * (total[0] or 0.0) / (total[1] or 1.0)
-    return sizes.select("mix_source", (F.col("weight") / F.col("size") * F.lit(scale)).alias("mix_rate"))
+    rates = sizes.select("mix_source", (F.col("weight") / F.col("size") * F.lit(scale)).alias("mix_rate"))
+    return F.broadcast(rates) if total[2] <= BROADCAST_SOURCES else rates
 
 
 def poisson_steps(rate: str) -> Column:
@@ -62,19 +65,18 @@ def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None =
     null id draws by its text instead. Rows that share an id are repeated equally
     often. An empty table gives an empty one.
     """
-    columns = [F.col(f"d.`{c}`") for c in documents.columns if c != copy_column]
+    kept = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != copy_column])  # apart from the columns made here
+    own = F.coalesce(F.col(f"`{id_column}`").cast("long"), F.xxhash64(F.col(f"`{text_column}`")))
+    drawn = documents.select(kept.alias("document"), F.col(f"`{source_column}`").alias("source"), own.alias("own"))
     rates = source_rates(documents, weights, size_power, total_rate, source_column, text_column)
-    rates = rates.withColumn("mix_steps", poisson_steps("mix_rate")).where("mix_steps IS NOT NULL")
-    own = F.coalesce(F.col(f"d.`{id_column}`").cast("long"), F.xxhash64(F.col(f"d.`{text_column}`")))
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), own), 11) / F.lit(float(1 << 53))
-    repeats = F.size(F.filter("mix_steps", lambda step: step <= F.col("mix_uniform")))
-    mixed = (documents.alias("d").join(rates, F.col(f"d.`{source_column}`").eqNullSafe(F.col("mix_source")))
-             .select(*columns, own.alias("mix_own"), uniform.alias("mix_uniform"), "mix_steps")
-             .withColumn("mix_repeats", repeats).drop("mix_steps", "mix_uniform").where("mix_repeats > 0")
-             .withColumn(copy_column, F.explode(F.sequence(F.lit(1), "mix_repeats")))
-             .withColumn("mix_order", F.xxhash64(F.lit(seed + 1), "mix_own", copy_column)))
-    return (mixed.repartition("mix_order").sortWithinPartitions("mix_order")
-            .drop("mix_own", "mix_repeats", "mix_order"))
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "own"), 11) / F.lit(float(1 << 53))
+    repeats = F.size(F.filter("mix_steps", lambda step: step <= F.col("uniform")))
+    mixed = (drawn.withColumn("uniform", uniform).join(rates, F.col("source").eqNullSafe(F.col("mix_source")))
+             .withColumn("mix_steps", poisson_steps("mix_rate")).where("mix_steps IS NOT NULL")
+             .select("document", "own", repeats.alias("repeats")).where("repeats > 0")
+             .select("document", "own", F.explode(F.sequence(F.lit(1), "repeats")).alias("copy"))
+             .withColumn("order", F.xxhash64(F.lit(seed + 1), "own", "copy")))
+    return mixed.repartition("order").sortWithinPartitions("order").select("document.*", F.col("copy").alias(copy_column))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
