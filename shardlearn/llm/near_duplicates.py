@@ -8,9 +8,13 @@ below the threshold, and the full sets confirm the rest.
 
 No step lists all pairs of a group. Documents with equal sets are one node from
 the start. Within a band, all members are compared with one central member, the
-one that shares most bands with others, which settles a group of near copies in
-one round. Only bands whose members are still in different components go on to
-another round, with other and more centres, until none is left.
+one that shares most bands with others, which settles most groups of near copies.
+
+Members of bands that are still in different components then meet by their rarest
+shingles. With all sets in one order, rare shingles first, similar sets share a
+shingle so early in both that enough others can follow (a prefix filter, after
+Xiao et al. 2008). Copies with too many changes of their own share none that early,
+so they meet nobody, however large their group is. No similar pair is missed.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -32,12 +36,14 @@ REGISTERS = BANDS * BAND_REGISTERS
 VALUE_BITS = 48
 MANTISSA_BITS = 10
 EMPTY = np.uint16(0xFFFF)
+#: Bytes of text whose shingles are found together.
+TEXT_BLOCK = 1 << 19
 #: Sketches whose empty registers are filled together.
 SKETCH_BLOCK = 256
 #: Candidates are dropped only if their estimate is so many standard errors below the threshold.
 MARGIN = 6.0
-#: Each round of comparisons has so many times the centres per band of the one before.
-MORE_CENTRES = 8
+#: Sizes of sets are divided into classes; the largest of a class is about this many times its smallest.
+SIZE_CLASS = 1.03
 
 
 def shingle_sets(block: w.Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +136,7 @@ def _sketch(size: int, with_sets: bool):
 
     def sketch(batches):
         for batch in batches:
-            for block in w.blocks(batch.column(1)):
+            for block in w.blocks(batch.column(1), TEXT_BLOCK):
                 hashes, first = shingle_sets(block, size)
                 sums = np.append(np.uint64(0), np.cumsum(w.mix(hashes), dtype=np.uint64))
                 columns = [batch.column(0).slice(block.first_row, block.rows),
@@ -187,53 +193,100 @@ def _confirm(percent: int):
     return confirm
 
 
+def _shingle_rows(batches):
+    """Each shingle of each set as a row."""
+    for batch in batches:
+        node, component, sets = batch.columns
+        for i in range(len(batch)):
+            shingles = np.frombuffer(sets[i].as_buffer(), np.int64)
+            n = len(shingles)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingles), pa.array(np.full(n, node[i].as_py())), pa.array(np.full(n, component[i].as_py())), pa.array(np.full(n, n))],
+                names=["shingle", "node", "component", "n"])
+
+
+def _early_sharers(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets (node, component, shingles) from different components that may be similar.
+
+    All sets are ordered by how many others share a shingle, rarest first. A pair
+    can only be similar if a shared shingle has at least as many followers in both
+    sets, itself included, as the pair needs in common. Sets meet in classes of
+    sizes, so that this is known before they do.
+    """
+    rows = sets.select("node", "component", "shingles").mapInArrow(_shingle_rows, "shingle long, node long, component long, n long")
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("sharers"), F.min("component").alias("low"), F.max("component").alias("high"))
+    order = Window.partitionBy("node").orderBy(F.desc("sharers"), F.desc("shingle"))
+    early = (rows.join(shared.where("sharers > 1"), "shingle").withColumn("followers", F.row_number().over(order))
+             .where(f"low <> high AND 100 * followers >= {percent} * n").select("shingle", "node", "component", "n", "followers"))
+
+    def size_class(n: str) -> str:
+        return f"CAST(floor(ln({n}) / ln({SIZE_CLASS}D)) AS INT)"
+
+    smallest, largest = f"(({percent} * n + 99) DIV 100)", f"(100 * n DIV {percent})"
+    early = early.withColumn("own", F.expr(size_class("n"))).withColumn(
+        "other", F.explode(F.expr(f"sequence({size_class(smallest)}, {size_class(largest)})")))
+    # The smallest partner of a class needs the fewest shingles in common.
+    partner = f"greatest({smallest}, CAST(floor(pow({SIZE_CLASS}D, other)) AS BIGINT) - 1)"
+    early = early.where(f"followers * {100 + percent} >= {percent} * (n + {partner})")
+    early = early.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    a, b = (early.where(side).select("shingle", "low", "high", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "component", "n", "followers")])
+            for name, side in (("a", "own <= other"), ("b", "own >= other")))
+    return (a.join(b, ["shingle", "low", "high"]).where("component_a <> component_b")
+            .where(f"least(followers_a, followers_b) * {100 + percent} >= {percent} * (n_a + n_b)")
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar. Sketches are smaller than sets, which travel only for the pairs that sketches leave."""
+    sketches = sets.select("node", "registers", F.expr("octet_length(shingles) DIV 8"))
+    likely = (pairs.join(sketches.toDF("a", "sketch_a", "n_a"), "a").join(sketches.toDF("b", "sketch_b", "n_b"), "b")
+              .select("a", "b", "sketch_a", "sketch_b", "n_a", "n_b").mapInArrow(_likely(percent), "a long, b long"))
+    full = sets.select("node", "shingles")
+    return cut_lineage(likely.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
+                       .select("a", "b", "set_a", "set_b").mapInArrow(_confirm(percent), "a long, b long"))
+
+
 def _links(nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Components (node, component) of distinct sets, or None if no two are similar."""
-    bands = (nodes.select("set_id", "registers", "n_shingles").mapInArrow(_bands, "band long, a long, size long")
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    members = bands.join(shared, "band")
+    members = (nodes.select("set_id", "registers", "n_shingles").mapInArrow(_bands, "band long, a long, size long")
+               .withColumn("members", F.count("*").over(Window.partitionBy("band"))).where("members > 1")
+               .persist(StorageLevel.MEMORY_AND_DISK))
     # How many others a member meets over all its bands: high for the original of many copies.
     rank = members.groupBy("a").agg(F.sum("members").alias("rank"))
-    members = cut_lineage(members.drop("members").join(rank, "a").withColumn("component", F.col("a")))
-    bands.unpersist()
+    ranked = cut_lineage(members.drop("members").join(rank, "a"))
+    members.unpersist()
+    members = ranked
+    if members.isEmpty():
+        return None
     candidates = nodes.join(members.select(F.col("a").alias("set_id")).distinct(), "set_id").select("doc_id")
-    # Dealt out by node once, so that no round shuffles the sets again.
+    # Dealt out by node once, so that the sets are not shuffled again.
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = cut_lineage(
         texts.join(candidates, "doc_id").mapInArrow(
             _sketch(size, True), "doc_id long, set_id long, n_shingles long, registers binary, shingles binary")
         .select(F.col("set_id").alias("node"), "shingles", "registers").repartition(parts, "node").dropDuplicates(["node"]))
-    full = sets.select("node", "shingles")
-    sketches = sets.select("node", "registers", F.expr("octet_length(shingles) DIV 8"))
-    links, components, centres = None, None, 1
-    while not members.isEmpty():
-        chosen = (members.groupBy("band", F.pmod(F.xxhash64("a"), F.lit(centres)).alias("slot"))
-                  .agg(F.max(F.struct("rank", "a", "component", "size")).alias("centre"))
-                  .select("band", F.col("centre.a").alias("b"), F.col("centre.component").alias("other"),
-                          F.col("centre.size").alias("other_size")))
-        # Sets whose sizes differ too much can't be similar.
-        comparable = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
-        pairs = (members.join(chosen, "band").where("component <> other").where(comparable)
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        # Sketches are smaller than sets, which travel only for the pairs that sketches leave.
-        likely = (pairs.join(sketches.toDF("a", "sketch_a", "n_a"), "a").join(sketches.toDF("b", "sketch_b", "n_b"), "b")
-                  .select("a", "b", "sketch_a", "sketch_b", "n_a", "n_b").mapInArrow(_likely(percent), "a long, b long"))
-        found = (likely.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
-                 .select("a", "b", "set_a", "set_b").mapInArrow(_confirm(percent), "a long, b long"))
-        found = cut_lineage(found)
-        # A centre has met all members of its band and can leave it.
-        members = members.join(chosen.select("band", F.col("b").alias("a")), ["band", "a"], "left_anti")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            components = connected_components(links)
-            members = (members.drop("component").join(components.withColumnRenamed("node", "a"), "a", "left")
-                       .withColumn("component", F.coalesce("component", "a")))
-        members = cut_lineage(members)
-        open_ = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        members = cut_lineage(members.join(open_.select("band"), "band", "left_semi"))
-        centres *= MORE_CENTRES
-    return components
+    centres = members.groupBy("band").agg(F.max(F.struct("rank", "a", "size")).alias("centre")).select(
+        "band", F.col("centre.a").alias("b"), F.col("centre.size").alias("other_size"))
+    # Sets whose sizes differ too much can't be similar.
+    comparable = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    pairs = members.join(centres, "band").where("a <> b").where(comparable).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    components = connected_components(_similar(pairs, sets, percent))
+
+    placed = members.select("band", "a").join(components.withColumnRenamed("node", "a"), "a", "left").withColumn(
+        "component", F.coalesce("component", "a"))
+    open_ = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    open_ = cut_lineage(placed.join(open_, "band", "left_semi").select(F.col("a").alias("node"), "component").distinct())
+    found = _similar(_early_sharers(sets.join(open_, "node"), percent), sets, percent)
+    if found.isEmpty():
+        return components
+    # The new links connect components, of which there are few.
+    component = open_.select("node", "component")
+    merged = connected_components(found.join(component.toDF("a", "low"), "a").join(component.toDF("b", "high"), "b").select(
+        F.col("low").alias("a"), F.col("high").alias("b"))).toDF("component", "merged")
+    alone = merged.select(F.col("component").alias("node"), "component")  # nodes that had no link before
+    return (components.union(alone).distinct().join(merged, "component", "left")
+            .select("node", F.coalesce("merged", "component").alias("component")))
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -246,7 +299,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     reach, itself included) and kept (it is that document).
 
     A null or empty text has no shingles and no links. Documents with equal sets
-    are linked. Rows that repeat an id form one document. Other columns are not used.
+    are linked. Rows that repeat an id are grouped row by row. Rows without an id are
+    linked with equal sets only, and kept is null for them. Other columns are not used.
     Sets count as equal if their 64-bit digests are.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))

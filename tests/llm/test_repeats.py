@@ -134,6 +134,38 @@ def test_near_copies_of_short_texts_are_linked(spark, size, percent):
     assert set(map(tuple, found.collect())) == expected
 
 
+def test_near_copies_of_near_copies_equal_brute_force(spark):
+    """Groups in which links run between edited copies of edited copies, many of them just below the threshold."""
+    import random
+
+    rng = random.Random(5)
+    texts = []
+    for group in range(12):
+        family = [[f"w{group}.{j}" for j in range(rng.randint(20, 120))]]
+        for _ in range(25):
+            x = list(rng.choice(family))
+            for _ in range(rng.randint(1, 6)):
+                place = rng.randrange(len(x))
+                x[place:place + rng.randint(0, 1)] = [f"n{rng.randrange(10 ** 9)}"] * rng.randint(0, 2)
+            family.append(x)
+        texts += family
+    sets = [{tuple(x[i:i + 3]) for i in range(len(x) - 2)} for x in texts]
+    root = list(range(len(texts)))
+
+    def top(i):
+        return i if root[i] == i else top(root[i])
+
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((top(a), top(b)))
+                root[high] = low
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(table, 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: top(i) for i in range(len(texts))}
+    assert 30 < len({top(i) for i in range(len(texts))}) < 300
+
+
 def test_similarity_estimate_is_close():
     rng = np.random.default_rng(0)
     values = words.mix(np.arange(40_000, dtype=np.uint64))
