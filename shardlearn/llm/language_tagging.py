@@ -115,7 +115,8 @@ def fit_language_model(labelled: DataFrame, n_documents: int = TRAINING_DOCUMENT
     """Fit the model on a bounded sample of texts with a known language.
 
     The sample is drawn by a hash of the id, so that each language gets about the
-    same number of documents. Rows without text or language are not used.
+    same number of documents. Rows without text or language are not used. Without
+    any labelled text, every text with letters is taken for one language, ``und``.
     """
     rows = labelled.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"),
                            F.col(lang_column).cast("string").alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
@@ -124,7 +125,7 @@ def fit_language_model(labelled: DataFrame, n_documents: int = TRAINING_DOCUMENT
               .limit(n_documents).select("doc_id").distinct())
     sample = rows.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "lang").toArrow()
     if not len(sample):
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([UNKNOWN], np.zeros((FEATURES, 1), np.float32), np.zeros((1, 1)))
     languages = sorted(set(sample["lang"].to_pylist()))
     features, counts = [], []
     for block in w.blocks(sample["text"]):  # block by block, which bounds the memory that byte arrays take

@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 from . import words as w
 
-#: Distinct words whose ids a worker process remembers before it starts afresh.
-REMEMBERED_WORDS = 1 << 20
+#: Bytes of words and their ids that a worker process remembers before it starts afresh.
+REMEMBERED_BYTES = 96 << 20
+#: What Python takes for a remembered word beside its own bytes and those of its ids.
+WORD_OVERHEAD = 160
 
 #: Bytes of text whose distinct words are looked up together.
-TEXT_BLOCK = 4 << 20
+TEXT_BLOCK = 1 << 20
 
 LATIN = "A-Za-zÀ-ÖØ-öø-įı-ſ"
 #: Words of Latin letters, digits and ASCII signs, but for contractions and the brackets of special tokens.
@@ -50,7 +52,7 @@ class WordTokens(dict):
 
     White space never belongs to a token, so equal words have equal ids. Letters
     and punctuation don't share tokens either, apart from contractions, so plain
-    words are put together from parts, of which there are fewer than words.
+    words are put together from parts, which are remembered like words of their own.
     """
 
     _of_file: dict[str, WordTokens] = {}
@@ -59,8 +61,8 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.remembered = 0
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.parts: dict[str, bytes] = {}
         self.model = self.tokenizer.model
         upper = string.ascii_uppercase
         self.folds = self._prepared(upper) == self._prepared(upper.lower())
@@ -88,13 +90,12 @@ class WordTokens(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if PLAIN.fullmatch(text):
-            ids = b"".join([self.parts.get(x) or self._tokenize(x) for x in PARTS.findall(text)])
-        else:
-            ids = self._tokenize(text)
-        if len(self) >= REMEMBERED_WORDS:
+        parts = PARTS.findall(text) if not LETTERS.fullmatch(text) and PLAIN.fullmatch(text) else ()
+        ids = b"".join([self[x.encode()] for x in parts]) if len(parts) > 1 else self._tokenize(text)
+        self.remembered += len(word) + len(ids) + WORD_OVERHEAD
+        if self.remembered > REMEMBERED_BYTES:
             self.clear()
-            self.parts.clear()
+            self.remembered = 0
         self[word] = ids
         return ids
 
@@ -103,8 +104,7 @@ class WordTokens(dict):
             ids = [x.id for x in self.model.tokenize(text.translate(self.letters))]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        found = self.parts[text] = array("I", ids).tobytes()
-        return found
+        return array("I", ids).tobytes()
 
 
 def _fold(block: w.Block, openings: np.ndarray) -> tuple[w.Words, bytes]:
@@ -133,7 +133,7 @@ def _encode(tokenizer_file: str, end_id: int):
                 _, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
                 found = [known[data[a:b]] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
                 # The end id is one more word, which closes each text.
-                lengths = np.array([len(x) // 4 for x in found] + [1])
+                lengths = np.append(np.fromiter(map(len, found), np.int64, len(found)) // 4, 1)
                 ids = np.frombuffer(b"".join(found) + end, np.int32)
                 word = np.insert(word, words.first[1:], len(found))
                 upto = np.cumsum(lengths[word])
@@ -148,21 +148,22 @@ def _encode(tokenizer_file: str, end_id: int):
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 1,
-                      id_column: str = "doc_id", text_column: str = "text") -> None:
-    """Tokenize whole texts and write them in ascending order of their ids.
+                      id_column: str = "doc_id", text_column: str = "text", order_column: str | None = None) -> None:
+    """Tokenize whole texts and write them in ascending order of their ids, or of ``order_column`` (of integers).
 
     The files hold doc_id, tokens (array<int>, with ``end_id`` after each text)
     and metadata: a struct of all other columns, under their own names. The
     tokenizer must split at white space and drop it, and add no other tokens.
 
-    A null or empty text has the end id alone. Repeated ids stay, side by side in
-    one file; null ids come first.
+    A null or empty text has the end id alone. Without ``order_column``, repeated
+    ids stay side by side in one file, and null ids come first.
     """
     others = [F.col(f"`{c}`") for c in documents.columns if c not in (id_column, text_column)]
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"),
                             F.struct(*(others or [F.lit(True).alias("present")])).alias("metadata"))
     schema = rows.select("doc_id", F.array(F.lit(0)).alias("tokens"), "metadata").schema
-    (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(_encode(tokenizer_file, end_id), schema)
+    order = f"metadata.`{order_column}`" if order_column else "doc_id"
+    (rows.repartitionByRange(order).sortWithinPartitions(order).mapInArrow(_encode(tokenizer_file, end_id), schema)
      .write.options(**FILE_OPTIONS).parquet(path))
 
 
@@ -173,24 +174,26 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _checksum(batches):
     for batch in batches:
-        tokens = batch.column(3)
+        tokens = batch.column(4)
         offsets, ids = tokens.offsets.to_numpy(), tokens.values.to_numpy().astype("<u4", copy=False)
         sums = [zlib.crc32(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(np.diff(offsets).astype(np.int64)), pa.array(sums, pa.int64())],
-                                         names=["doc_id", "file", "row", "n_tokens", "ids_crc32"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(np.diff(offsets).astype(np.int64)), pa.array(sums, pa.int64())],
+                                         names=["doc_id", "file", "row", "place", "n_tokens", "ids_crc32"])
 
 
-def token_file_index(spark: SparkSession, path: str) -> DataFrame:
+def token_file_index(spark: SparkSession, path: str, order_column: str | None = None) -> DataFrame:
     """Read token files back: doc_id, start (ids of all documents before it), n_tokens, ids_crc32.
 
     The checksum is that of the ids as little-endian unsigned 32-bit integers.
+    ``order_column`` must be that of ``write_token_files``.
     """
+    order = f"metadata.`{order_column}`" if order_column else "doc_id"
     stored = read_token_files(spark, path).select("doc_id", F.col("_metadata.file_path").alias("file"),
-                                                  F.col("_metadata.row_index").alias("row"), "tokens")
-    rows = stored.mapInArrow(_checksum, "doc_id long, file string, row long, n_tokens long, ids_crc32 long")
+                                                  F.col("_metadata.row_index").alias("row"), F.col(order).cast("long").alias("place"), "tokens")
+    rows = stored.mapInArrow(_checksum, "doc_id long, file string, row long, place long, n_tokens long, ids_crc32 long")
     within = rows.withColumn("upto", F.sum("n_tokens").over(Window.partitionBy("file").orderBy("row")))
     # One row per file: the order of files is that of their ids.
-    files = within.groupBy("file").agg(F.min("doc_id").alias("least"), F.max("upto").alias("ids"))
+    files = within.groupBy("file").agg(F.min("place").alias("least"), F.max("upto").alias("ids"))
     before = F.sum("ids").over(Window.orderBy(F.col("least").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1))
     files = files.select("file", F.coalesce(before, F.lit(0)).alias("before"))
     return within.join(files, "file").select(

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -208,3 +209,68 @@ def test_pipeline_keeps_documents_with_null_and_shared_ids(spark, scratch):
     assert sorted(r.text for r in single.collect()) == sorted(texts)
     clean = corpus_pipeline.remove_benchmark_leaks(spark, single, scratch)
     assert {(r.doc_id, r.text) for r in clean.collect()} == set(rows[:4])
+
+
+def test_quality_equals_a_plain_cosine_vote(spark):
+    import random
+
+    from shardlearn.llm import words
+
+    rng = random.Random(8)
+    rows = [(i, sentence(rng, rng.randint(3, 40)) + "!" * rng.randint(0, 9), i % 2) for i in range(90)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality_votes.fit_quality_votes(table, table.where("doc_id < 60"))
+    for row in quality_votes.vote_quality(table, model).collect():
+        block = next(words.blocks(pa.array([rows[row.doc_id][1]])))
+        vector = np.sqrt(quality_votes.term_counts(block)[0]) * model.inverse_frequency
+        vector = vector @ model.directions
+        cosines = [float(v @ vector) / np.linalg.norm(vector) for v in model.vectors]
+        nearest = sorted(range(60), key=lambda i: -cosines[i])[:quality_votes.NEIGHBOURS]
+        weights = [max(cosines[i], 0) ** 8 + 1e-9 for i in nearest]
+        assert abs(row.score - sum(x * model.labels[i] for x, i in zip(weights, nearest)) / sum(weights)) < 1e-3
+
+
+def test_quality_of_empty_texts_and_without_labels(spark):
+    rows = [(i, "a good text" if i % 2 else None, i % 2) for i in range(40)] + [(50, "", None), (51, "text", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scores = {r.doc_id: r.score for r in quality_votes.vote_quality(table, quality_votes.fit_quality_votes(table, table)).collect()}
+    assert scores[50] == scores[0] < 0.1 and scores[1] > 0.9
+    unlabelled = quality_votes.fit_quality_votes(table, table.where("quality > 1"))
+    assert {r.score for r in quality_votes.vote_quality(table, unlabelled).collect()} == {0.5}
+    assert quality_votes.vote_quality(no_documents(spark), unlabelled).count() == 0
+
+
+def test_copies_of_mixed_documents_lie_apart_in_token_files(spark, scratch):
+    texts = spark.createDataFrame([(i, f"text {i}", "s", 0) for i in range(50)], "doc_id long, text string, source string, position long")
+    mixed = source_mixing.mix_sources(texts, {"s": 1}, total_rate=8.0).select(*texts.columns)
+    mixed.write.parquet(f"{scratch}/mixed")
+    index = corpus_pipeline.write_tokens(spark, spark.read.parquet(f"{scratch}/mixed"), scratch).orderBy("start").collect()
+    ids = [r.doc_id for r in index]
+    assert len(ids) == mixed.count() > 200
+    assert [r.start for r in index[1:]] == list(np.cumsum([r.n_tokens for r in index]))[:-1]
+    assert sum(a == b for a, b in zip(ids, ids[1:])) < len(ids) / 8
+
+
+def test_languages_without_labels(spark):
+    table = spark.createDataFrame([(1, "some text", None), (2, None, None), (3, "12", None)], "doc_id long, text string, lang string")
+    found = language_tagging.tag_languages(table, language_tagging.fit_language_model(table)).orderBy("doc_id").collect()
+    assert [(r.lang_pred, r.score) for r in found] == [("und", 1.0), ("und", 0.0), ("und", 0.0)]
+
+
+@pytest.mark.parametrize("n", [0, 60])
+def test_whole_pipeline(spark, scratch, n):
+    """With columns whose names the stages use themselves, and without documents."""
+    import random
+
+    rng = random.Random(7)
+    texts = [" ".join(made_up_words(rng, 40)) for _ in range(n)]
+    texts += [x + " end" for x in texts[:5]] + ["12 34"] * (n > 0)
+    rows = [(i, x, "xa" if i % 3 else None, "s", 1, 2, 3.0, "c", 4) for i, x in enumerate(texts)]
+    schema = ("doc_id long, text string, lang string, source string, row_key int, place int, mix_rate double, mix_source string, own int")
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, texts[9])] if n else [], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    index = corpus_pipeline.run(spark, scratch)
+    assert index.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+    found = {r.doc_id for r in index.collect()}
+    assert found <= set(range(n + 5)) - {9} and len(found) >= n / 3
+    assert not any({i, n + i} <= found for i in range(5))  # near copies
