@@ -23,35 +23,41 @@ from shardlearn.session import run_folder
 MIN_LANGUAGE_SHARE = 0.3
 
 
-def with_row_key(documents: DataFrame) -> DataFrame:
-    """Add ``row_key``, a hash of id and text that is never null."""
-    return documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
+def with_row_key(documents: DataFrame) -> tuple[DataFrame, str]:
+    """Add a hash of id and text that is never null, under a name that no other column has."""
+    name = new_name("row_key", documents)
+    return documents.withColumn(name, F.xxhash64("doc_id", "text")), name
+
+
+def new_name(name: str, documents: DataFrame) -> str:
+    while name in documents.columns:
+        name += "_"
+    return name
 
 
 def identify_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters or without a clear language."""
     model = language_tagging.fit_language_model(documents)
-    keyed = with_row_key(documents)
-    tagged = language_tagging.tag_languages(keyed, model, id_column="row_key")
-    clear = tagged.where((F.col("lang_pred") != language_tagging.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE))
-    clear = clear.select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(clear, "row_key", "left_semi").select(*documents.columns)
+    keyed, key = with_row_key(documents)
+    tagged = language_tagging.tag_languages(keyed, model, id_column=key)
+    unclear = tagged.where(F.col("score") < MIN_LANGUAGE_SHARE).select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(unclear, key, "left_anti").select(*documents.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group with 80 % of five-word shingles in common."""
-    keyed = with_row_key(documents)
-    groups = near_duplicates.near_duplicate_groups(keyed, id_column="row_key")
-    kept = groups.where("kept").select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*documents.columns)
+    keyed, key = with_row_key(documents)
+    groups = near_duplicates.near_duplicate_groups(keyed, id_column=key)
+    kept = groups.where("kept").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*documents.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    keyed = with_row_key(documents)
-    leaks = benchmark_leaks.find_benchmark_leaks(keyed, benchmark, id_column="row_key").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(leaks.distinct(), "row_key", "left_anti").select(*documents.columns)
+    keyed, key = with_row_key(documents)
+    leaks = benchmark_leaks.find_benchmark_leaks(keyed, benchmark, id_column=key).select(F.col("doc_id").alias(key))
+    return keyed.join(leaks.distinct(), key, "left_anti").select(*documents.columns)
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -60,10 +66,12 @@ def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> D
 
 
 def write_tokens(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Write token files and return their index."""
+    """Write token files in the order of ``documents``, in which copies lie apart, and return their index."""
     path = run_folder(spark, "token-files")
-    token_files.write_token_files(documents, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return token_files.token_file_index(spark, path)
+    place = new_name("place", documents)
+    token_files.write_token_files(documents.withColumn(place, F.monotonically_increasing_id()), path,
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), order_column=place)
+    return token_files.token_file_index(spark, path, order_column=place)
 
 
 STAGES = [
