@@ -191,7 +191,6 @@ def _tag(broadcast):
                     batch.column(0).slice(block.first_row, block.rows), pa.array(names[best], pa.string()), pa.array(score.astype(float)),
                     pa.ListArray.from_arrays(pa.array(np.searchsorted(begins, words.first).astype(np.int32)), runs)],
                     names=["doc_id", "lang_pred", "score", "runs"])
-        w.return_memory()
 
     return tag
 

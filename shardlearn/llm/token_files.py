@@ -143,7 +143,6 @@ def _encode(tokenizer_file: str, end_id: int):
                 tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
                 own = batch.slice(block.first_row, block.rows)
                 yield pa.RecordBatch.from_arrays([own.column(0), tokens, own.column(2)], names=["doc_id", "tokens", "metadata"])
-        w.return_memory()
 
     return encode
 

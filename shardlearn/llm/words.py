@@ -193,11 +193,6 @@ def joined(block: Block, words: Words, keep: np.ndarray | None = None) -> pa.Arr
         None, pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(data[taken].tobytes())])
 
 
-def return_memory() -> None:
-    """Give the memory of a task's finished columns back to the system, since its process lives on for other tasks."""
-    pa.default_memory_pool().release_unused()
-
-
 def binary_rows(values: np.ndarray) -> pa.Array:
     """Each row of a two-dimensional array as one binary value."""
     width = values.shape[1] * values.itemsize
