@@ -11,7 +11,6 @@ except the scan itself.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,11 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import sqltext as sq
-from ..functions.dense import by_group, dot, element, gram_aggregates, gram_from_row
+from ..functions.dense import dot, element, gram_aggregates, gram_from_row
 from ..functions.hashing import key_hash
-from ..functions.losses import logistic_loss, loss_derivative, loss_value, sigmoid
 from ..operators.cleaning import DENSE_WIDTH, clean_dense
-from ..operators.features import Standardizer, batch_filter, shard_column, split_column
+from ..operators.features import Standardizer, shard_column, split_column
 from ..session import run_folder
 from ..sources.model_store import ModelStore
 from ..sources.tables import read_table

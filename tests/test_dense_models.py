@@ -13,7 +13,6 @@ from shardlearn.sources.model_store import ModelStore
 from shardlearn.sources.tables import read_table
 
 from . import reference_math as R
-from .conftest import duck_for
 
 
 @pytest.fixture(scope="module")

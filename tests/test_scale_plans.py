@@ -1,7 +1,5 @@
 """Plans that must hold at any scale: pushed-down scans, bounded broadcasts, constant round plans."""
 
-from pyspark.sql import functions as F
-
 from shardlearn.operators import cleaning
 from shardlearn.operators.scoring import hot_features, sparse_margins
 from shardlearn.plans import parameters as Q
