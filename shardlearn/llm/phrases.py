@@ -6,7 +6,8 @@ Counting every run of words needs memory for mostly rare ones. Two passes avoid
    the hash partitions. Every partition keeps a Misra-Gries summary of its hashes.
    Its capacity exceeds the partition's mass divided by ``min_count``, so that less
    than ``min_count`` is ever deducted from a counter: every frequent run survives.
-   The summaries of blocks of text merge in any order.
+   The summaries of blocks of text merge in any order, as many at a time as the
+   summary has counters, so that the work grows no faster than the text.
 2. Survivors are marked in a bit map of fixed size, whatever the corpus. Runs that
    are marked, like all runs within them, are counted exactly, by their words. Where
    a large corpus fills the map, more rare runs are counted; no frequent one is lost.
@@ -39,6 +40,10 @@ TOP = 2000
 FULL_SCORE = 1_000_000
 #: Counters of a summary, as a multiple of its mass divided by ``min_count``. More counters let fewer rare runs survive.
 SPARE = 4
+#: Hash partitions for each shuffle partition, which takes them one by one. More of them need less memory at a time.
+PARTS_PER_TASK = 8
+#: Keys that are merged into a summary at once, at least.
+MERGED_KEYS = 1 << 18
 #: Bits of the map of survivors (8 MB).
 MAP_BITS = 1 << 26
 #: Texts are worked on in blocks of about this many bytes.
@@ -147,12 +152,26 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 class MisraGries:
     """Counters of at most ``capacity`` keys; no count is too low by more than ``deducted``.
 
-    ``deducted`` stays below the total mass divided by ``capacity``.
+    ``deducted`` stays below the total mass divided by ``capacity``. Keys that are added
+    wait until they are as many as the counters, since each merge goes through all counters.
     """
 
     def __init__(self, capacity: int):
         self.capacity, self.deducted = capacity, 0
         self.keys, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.waiting, self.n_waiting = [], 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.waiting.append((keys, counts))
+        self.n_waiting += len(keys)
+        if self.n_waiting >= max(self.capacity, MERGED_KEYS):
+            self.merge_waiting()
+
+    def merge_waiting(self) -> None:
+        if self.waiting:
+            keys, counts = map(np.concatenate, zip(*self.waiting))
+            self.waiting, self.n_waiting = [], 0
+            self.merge(keys, counts)
 
     def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
         keys, counts = np.concatenate([self.keys, keys]), np.concatenate([self.counts, counts])
@@ -180,6 +199,7 @@ def _map_places(part, keys: np.ndarray, parts: int, map_bits: int) -> np.ndarray
 def _survivors(min_count: int, parts: int, map_bits: int):
     """Merge the summaries of each hash partition; return its part of the map."""
     def finished(part, summary):
+        summary.merge_waiting()
         places = _map_places(0, summary.possible(min_count), parts, map_bits)
         bits = np.zeros(map_bits // parts, bool)
         bits[places] = True
@@ -198,7 +218,7 @@ def _survivors(min_count: int, parts: int, map_bits: int):
                     continue
                 if summary is None:
                     summary = MisraGries(SPARE * mass // min_count + 1)
-                summary.merge(*_unpacked(marks))
+                summary.add(*_unpacked(marks))
         if summary is not None:
             yield finished(part, summary)
     return run
@@ -207,9 +227,10 @@ def _survivors(min_count: int, parts: int, map_bits: int):
 def frequent_run_map(documents: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST,
                      map_bits: int = MAP_BITS) -> tuple[int, np.ndarray]:
     """The number of hash partitions, and a map in which every run with ``min_count`` occurrences is marked."""
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(PARTS_PER_TASK * tasks, map_bits)
     found = (documents.mapInArrow(_summaries(longest, parts), SUMMARY_SCHEMA)
-             .repartition(parts, "part").sortWithinPartitions("part", F.col("marks").isNotNull())
+             .repartition(tasks, "part").sortWithinPartitions("part", F.col("marks").isNotNull())
              .mapInArrow(_survivors(min_count, parts, map_bits), MAP_SCHEMA))
     each = map_bits // parts
     marked = np.zeros(map_bits, bool)

@@ -91,6 +91,26 @@ def test_summaries_keep_every_frequent_key():
     assert np.isin(keys[counts >= 30], summary.possible(30)).all()
 
 
+def test_merging_goes_through_the_counters_a_few_times_only(monkeypatch):
+    merged = []
+
+    class Counted(P.MisraGries):
+        def merge(self, keys, counts):
+            merged.append(len(self.keys) + len(keys))
+            super().merge(keys, counts)
+
+    monkeypatch.setattr(P, "MisraGries", Counted)
+    monkeypatch.setattr(P, "MERGED_KEYS", 100, raising=False)
+    rng = np.random.default_rng(4)
+    blocks = [np.unique(np.append(rng.integers(0, 1 << 32, 500), 77)).astype(np.uint32) for _ in range(400)]
+    rows = [(0, len(keys), None) for keys in blocks]
+    rows += [(0, 0, P._packed(keys, np.ones(len(keys), np.int64))) for keys in blocks]
+    found = list(P._survivors(30, 1, 1 << 16)([P._batch(rows, P.SUMMARY_TYPES)]))
+    assert sum(merged) <= 3 * sum(map(len, blocks))
+    bits = np.unpackbits(np.frombuffer(P.pa.decompress(found[0].column("bits")[0].as_py(), 1 << 13, "zstd", asbytes=True), np.uint8))
+    assert bits[P._map_places(0, np.array([77], np.uint32), 1, 1 << 16)].all() and bits.sum() < 100
+
+
 def test_packed_counters_come_back():
     keys = np.array([0, 5, 1 << 31, (1 << 32) - 1], np.uint32)
     counts = np.array([1, 70_000, 2, 1])
