@@ -10,6 +10,7 @@ intercept costs one row per partition, not one per push.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,8 +64,41 @@ def quarantine_updates(updates: DataFrame, max_staleness: int = 4) -> DataFrame:
 
 #: Changes of the counted updates. The last three columns count rows, usable rows and pushes: 1 adds, -1 takes back.
 CHANGES = "feature_id long, worker_id int, pushed_at timestamp, grad double, n_rows int, n_usable int, n_pushes int"
-_COUNTED = "features array<long>, times array<long>, workers array<int>, grads array<double>"
+#: Pushes are followed in this many groups, so that each Python call handles many of them.
+PUSH_GROUPS = 1024
+#: Copies of a group that are compared with the counted ones at once, at least.
+_COMPARED = 100_000
 _MINUTE = 60_000_000
+_COUNTED = np.dtype([("update_id", "i8"), ("feature_id", "i8"), ("time", "i8"), ("seen", "i8"), ("grad", "f8"), ("worker_id", "i4")])
+
+
+def _earliest(copies: list[pd.DataFrame]) -> pd.DataFrame:
+    """The earliest copy of each (push, feature) update; ``seen`` is the latest time of any copy of its push."""
+    rows = pd.concat(copies, ignore_index=True)
+    rows["seen"] = rows.groupby("update_id")["seen"].transform("max")
+    return rows.sort_values(["update_id", "feature_id", "time"]).drop_duplicates(["update_id", "feature_id"])
+
+
+def _push_minutes(rows: pd.DataFrame, sign: int) -> pd.DataFrame:
+    minutes = rows[["update_id", "worker_id"]].assign(time=rows["time"] // _MINUTE * _MINUTE)
+    return minutes.drop_duplicates().assign(n_pushes=sign)
+
+
+def _changed(before: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
+    """What to add to and take back from the updates ``before`` to get those of ``counted``."""
+    added = counted[counted["place"] < 0].assign(n_rows=1)
+    replaced = before.drop(index=counted["place"][counted["place"] >= 0]).assign(n_rows=-1)
+    rows = pd.concat([added, replaced]) if len(replaced) else added
+    usable_grad = rows["grad"].notna()  # null is not a number here
+    rows = rows.assign(grad=rows["grad"].fillna(0.0), n_usable=rows["n_rows"] * usable_grad, n_pushes=0)
+
+    touched = rows["update_id"].unique()
+    minutes = pd.concat([_push_minutes(counted[counted["update_id"].isin(touched)], 1),
+                         _push_minutes(before[before["update_id"].isin(touched)], -1)])
+    minutes = minutes.groupby(["time", "worker_id"], as_index=False)["n_pushes"].sum()
+    minutes = minutes[minutes["n_pushes"] != 0].assign(feature_id=0, grad=0.0, n_rows=0, n_usable=0)
+    columns = ["feature_id", "time", "worker_id", "grad", "n_rows", "n_usable", "n_pushes"]
+    return pd.concat([rows[columns], minutes[columns]], ignore_index=True)
 
 
 def earliest_copies(stream: DataFrame, max_staleness: int, lateness: str) -> DataFrame:
@@ -73,8 +107,8 @@ def earliest_copies(stream: DataFrame, max_staleness: int, lateness: str) -> Dat
     A (push, feature) update counts when its first copy arrives, with its discounted
     gradient, or 0 if that is not usable. When another copy arrives that was pushed
     earlier, the counted one is taken back and the earlier one counts. A push itself
-    counts once for every minute in which it has updates. State is kept per push,
-    for ``lateness`` after its last copy.
+    counts once for every minute in which it has updates. Pushes are remembered
+    for ``lateness`` after the watermark has passed their last copy.
     """
     keep_ms = stream.sparkSession.sql(f"SELECT unix_millis(timestamp_millis(0) + INTERVAL {lateness})").first()[0]
 
@@ -82,37 +116,36 @@ def earliest_copies(stream: DataFrame, max_staleness: int, lateness: str) -> Dat
         if state.hasTimedOut:
             state.remove()
             return
-        counted = {f: (t, w, g) for f, t, w, g in zip(*state.get)} if state.exists else {}
-        before = {(t // _MINUTE, w) for t, w, _ in counted.values()}
-        changes = []
-
-        def change(feature, time, worker, grad, sign):
-            usable_grad = grad == grad  # null is not a number here
-            changes.append((feature, time, worker, grad if usable_grad else 0.0, sign, sign * usable_grad, 0))
-
+        known = np.frombuffer(state.get[0] if state.exists else b"", _COUNTED)
+        before = pd.DataFrame({name: known[name] for name in _COUNTED.names})
+        before["place"] = np.arange(len(before))
+        counted, waiting, n_waiting = before, [], 0
         for batch in batches:
-            for feature, *copy in zip(*(batch[c].tolist() for c in ("feature_id", "time", "worker_id", "grad"))):
-                known = counted.get(feature)
-                if known is None or copy[0] < known[0]:
-                    if known is not None:
-                        change(feature, *known, -1)
-                    change(feature, *copy, 1)
-                    counted[feature] = copy
-        after = {(t // _MINUTE, w) for t, w, _ in counted.values()}
-        for minutes, sign in ((after - before, 1), (before - after, -1)):
-            changes += [(0, m * _MINUTE, w, 0.0, 0, 0, sign) for m, w in minutes]
-        times, workers, grads = map(list, zip(*counted.values()))
-        state.update((list(counted), times, workers, grads))
-        state.setTimeoutTimestamp(max(max(times) // 1000, state.getCurrentWatermarkMs()) + keep_ms + 1)
-        if changes:
-            yield pd.DataFrame(changes, columns=["feature_id", "time", "worker_id", "grad", "n_rows", "n_usable", "n_pushes"])
+            waiting.append(batch.assign(seen=batch["time"], place=-1))
+            n_waiting += len(batch)
+            if n_waiting >= max(len(counted), _COMPARED):
+                counted, waiting, n_waiting = _earliest([counted, *waiting]), [], 0
+        if waiting:
+            counted = _earliest([counted, *waiting])
+        changes = _changed(before, counted)
+
+        # The next watermark is at least this group's latest time less the lateness.
+        last_ms = max(int(counted["seen"].max()) // 1000, state.getCurrentWatermarkMs())
+        counted = counted[counted["seen"] // 1000 + keep_ms >= last_ms - keep_ms]
+        kept = np.empty(len(counted), _COUNTED)
+        for name in _COUNTED.names:
+            kept[name] = counted[name]
+        state.update((kept.tobytes(),))
+        state.setTimeoutTimestamp(last_ms + keep_ms + 1)
+        if len(changes):
+            yield changes
 
     grad = F.when(usable(max_staleness), F.col("grad") / F.greatest(F.lit(1).cast("long"), F.col("staleness")))
     rows = stream.withWatermark("pushed_at", lateness).select(
         "update_id", "feature_id", "worker_id", F.coalesce(grad, F.lit(float("nan"))).alias("grad"), "pushed_at",
-        F.unix_micros("pushed_at").alias("time"))
-    changes = rows.groupBy("update_id").applyInPandasWithState(
-        count, "feature_id long, time long, worker_id int, grad double, n_rows int, n_usable int, n_pushes int", _COUNTED,
+        F.unix_micros("pushed_at").alias("time"), F.pmod(F.xxhash64("update_id"), F.lit(PUSH_GROUPS)).alias("push_group"))
+    changes = rows.groupBy("push_group").applyInPandasWithState(
+        count, "feature_id long, time long, worker_id int, grad double, n_rows int, n_usable int, n_pushes int", "counted binary",
         "append", GroupStateTimeout.EventTimeTimeout)
     return changes.withColumn("pushed_at", F.timestamp_micros("time")).drop("time")
 

@@ -126,6 +126,21 @@ def test_an_update_that_is_replaced_by_an_unusable_copy_leaves_the_model(spark,
     assert {r.feature_id: r.weight for r in store.latest_params().collect()} == {1: 0.5, 5: None, 6: -0.05}
 
 
+def test_pushes_are_followed_in_groups(spark, scratch):
+    from shardlearn.operators import updates
+    from shardlearn.sources.tables import read_parquet_stream
+    spark.range(20_000).selectExpr(
+        "id DIV 2 AS update_id", "1 AS worker_id", "id % 2 AS feature_id", "1.0D AS grad", "0L AS staleness", "0L AS base_version",
+        "timestamp_seconds(1772000000 + id) AS pushed_at").coalesce(1).write.parquet(f"{scratch}/in")
+    query = updates.earliest_copies(read_parquet_stream(spark, f"{scratch}/in", "grad_updates"), 4, "48 hours").writeStream.format(
+        "parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/progress").trigger(availableNow=True).start()
+    query.awaitTermination()
+    states = [operator["numRowsTotal"] for progress in query.recentProgress for operator in progress["stateOperators"]]
+    assert 0 < max(states) <= 1024  # a call and a state for each of 10,000 pushes would take minutes over a large table
+    totals = spark.read.parquet(f"{scratch}/out").selectExpr("sum(n_rows)", "sum(n_usable)", "sum(n_pushes)").first()
+    assert totals[:2] == (20_000, 20_000) and totals[2] >= 10_000
+
+
 def test_update_rate_stream_equals_batch(spark, sf001, scratch):
     from shardlearn.plans import monitoring as M
     got = S.stream_update_rate_by_minute(spark, sf001, scratch).toPandas()
