@@ -69,6 +69,8 @@ PUSH_GROUPS = 1024
 #: Copies of a group that are compared with the counted ones at once, at least.
 _COMPARED = 100_000
 _MINUTE = 60_000_000
+#: Stand for null ids, since pandas would turn a column with nulls into inexact floats.
+_NO_ID = {"update_id": -1 << 63, "feature_id": -1 << 63, "worker_id": -1 << 31}
 _COUNTED = np.dtype([("update_id", "i8"), ("feature_id", "i8"), ("time", "i8"), ("seen", "i8"), ("grad", "f8"), ("worker_id", "i4")])
 
 
@@ -141,13 +143,14 @@ def earliest_copies(stream: DataFrame, max_staleness: int, lateness: str) -> Dat
             yield changes
 
     grad = F.when(usable(max_staleness), F.col("grad") / F.greatest(F.lit(1).cast("long"), F.col("staleness")))
-    rows = stream.withWatermark("pushed_at", lateness).select(
-        "update_id", "feature_id", "worker_id", F.coalesce(grad, F.lit(float("nan"))).alias("grad"), "pushed_at",
+    rows = stream.withWatermark("pushed_at", lateness).where("pushed_at IS NOT NULL").select(
+        *[F.coalesce(F.col(name), F.lit(no_id)).alias(name) for name, no_id in _NO_ID.items()], F.coalesce(grad, F.lit(float("nan"))).alias("grad"), "pushed_at",
         F.unix_micros("pushed_at").alias("time"), F.pmod(F.xxhash64("update_id"), F.lit(PUSH_GROUPS)).alias("push_group"))
     changes = rows.groupBy("push_group").applyInPandasWithState(
         count, "feature_id long, time long, worker_id int, grad double, n_rows int, n_usable int, n_pushes int", "counted binary",
         "append", GroupStateTimeout.EventTimeTimeout)
-    return changes.withColumn("pushed_at", F.timestamp_micros("time")).drop("time")
+    ids = {name: F.nullif(F.col(name), F.lit(_NO_ID[name])) for name in ("feature_id", "worker_id")}
+    return changes.withColumns(ids | {"pushed_at": F.timestamp_micros("time")}).drop("time")
 
 
 def summed_gradients(updates: DataFrame) -> DataFrame:
