@@ -2,12 +2,17 @@
 
 Every stored configuration runs with its own trainer on the same standardized
 rows; each records the objective mean(loss) + l2/2*|w|^2 after every round.
+A round is a short job that leaves most of a cluster idle, so several
+configurations run at the same time.
 The comparison table is small (configurations x rounds), so ranking it with
 windows over (loss, round) is cheap.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +24,9 @@ from ..sources.tables import read_table
 from . import data_parallel as D
 from . import model_parallel as MP
 
+#: Configurations that run at the same time.
+AT_ONCE = 6
+
 
 def _run_config(cfg, labelled: D.DenseSet, regression: D.DenseSet):
     data = regression if cfg.loss == "squared" else labelled
@@ -52,12 +60,14 @@ def _run_config(cfg, labelled: D.DenseSet, regression: D.DenseSet):
 
 def compare_modes(spark: SparkSession, configs: list, labelled: D.DenseSet, regression: D.DenseSet,
                   store: ModelStore | None = None) -> DataFrame:
-    records = []
-    for cfg in sorted(configs, key=lambda c: c.config_id):
+    def run(cfg):
         history, model = _run_config(cfg, labelled, regression)
         if store is not None:
             store.write(f"model_config_{cfg.config_id}", model, 0)
-        records += [(cfg.config_id, int(t), cfg.mode, cfg.loss, float(obj)) for t, obj in history]
+        return [(cfg.config_id, int(t), cfg.mode, cfg.loss, float(obj)) for t, obj in history]
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        records = [r for found in pool.map(inheritable_thread_target(spark)(run), configs) for r in found]
     table = spark.createDataFrame(records, "config_id int, round int, mode string, loss string, objective double")
     by_config = Window.partitionBy("config_id").orderBy("round")
     by_round = Window.partitionBy("loss", "round").orderBy(F.round("objective", 9))

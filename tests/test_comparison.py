@@ -1,5 +1,6 @@
 """Comparison of training modes on small configuration sets built by the test."""
 
+import threading
 from collections import namedtuple
 
 import numpy as np
@@ -42,6 +43,18 @@ def test_modes_ranked_per_round(spark, sf001):
             assert row.rank == 1 + (rounded < round(row.objective, 9)).sum()
 
 
+def test_configurations_run_at_the_same_time(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=20)  # breaks if one waits for the other to end
+
+    def run(cfg, labelled, regression):
+        both.wait()
+        return [(0, 1.0 / cfg.config_id)], None
+
+    monkeypatch.setattr(C, "_run_config", run)
+    configs = [Config(i, "sync_gd", "logistic", 0, 1.0, 0.0, None, None, None, None, "sgd", 1.0) for i in (2, 1)]
+    assert {r.config_id: r.rank for r in C.compare_modes(spark, configs, None, None).collect()} == {1: 2, 2: 1}
+
+
 def test_logistic_admm_exact_argmin(spark, sf001):
     ids, x, y = R.clean_rows(sf001, "label")
     expected = R.admm_logistic(R.standardize(x), y, ids, 4, 3, 0.02, 0.01)
