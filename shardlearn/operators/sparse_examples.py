@@ -7,6 +7,8 @@ examples, their coordinates are cached in two layouts:
 - by feature, without the hot ones: weights meet them in place, and only sums per
   example are shuffled. A hot feature's weight is broadcast to the first layout
   instead, since all its coordinates in one partition would hold up the others.
+
+Both are cached in order, so that no round has to sort them for its joins.
 """
 
 from __future__ import annotations
@@ -25,13 +27,14 @@ class SparseExamples:
         spark = coords.sparkSession
         checkpoint_root(spark)
         self.n_blocks = n_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.targets = targets.select("example_id", "label").repartition(self.n_blocks, "example_id").persist(StorageLevel.MEMORY_AND_DISK)
+        self.targets = targets.select("example_id", "label").repartition(self.n_blocks, "example_id").sortWithinPartitions(
+            "example_id").persist(StorageLevel.MEMORY_AND_DISK)
         self.n = self.targets.count()
-        self.by_example = coords.select("example_id", "feature_id", "value").repartition(self.n_blocks, "example_id").persist(
-            StorageLevel.MEMORY_AND_DISK)
+        self.by_example = coords.select("example_id", "feature_id", "value").repartition(self.n_blocks, "example_id").sortWithinPartitions(
+            "example_id").persist(StorageLevel.MEMORY_AND_DISK)
         self.hot = F.broadcast(hot_features(self.by_example))  # at most as many as the share that makes them hot allows
-        self.by_feature = self.by_example.join(self.hot, "feature_id", "left_anti").repartition(self.n_blocks, "feature_id").persist(
-            StorageLevel.MEMORY_AND_DISK)
+        self.by_feature = self.by_example.join(self.hot, "feature_id", "left_anti").repartition(self.n_blocks, "feature_id").sortWithinPartitions(
+            "feature_id").persist(StorageLevel.MEMORY_AND_DISK)
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Checkpoint a table with one row per feature, each block in its own partition."""

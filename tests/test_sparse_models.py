@@ -137,3 +137,22 @@ def test_both_outcomes_of_a_retraining(spark, scratch, label, promoted):
     assert {r.feature_id for r in store.latest_params().collect()} == ({-1, 5, 7} if promoted else {-1, 7})
     without = C.retrain_and_promote(store, train, test.where("label > 2")).collect()
     assert [tuple(r) for r in without] == [("current", 0, None, None, False), ("candidate", 0, None, None, False)]
+
+
+def test_rounds_do_not_sort_the_examples_again(spark):
+    from shardlearn.operators.sparse_examples import SparseExamples
+    coords = spark.range(400).selectExpr("id DIV 4 AS example_id", "id % 50 AS feature_id", "1.0D AS value")
+    targets = spark.range(100).selectExpr("id AS example_id", "0.0D AS label")
+    examples = SparseExamples(coords, targets)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        examples.by_feature.count()
+        means = examples.feature_means(targets.selectExpr("example_id", "1.0D AS r"))
+        weights = examples.by_feature.join(spark.range(50).withColumnRenamed("id", "feature_id"), "feature_id")
+        for rows in (means, weights):
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" in plan and ":- Sort" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        examples.release()
