@@ -9,13 +9,15 @@ order are compared, and a match is extended to the right and to the left.
 A suffix carries only the words that can matter, as 16-bit hashes. The sort
 splits by ranges of the whole order, so copies of one passage spread over many
 tasks however many there are. Where more suffixes share a seed than are compared
-with each other, all their ranges of ``min_words`` words are counted instead.
+with each other, all their ranges of ``min_words`` words are counted instead. They
+are taken from the sorted suffixes, which thus pass through one shuffle only.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ REACH = 8
 
 SUFFIX = "seed long, after binary, before binary, doc_id long, position int"
 ORDER = ["seed", "after", "before", "doc_id", "position"]
-MATCH = f"{SUFFIX}, start_word int, end_word int"
+MATCH = f"{SUFFIX}, start_word int, end_word int, range long"
 
 
 def minimisers(hashes: np.ndarray, starts: np.ndarray, span: int) -> np.ndarray:
@@ -112,22 +114,25 @@ def _matches(table: pa.Table, min_words: int) -> pa.Table:
 def _complete(table: pa.Table) -> pa.Table:
     """All columns of a match, null where ``table`` has none."""
     schema = [("seed", pa.int64()), ("after", pa.binary()), ("before", pa.binary()), ("doc_id", pa.int64()),
-              ("position", pa.int32()), ("start_word", pa.int32()), ("end_word", pa.int32())]
+              ("position", pa.int32()), ("start_word", pa.int32()), ("end_word", pa.int32()), ("range", pa.int64())]
     return pa.table({name: table[name] if name in table.column_names else pa.nulls(len(table), kind)
                      for name, kind in schema}, schema=pa.schema(schema))
 
 
 def _compare(min_words: int):
-    """Over one sorted partition: matches, and the suffixes at its two ends, whose neighbours lie elsewhere."""
+    """Over one sorted partition: matches, ranges around crowded seeds, and the suffixes at its two ends, whose neighbours lie elsewhere."""
     def compare(batches):
         rest = None
         for batch in batches:
-            table = pa.Table.from_batches([batch])
+            if not len(batch):
+                continue
+            table, n_known = pa.Table.from_batches([batch]), 0
             if rest is None:
                 yield from _complete(table.slice(0, REACH)).to_batches()
             else:
-                table = pa.concat_tables([rest, table])
+                table, n_known = pa.concat_tables([rest, table]), len(rest)
             yield from _matches(table, min_words).to_batches()
+            yield from _ranges_around(table.take(_crowded(table, n_known)), min_words).to_batches()
             rest = table.slice(max(0, len(table) - REACH))
         if rest is not None:
             yield from _complete(rest).to_batches()
@@ -135,33 +140,47 @@ def _compare(min_words: int):
     return compare
 
 
-def _ranges_around(min_words: int):
+def _crowded(table: pa.Table, n_known: int) -> np.ndarray:
+    """Suffixes after the first ``n_known`` whose seed has, or may have, more suffixes than each one is compared with.
+
+    Seeds at either end of ``table`` may have more beyond it. Of suffixes with the same words
+    around them only the first is taken: comparing neighbours finds all that they share.
+    """
+    seed = table["seed"].to_numpy()
+    begins = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
+    sizes = np.diff(begins, append=len(seed))
+    many = sizes > REACH + 1
+    many[[0, -1]] = True
+    places = np.flatnonzero(np.repeat(many, sizes))
+    places = places[places >= n_known]
+    after, before = table["after"].combine_chunks(), table["before"].combine_chunks()
+    earlier = np.maximum(places - 1, 0)
+    same = (places > 0) & (seed[places] == seed[earlier])
+    for column in (after, before):
+        same &= pc.equal(column.take(pa.array(places)), column.take(pa.array(earlier))).to_numpy(zero_copy_only=False)
+    return places[~same]
+
+
+def _ranges_around(table: pa.Table, min_words: int) -> pa.Table:
     """All ranges of ``min_words`` words that hold a suffix's seed, with a hash of their words."""
+    if not len(table):
+        return _complete(table.select([]))
     context = min_words - SEED_WORDS
-
-    def ranges_around(batches):
-        for batch in batches:
-            if not len(batch):
-                continue
-            after, before = w.array_rows(batch["after"], ">u2"), w.array_rows(batch["before"], ">u2")
-            seed = batch["seed"].to_numpy().view(np.uint64)
-            line = np.concatenate([before[:, ::-1].astype(np.uint64), seed[:, None], after.astype(np.uint64)], axis=1)
-            left = np.arange(context + 1)
-            # Zeros stand for what lies beyond the text.
-            row, left = np.nonzero((left <= (before != 0).sum(axis=1)[:, None]) & (context - left <= (after != 0).sum(axis=1)[:, None]))
-            starts = row * line.shape[1] + context - left
-            hashes = w.range_hash(w.running_hash(line.ravel()), starts, starts + context + 1)
-            first = batch["position"].to_numpy()[row] - left
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch["doc_id"].take(pa.array(row)),
-                                              pa.array(first.astype(np.int32))], names=["range", "doc_id", "start_word"])
-
-    return ranges_around
-
-
-def _crowded_ranges(suffixes: DataFrame, min_words: int) -> DataFrame:
-    """Repeated ranges around seeds that have more suffixes than each one is compared with."""
-    crowded = suffixes.groupBy("seed").agg(F.count("*").alias("n")).where(F.col("n") > REACH + 1).select("seed")
-    ranges = suffixes.join(crowded, "seed").mapInArrow(_ranges_around(min_words), "range long, doc_id long, start_word int")
+    after, before = w.array_rows(table["after"], ">u2"), w.array_rows(table["before"], ">u2")
+    seed = table["seed"].to_numpy().view(np.uint64)
+    line = np.concatenate([before[:, ::-1].astype(np.uint64), seed[:, None], after.astype(np.uint64)], axis=1)
+    left = np.arange(context + 1)
+    # Zeros stand for what lies beyond the text.
+    row, left = np.nonzero((left <= (before != 0).sum(axis=1)[:, None]) & (context - left <= (after != 0).sum(axis=1)[:, None]))
+    starts = row * line.shape[1] + context - left
+    hashes = w.range_hash(w.running_hash(line.ravel()), starts, starts + context + 1)
+    first = table["position"].to_numpy()[row] - left
+    return _complete(pa.table({"range": hashes.view(np.int64), "doc_id": table["doc_id"].take(pa.array(row)), "start_word": first.astype(np.int32)}))
+
+
+def _repeated_ranges(compared: DataFrame, min_words: int) -> DataFrame:
+    """The ranges around crowded seeds that occur more than once."""
+    ranges = compared.where("range IS NOT NULL").select("range", "doc_id", "start_word")
     repeated = ranges.groupBy("range").agg(F.count("*").alias("n")).where("n > 1").select("range")
     return ranges.join(repeated, "range", "left_semi").select("doc_id", "start_word", (F.col("start_word") + min_words).alias("end_word"))
 
@@ -191,14 +210,13 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, id_column: str
         raise ValueError(f"min_words must exceed {SEED_WORDS}")
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     compare = _compare(min_words)
-    suffixes = texts.mapInArrow(_retain(min_words), SUFFIX).persist(StorageLevel.MEMORY_AND_DISK)
-    compared = (suffixes.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+    compared = (texts.mapInArrow(_retain(min_words), SUFFIX).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
                 .mapInArrow(compare, MATCH).persist(StorageLevel.MEMORY_AND_DISK))
     # A few rows for each partition: its first and last suffixes, compared across the borders.
     borders = (compared.where("seed IS NOT NULL").select(*ORDER).distinct().repartition(1).sortWithinPartitions(*ORDER)
                .mapInArrow(compare, MATCH))
-    ranges = (compared.unionByName(borders).where("start_word IS NOT NULL").select("doc_id", "start_word", "end_word")
-              .union(_crowded_ranges(suffixes, min_words)).distinct())
+    ranges = (compared.unionByName(borders).where("end_word IS NOT NULL").select("doc_id", "start_word", "end_word")
+              .union(_repeated_ranges(compared, min_words)).distinct())
     return merge_ranges(ranges).withColumn("n_words", F.col("end_word") - F.col("start_word"))
 
 

@@ -69,6 +69,18 @@ def test_suffix_repeats_in_crowded_passages(spark):
     assert found == expected
 
 
+def test_suffixes_pass_through_one_shuffle(spark):
+    """They are the bulk of the data: each carries the words around it."""
+    draw = np.random.default_rng(6)
+    passage = " ".join(f"w{i}" for i in range(80))
+    table = spark.createDataFrame([(i, f"a{draw.integers(9)} {passage} b{i}") for i in range(40)], "doc_id long, text string")
+    found = suffix_repeats.repeated_passages(table)
+    assert {r.doc_id for r in found.collect()} == set(range(40))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    sorts = [line for line in plan.splitlines() if "InMemoryRelation" in line and "seed" in line and "end_word" not in line]
+    assert not sorts and not any("Join" in line and "seed" in line for line in plan.splitlines())
+
+
 def test_suffix_order_is_one_of_suffixes():
     import pyarrow as pa
 
