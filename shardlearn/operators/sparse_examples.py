@@ -13,6 +13,11 @@ Both are cached in order, so that no round has to sort them for its joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,3 +75,73 @@ class SparseExamples:
     def release(self) -> None:
         for cached in (self.by_feature, self.by_example, self.targets):
             cached.unpersist()
+
+
+#: A block of packed examples holds about this many coordinates.
+BLOCK_COORDINATES = 200_000
+
+PACKED = "block long, features array<long>, example binary, place binary, value binary, target binary, label binary"
+
+
+def _pack(key: tuple, coords: pa.Table, targets: pa.Table) -> pa.Table:
+    """One block as one row: places of its examples and features instead of their ids."""
+    ids, no_id = pc.fill_null(targets["example_id"], 0).to_numpy(), pc.is_null(targets["example_id"]).to_numpy()
+    known = np.unique(ids[~no_id])
+    coords = coords.filter(pc.is_in(coords["example_id"], pa.array(known, pa.int64())))
+    features, place = np.unique(coords["feature_id"].to_numpy(), return_inverse=True)
+    columns = {"example": np.searchsorted(known, coords["example_id"].to_numpy()).astype(np.int32), "place": place.astype(np.int32),
+               "value": coords["value"].to_numpy(), "target": np.where(no_id, len(known), np.searchsorted(known, ids)).astype(np.int32),
+               "label": targets["label"].to_numpy().astype(np.float64)}
+    return pa.table({"block": pa.array([key[0].as_py()], pa.int64()), "features": pa.array([features], pa.list_(pa.int64())),
+                     **{name: pa.array([column.tobytes()], pa.binary()) for name, column in columns.items()}})
+
+
+class ExampleBlocks:
+    """Sparse examples in blocks, for models with several values per feature.
+
+    In each round a block gets the values of the features that it holds, once each,
+    and gives back one sum per feature. Only these are shuffled, not the coordinates.
+    """
+
+    def __init__(self, examples: SparseExamples):
+        self.n_blocks = examples.n_blocks
+        coords = examples.by_example.dropna()
+        block = F.pmod(F.xxhash64("example_id"), F.lit(coords.count() // BLOCK_COORDINATES + 1)).alias("block")
+        self.packed = (coords.select("*", block).groupBy("block").cogroup(examples.targets.select("*", block).groupBy("block"))
+                       .applyInArrow(_pack, PACKED).repartition(self.n_blocks, "block").persist(StorageLevel.MEMORY_AND_DISK))
+        self.features = (self.packed.select(F.col("block").alias("held_by"), F.posexplode("features").alias("place", "feature_id"))
+                         .repartition(self.n_blocks, "feature_id").sortWithinPartitions("feature_id").persist(StorageLevel.MEMORY_AND_DISK))
+
+    def backpropagated(self, table: DataFrame, columns: list[str], backward: Callable) -> DataFrame:
+        """Sums of value * gradient per block and feature, under the names of ``columns``.
+
+        ``backward`` takes the examples' sums of value * column, as a matrix, and their
+        labels; it returns the gradient for each entry of the matrix, and a vector. That
+        comes as ``total`` in a row of its own for each block.
+        """
+        def run(block: pa.Table, features: pa.Table) -> pa.Table:
+            example, place, target = (np.frombuffer(block[name][0].as_py(), np.int32) for name in ("example", "place", "target"))
+            value, label = (np.frombuffer(block[name][0].as_py(), np.float64) for name in ("value", "label"))
+            ids = np.zeros(len(block["features"][0]), np.int64)
+            at = features["place"].to_numpy()
+            ids[at] = features["feature_id"].to_numpy()
+            n_examples = int(target.max(initial=-1)) + 1
+            sums = []
+            for name in columns:
+                current = np.zeros(len(ids))
+                current[at] = features[name].to_numpy()
+                sums.append(np.bincount(example, value * current[place], n_examples))
+            gradient, total = backward(np.stack(sums, axis=1)[target], label)
+            out = {"feature_id": pa.array(np.append(ids, 0), mask=np.arange(len(ids) + 1) == len(ids))}
+            for c, name in enumerate(columns):
+                per_example = np.bincount(target, gradient[:, c], len(sums[c]))
+                out[name] = pa.array(np.append(np.bincount(place, value * per_example[example], len(ids)), 0.0))
+            return pa.table(out | {"total": pa.array([None] * len(ids) + [total], pa.list_(pa.float64()))})
+
+        values = self.features.join(table.select("feature_id", *columns), "feature_id")
+        schema = "feature_id long, " + ", ".join(f"{name} double" for name in columns) + ", total array<double>"
+        return self.packed.groupBy("block").cogroup(values.groupBy("held_by")).applyInArrow(run, schema)
+
+    def release(self) -> None:
+        self.features.unpersist()
+        self.packed.unpersist()

@@ -26,7 +26,7 @@ from ..operators import cleaning
 from ..operators.cleaning import DENSE_WIDTH
 from ..operators.evaluation import auc
 from ..operators.features import embedding_value, split_column
-from ..operators.sparse_examples import SparseExamples
+from ..operators.sparse_examples import ExampleBlocks, SparseExamples
 from ..session import run_folder
 from ..sources.model_store import ModelStore
 from ..sources.tables import read_table
@@ -71,33 +71,21 @@ class Layers:
         return hidden
 
 
-def _forward_backward(rows: DataFrame, col: str, width: int, layers: Layers, extra: list[str]) -> DataFrame:
-    hcount = len(layers.b1)
-    staged = rows.selectExpr(col, "y", *extra, *[f"{h} AS h{k}" for k, h in enumerate(layers.margin_sql(col))])
-    m = sq.num(layers.b2) + "".join(f" + h{k} * {sq.num(layers.w2[k])}" for k in range(hcount))
-    staged = staged.selectExpr(col, "y", *extra, *[f"h{k}" for k in range(hcount)], f"({m}) AS m")
-    staged = staged.selectExpr(
-        col, *extra, *[f"h{k}" for k in range(hcount)], f"{sq.loss_value('logistic', 'm', 'y')} AS lv",
-        f"{sq.loss_derivative('logistic', 'm', 'y')} AS r")
-    return staged.selectExpr(
-        col, *extra, "lv", "r", *[f"h{k}" for k in range(hcount)],
-        *[f"r * {sq.num(layers.w2[k])} * (1.0D - h{k} * h{k}) AS dh{k}" for k in range(hcount)])
-
-
-def _layer_sums(width: int, hidden: int, col: str) -> list:
-    aggs = ["count(*) AS n", "sum(lv) AS lv", "sum(r) AS g_b2"]
-    aggs += [f"sum(r * h{k}) AS g_w2_{k}" for k in range(hidden)]
-    aggs += [f"sum(dh{k}) AS g_b1_{k}" for k in range(hidden)]
-    aggs += [f"sum(dh{k} * {col}[{j}]) AS g_w1_{k}_{j}" for k in range(hidden) for j in range(width)]
-    return [F.expr(a) for a in aggs]
+def _backpropagate(layers: Layers, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """For rows x with labels y: gradient sums of all layers, the gradient at the hidden units per row, and the summed loss."""
+    h = np.tanh(x @ layers.w1.T + layers.b1)
+    m = h @ layers.w2 + layers.b2
+    r = 1.0 / (1.0 + np.exp(-m)) - y
+    dh = r[:, None] * layers.w2[None, :] * (1.0 - h * h)
+    g = np.concatenate([(dh.T @ x).ravel(), dh.sum(axis=0), h.T @ r, [r.sum()]])
+    return g, dh, float(np.sum(np.maximum(m, 0) - y * m + np.log1p(np.exp(-np.abs(m)))))
 
 
-def _step(layers: Layers, row, width: int, lr: float) -> Layers:
-    hidden, n = len(layers.b1), row["n"]
-    g_w1 = np.array([[row[f"g_w1_{k}_{j}"] for j in range(width)] for k in range(hidden)]) / n
-    g_b1 = np.array([row[f"g_b1_{k}"] for k in range(hidden)]) / n
-    g_w2 = np.array([row[f"g_w2_{k}"] for k in range(hidden)]) / n
-    return Layers(layers.w1 - lr * g_w1, layers.b1 - lr * g_b1, layers.w2 - lr * g_w2, layers.b2 - lr * row["g_b2"] / n)
+def _step(layers: Layers, g: np.ndarray, lr: float) -> Layers:
+    """The layers after a step against the mean gradient ``g``."""
+    hidden, k = len(layers.b1), layers.w1.size
+    return Layers(layers.w1 - lr * g[:k].reshape(layers.w1.shape), layers.b1 - lr * g[k:k + hidden],
+                  layers.w2 - lr * g[k + hidden:k + 2 * hidden], layers.b2 - lr * g[-1])
 
 
 def _mlp_partition_sums(layers: Layers, width: int):
@@ -107,8 +95,6 @@ def _mlp_partition_sums(layers: Layers, width: int):
     whole-stage code generation handles - so matrix products on Arrow batches
     do this step instead of a wide SQL aggregate.
     """
-    w1, b1, w2, b2 = layers.w1, layers.b1, layers.w2, layers.b2
-
     def run(batches):
         acc, n, lv = None, 0, 0.0
         for b in batches:
@@ -116,14 +102,10 @@ def _mlp_partition_sums(layers: Layers, width: int):
                 continue
             x = b.column("features").flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
             y = b.column("y").to_numpy(zero_copy_only=False)
-            h = np.tanh(x @ w1.T + b1)
-            m = h @ w2 + b2
-            r = 1.0 / (1.0 + np.exp(-m)) - y
-            dh = r[:, None] * w2[None, :] * (1.0 - h * h)
-            g = np.concatenate([(dh.T @ x).ravel(), dh.sum(axis=0), h.T @ r, [r.sum()]])
+            g, _, loss = _backpropagate(layers, x, y)
             acc = g if acc is None else acc + g
             n += len(y)
-            lv += float(np.sum(np.maximum(m, 0) - y * m + np.log1p(np.exp(-np.abs(m)))))
+            lv += loss
         if acc is not None:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([acc.tolist()], pa.list_(pa.float64())), pa.array([n], pa.int64()),
@@ -155,10 +137,7 @@ def fit_mlp(rows: DataFrame, width: int, hidden: int, rounds: int, lr: float, la
         history.append((t, lv / n))
         if t == rounds:
             break
-        g = g / n
-        k = hidden * width
-        layers = Layers(layers.w1 - lr * g[:k].reshape(hidden, width), layers.b1 - lr * g[k:k + hidden],
-                        layers.w2 - lr * g[k + hidden:k + 2 * hidden], layers.b2 - lr * g[-1])
+        layers = _step(layers, g / n, lr)
     return layers, history
 
 
@@ -208,9 +187,10 @@ def fit_embedding_net(examples: SparseExamples, dim: int, hidden: int, rounds: i
                       features: DataFrame | None = None):
     """Pooled embeddings sum(value * e_f) feed a tanh layer and a logistic output.
 
-    The embeddings are a distributed table, read and updated like the weights of a
-    sparse linear model (see ``SparseExamples``). It has the features of ``features``,
-    or of the examples; those in no example keep their starting values.
+    The embeddings are a distributed table. In each round every block of examples gets
+    those of its features and gives back their gradients (see ``ExampleBlocks``). The
+    table has the features of ``features``, or of the examples; those in no example keep
+    their starting values.
     """
     n = examples.n
     if n == 0:
@@ -218,19 +198,24 @@ def fit_embedding_net(examples: SparseExamples, dim: int, hidden: int, rounds: i
     features = (examples.by_example if features is None else features).select("feature_id").distinct()
     emb = examples.table(initial_embeddings(features, dim))
     layers = layers or Layers.initial(dim, hidden, "embedding_net")
-    history = []
+    columns = [f"e{c}" for c in range(dim)]
+    blocks, history = ExampleBlocks(examples), []
     for t in range(rounds + 1):
-        staged = _forward_backward(_pooled(examples, emb, dim), "features", dim, layers, ["example_id"])
-        back = [" + ".join(f"dh{k} * {sq.num(layers.w1[k, c])}" for k in range(hidden)) + f" AS d{c}" for c in range(dim)]
-        staged = staged.selectExpr("*", *back).persist(StorageLevel.MEMORY_AND_DISK)
-        row = staged.agg(*_layer_sums(dim, hidden, "features")).first()
-        history.append((t, row["lv"] / n))
+        def backward(x, y, layers=layers):
+            g, dh, loss = _backpropagate(layers, x, y)
+            return dh @ layers.w1, np.append(g, loss)
+
+        back = blocks.backpropagated(emb, columns, backward).persist(StorageLevel.MEMORY_AND_DISK)
+        # One row of layer gradients and loss per block.
+        total = np.sum([r.total for r in back.where("total IS NOT NULL").select("total").collect()], axis=0) / n
+        history.append((t, float(total[-1])))
         if t < rounds:
-            grads = examples.feature_means(staged, {f"d{c}": f"g{c}" for c in range(dim)})
+            grads = back.where("total IS NULL").groupBy("feature_id").agg(*[(F.sum(e) / F.lit(float(n))).alias(f"g_{e}") for e in columns])
             emb = examples.table(emb.join(grads, "feature_id", "left").select(
-                "feature_id", *[(F.col(f"e{c}") - F.lit(lr) * F.coalesce(f"g{c}", F.lit(0.0))).alias(f"e{c}") for c in range(dim)]))
-            layers = _step(layers, row, dim, lr)
-        staged.unpersist()
+                "feature_id", *[(F.col(e) - F.lit(lr) * F.coalesce(f"g_{e}", F.lit(0.0))).alias(e) for e in columns]))
+            layers = _step(layers, total[:-1], lr)
+        back.unpersist()
+    blocks.release()
     return emb, layers, history
 
 

@@ -3,7 +3,7 @@
 import numpy as np
 
 from shardlearn.operators import cleaning
-from shardlearn.operators.sparse_examples import SparseExamples
+from shardlearn.operators.sparse_examples import ExampleBlocks, SparseExamples
 from shardlearn.plans import networks as N
 from shardlearn.plans.chain import training_chain
 from shardlearn.sources.tables import read_table
@@ -68,3 +68,16 @@ def test_training_chain_scores_every_clean_example(spark, sf0001):
     assert len(out) == clean and not out.example_id.duplicated().any()
     assert ((out.score > 0) & (out.score < 1)).all()
     assert set(out.split) <= {"train", "test"}
+
+
+def test_blocks_of_examples_hold_each_feature_once(spark):
+    """Examples 3 and null have no features, example 2 comes with two labels."""
+    coords = spark.createDataFrame([(i, f, float(i + f)) for i in (1, 2) for f in (5, 6, 6)], "example_id long, feature_id long, value double")
+    targets = spark.createDataFrame([(1, 0), (2, 1), (2, 0), (3, 1), (None, 1)], "example_id long, label int")
+    blocks = ExampleBlocks(SparseExamples(coords, targets))
+    assert sorted(r.feature_id for r in blocks.features.collect()) == [5, 6]
+    table = spark.createDataFrame([(5, 1.0), (6, 10.0), (7, 100.0)], "feature_id long, e double")
+    rows = blocks.backpropagated(table, ["e"], lambda x, y: (x + y[:, None], np.array([x.sum(), y.sum()]))).collect()
+    # Sums per example: 1 * 6 + 10 * 14 = 146 and 1 * 7 + 10 * 16 = 167.
+    assert {r.feature_id: r.e for r in rows if r.total is None} == {5: 6 * 146 + 7 * 335, 6: 14 * 146 + 16 * 335}
+    assert [r.total for r in rows if r.total] == [[146 + 2 * 167, 3]]
