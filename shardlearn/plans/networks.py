@@ -27,7 +27,7 @@ from ..operators.cleaning import DENSE_WIDTH
 from ..operators.evaluation import auc
 from ..operators.features import embedding_value, split_column
 from ..operators.sparse_examples import ExampleBlocks, SparseExamples
-from ..session import run_folder
+from ..session import cut_lineage, run_folder
 from ..sources.model_store import ModelStore
 from ..sources.tables import read_table
 from .data_parallel import dense_set
@@ -187,34 +187,33 @@ def fit_embedding_net(examples: SparseExamples, dim: int, hidden: int, rounds: i
                       features: DataFrame | None = None):
     """Pooled embeddings sum(value * e_f) feed a tanh layer and a logistic output.
 
-    The embeddings are a distributed table. In each round every block of examples gets
-    those of its features and gives back their gradients (see ``ExampleBlocks``). The
-    table has the features of ``features``, or of the examples; those in no example keep
+    The embeddings are a distributed table, kept in parts. In each round every block of
+    examples gets those of its features and gives back their gradients (see
+    ``ExampleBlocks``). The table has the features of ``features``, or of the examples; those in no example keep
     their starting values.
     """
     n = examples.n
     if n == 0:
         raise ValueError("empty training table")
-    features = (examples.by_example if features is None else features).select("feature_id").distinct()
-    emb = examples.table(initial_embeddings(features, dim))
-    layers = layers or Layers.initial(dim, hidden, "embedding_net")
-    columns = [f"e{c}" for c in range(dim)]
     blocks, history = ExampleBlocks(examples), []
+    features = (blocks.features if features is None else features).select("feature_id").distinct()
+    columns = [f"e{c}" for c in range(dim)]
+    emb = cut_lineage(blocks.in_parts(initial_embeddings(features, dim), columns))
+    layers = layers or Layers.initial(dim, hidden, "embedding_net")
     for t in range(rounds + 1):
         def backward(x, y, layers=layers):
             g, dh, loss = _backpropagate(layers, x, y)
             return dh @ layers.w1, np.append(g, loss)
 
-        back = blocks.backpropagated(emb, columns, backward).persist(StorageLevel.MEMORY_AND_DISK)
+        after = blocks.backpropagated(emb, columns, backward)
+        if t < rounds:
+            after = cut_lineage(blocks.stepped(emb, columns, after, lr / n))
         # One row of layer gradients and loss per block.
-        total = np.sum([r.total for r in back.where("total IS NOT NULL").select("total").collect()], axis=0) / n
+        total = np.sum([r.total for r in after.where("total IS NOT NULL").select("total").collect()], axis=0) / n
         history.append((t, float(total[-1])))
         if t < rounds:
-            grads = back.where("total IS NULL").groupBy("feature_id").agg(*[(F.sum(e) / F.lit(float(n))).alias(f"g_{e}") for e in columns])
-            emb = examples.table(emb.join(grads, "feature_id", "left").select(
-                "feature_id", *[(F.col(e) - F.lit(lr) * F.coalesce(f"g_{e}", F.lit(0.0))).alias(e) for e in columns]))
-            layers = _step(layers, total[:-1], lr)
-        back.unpersist()
+            emb, layers = after, _step(layers, total[:-1], lr)
+    emb = examples.table(emb.select(F.inline(F.arrays_zip("feature_id", *columns))))
     blocks.release()
     return emb, layers, history
 

@@ -81,3 +81,17 @@ def test_blocks_of_examples_hold_each_feature_once(spark):
     # Sums per example: 1 * 6 + 10 * 14 = 146 and 1 * 7 + 10 * 16 = 167.
     assert {r.feature_id: r.e for r in rows if r.total is None} == {5: 6 * 146 + 7 * 335, 6: 14 * 146 + 16 * 335}
     assert [r.total for r in rows if r.total] == [[146 + 2 * 167, 3]]
+
+
+def test_blocks_and_parts_exchange_one_row_for_many_features(spark):
+    """Example 1 has the features 0 to 99; the table lacks feature 0, and no example has feature 100."""
+    coords = spark.range(100).selectExpr("1L AS example_id", "id AS feature_id", "2D AS value")
+    blocks = ExampleBlocks(SparseExamples(coords, spark.createDataFrame([(1, 1), (2, 0)], "example_id long, label int")))
+    table = blocks.in_parts(spark.range(1, 101).selectExpr("id AS feature_id", "CAST(id AS double) AS e"), ["e"])
+    sums = blocks.backpropagated(table, ["e"], lambda x, y: (x + y[:, None], np.array([x.sum(), y.sum()])))
+    assert sums.count() == 2  # the sums of all features, and the total
+    after = blocks.stepped(table, ["e"], sums, 0.5).collect()
+    assert [r.feature_id for r in after] == [list(range(1, 101))]
+    assert [r.total for r in after] == [[9900, 1]]
+    # Example 1 sums up to 2 * 4950; its gradient is 1 more.
+    assert after[0].e == [i - 9901.0 for i in range(1, 100)] + [100]
