@@ -241,6 +241,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sketches = sets.select("node", "registers", F.expr("octet_length(shingles) DIV 8"))
     likely = (pairs.join(sketches.toDF("a", "sketch_a", "n_a"), "a").join(sketches.toDF("b", "sketch_b", "n_b"), "b")
               .select("a", "b", "sketch_a", "sketch_b", "n_a", "n_b").mapInArrow(_likely(percent), "a long, b long"))
+    # With a shuffle in between, even if the joins need none, no task runs both checks and keeps two Python workers in memory.
+    likely = likely.repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     full = sets.select("node", "shingles")
     return cut_lineage(likely.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
                        .select("a", "b", "set_a", "set_b").mapInArrow(_confirm(percent), "a long, b long"))

@@ -110,6 +110,23 @@ def test_repetition_rules_equal_brute_force(spark):
     assert found == sorted(expected)
 
 
+def test_near_duplicate_checks_never_share_a_stage(spark, monkeypatch):
+    """Otherwise each running task keeps two Python workers in memory instead of one."""
+    monkeypatch.setattr(near_duplicates, "cut_lineage", lambda frame: frame)
+    pairs = spark.range(1).selectExpr("id AS a", "id + 1 AS b")
+    sets = spark.range(2).selectExpr("id AS node", "CAST('8 bytes.' AS BINARY) AS shingles",
+                                     f"CAST(repeat('ab', {near_duplicates.REGISTERS}) AS BINARY) AS registers")
+    found = near_duplicates._similar(pairs, sets, 80)
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    steps = [line.lstrip(" :+-") for line in plan]
+    depths = [len(line) - len(step) for line, step in zip(plan, steps)]
+    last, first = [i for i, step in enumerate(steps) if step.startswith("MapInArrow")]
+    between = [steps[i] for i in range(last + 1, first) if depths[i] < min(depths[i + 1:first + 1])]
+    assert any("BroadcastHashJoin" in step for step in between)  # the tables are small, so the joins need no shuffle
+    assert any(step.startswith("Exchange") for step in between)
+    assert [tuple(row) for row in found.collect()] == [(0, 1)]
+
+
 @pytest.mark.parametrize("size, percent", [(3, 85), (5, 80)])
 def test_near_duplicates_equal_brute_force(spark, size, percent):
     table = documents(spark, n=25)
