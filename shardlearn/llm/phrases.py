@@ -2,8 +2,8 @@
 
 Counting every run of words needs memory for mostly rare ones. Two passes avoid that:
 
-1. Each run of up to four words becomes a 64-bit hash, whose upper half picks one of
-   the hash partitions. Every partition keeps a Misra-Gries summary of its hashes.
+1. Each run of up to four words becomes a 32-bit hash. Hash partitions divide their range,
+   and every partition keeps a Misra-Gries summary of its hashes.
    Its capacity exceeds the partition's mass divided by ``min_count``, so that less
    than ``min_count`` is ever deducted from a counter: every frequent run survives.
    The summaries of blocks of text merge in any order, as many at a time as the
@@ -11,6 +11,8 @@ Counting every run of words needs memory for mostly rare ones. Two passes avoid
 2. Survivors are marked in a bit map of fixed size, whatever the corpus. Runs that
    are marked, like all runs within them, are counted exactly, by their words. Where
    a large corpus fills the map, more rare runs are counted; no frequent one is lost.
+   Hashes are 64 times as fine as the map, so longer ones would hardly mark fewer runs.
+   They would take more room, and the more so the more hash partitions there are.
 
 Scores and ranks are then joins over the table of frequent runs.
 """
@@ -95,7 +97,8 @@ class _Runs:
             whole = piece[starts] == piece[starts + size - 1]
             starts = starts[whole]
             self.starts.append(starts)
-            self.hashes.append(mix(hashes[whole] ^ seeds[self.word_lang[starts]]))
+            hashes = mix(hashes[whole] ^ seeds[self.word_lang[starts]])
+            self.hashes.append((hashes >> np.uint64(32)).astype(np.uint32))
 
 
 def _runs(batches, longest: int) -> Iterator[_Runs]:
@@ -122,21 +125,16 @@ def _unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _summaries(longest: int, parts: int):
-    """Counts of each block's runs, one row per hash partition, after a row that gives their mass."""
+    """Counts of each block's runs, one row per hash partition, and rows that give the mass of all blocks."""
     def run(batches):
+        masses = np.zeros(parts, np.int64)
         for runs in _runs(batches, longest):
-            hashes, counts = np.unique(np.concatenate(runs.hashes), return_counts=True)
-            if not len(hashes):
-                continue
-            part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            firsts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-            rows = []
-            for p in np.flatnonzero(np.diff(firsts)):
-                keys = (hashes[firsts[p]:firsts[p + 1]] & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-                order = np.argsort(keys, kind="stable")
-                amounts = counts[firsts[p]:firsts[p + 1]][order]
-                rows += [(int(p), int(amounts.sum()), None), (int(p), 0, _packed(keys[order], amounts))]
-            yield _batch(rows, SUMMARY_TYPES)
+            keys, counts = np.unique(np.concatenate(runs.hashes), return_counts=True)
+            firsts = np.searchsorted(_part_of(keys, parts), np.arange(parts + 1, dtype=np.uint64))
+            masses += np.diff(np.concatenate([[0], np.cumsum(counts)])[firsts])
+            yield _batch([(int(p), 0, _packed(keys[firsts[p]:firsts[p + 1]], counts[firsts[p]:firsts[p + 1]]))
+                          for p in np.flatnonzero(np.diff(firsts))], SUMMARY_TYPES)
+        yield _batch([(int(p), int(masses[p]), None) for p in np.flatnonzero(masses)], SUMMARY_TYPES)
     return run
 
 
@@ -191,9 +189,16 @@ class MisraGries:
         return self.keys[self.counts + self.deducted >= min_count]
 
 
+def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The hash partition of each key; ascending keys have ascending partitions."""
+    return (keys.astype(np.uint64) * np.uint64(parts)) >> np.uint64(32)
+
+
 def _map_places(part, keys: np.ndarray, parts: int, map_bits: int) -> np.ndarray:
+    """Places of keys in the map, where ``part`` is their hash partition, or 0 for places in its part of the map."""
     each = np.uint64(map_bits // parts)
-    return np.uint64(part) * each + ((keys.astype(np.uint64) * each) >> np.uint64(32))
+    within = (keys.astype(np.uint64) * np.uint64(parts)) & np.uint64(0xFFFFFFFF)
+    return np.asarray(part, np.uint64) * each + ((within * each) >> np.uint64(32))
 
 
 def _survivors(min_count: int, parts: int, map_bits: int):
@@ -245,9 +250,7 @@ def frequent_run_map(documents: DataFrame, min_count: int = MIN_COUNT, longest:
 def _exact_counts(longest: int, parts: int, map_bits: int, marked):
     """Counts of each block's marked runs by their words, and the number of words of each language."""
     def is_marked(hashes, bits):
-        part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        each = np.uint64(map_bits // parts)
-        places = part * each + (((hashes & np.uint64(0xFFFFFFFF)) * each) >> np.uint64(32))
+        places = _map_places(_part_of(hashes, parts), hashes, parts, map_bits)
         return (bits[places >> np.uint64(3)] >> (np.uint64(7) - (places & np.uint64(7))).astype(np.uint8)) & 1 == 1
 
     def run(batches):

@@ -111,6 +111,23 @@ def test_merging_goes_through_the_counters_a_few_times_only(monkeypatch):
     assert bits[P._map_places(0, np.array([77], np.uint32), 1, 1 << 16)].all() and bits.sum() < 100
 
 
+def test_summaries_take_no_more_room_with_more_hash_partitions():
+    import pyarrow as pa
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 5_000, 2_000)) for _ in range(60)]
+    batch = pa.RecordBatch.from_pydict({"text": texts + [None], "lang": ["en"] * 60 + [None]})
+    room = {}
+    for parts in (8, 256):
+        rows = [row for found in P._summaries(4, parts)([batch, batch]) for row in found.to_pylist()]
+        masses, counted = Counter(), Counter()
+        for row in rows:
+            masses[row["part"]] += row["mass"]
+            counted[row["part"]] += 0 if row["marks"] is None else int(P._unpacked(row["marks"])[1].sum())
+        assert counted == masses and masses.total() == 2 * 60 * (2_000 * 4 - 6)
+        room[parts] = sum(len(row["marks"]) for row in rows if row["marks"] is not None)
+    assert room[256] < 1.1 * room[8]
+
+
 def test_packed_counters_come_back():
     keys = np.array([0, 5, 1 << 31, (1 << 32) - 1], np.uint32)
     counts = np.array([1, 70_000, 2, 1])
