staleness_profile_by_worker: shuffle only the columns it uses

Symptom: The staleness profile shuffled 137 MB for 0.05 GB of input.
Evidence: Removing redelivered copies was 108 of these 137 MB. It carried gradients and base versions in a struct, which the optimizer cannot narrow, though the profile never looks at them.
Fix: dedupe_redelivered and pushes take the columns to keep, and the profile asks for worker and staleness only. Copies are still combined before the shuffle, so pushes with many copies cost no more than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 231 -> 266 s, shuffle 1.50 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.22 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 470 MB; at 6 GB of input CPU 841 -> 673 s, shuffle 9.48 -> 7.04 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.30 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 210 -> 214 s, shuffle 1.50 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.22 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 470 MB.

@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 from ..functions.dense import is_finite
 from .updates import usable
 
+PUSH_COLUMNS = ["worker_id", "staleness", "pushed_at", "n_rows", "norm"]
 
-def pushes(deduped: DataFrame) -> DataFrame:
-    """One row per push: update_id, worker_id, staleness, pushed_at, n_rows, norm."""
+
+def pushes(deduped: DataFrame, columns: list[str] = PUSH_COLUMNS) -> DataFrame:
+    """One row per push: update_id and ``columns``. ``deduped`` needs only what they are computed from."""
     g = F.col("grad")
-    return deduped.groupBy("update_id").agg(
-        F.max("worker_id").alias("worker_id"),
-        F.max("staleness").alias("staleness"),
-        F.min("pushed_at").alias("pushed_at"),
-        F.count("*").alias("n_rows"),
-        F.sqrt(F.sum(F.when(is_finite(g), g * g))).alias("norm"),
-    )
+    found = {
+        "worker_id": F.max("worker_id"),
+        "staleness": F.max("staleness"),
+        "pushed_at": F.min("pushed_at"),
+        "n_rows": F.count("*"),
+        "norm": F.sqrt(F.sum(F.when(is_finite(g), g * g))),
+    }
+    return deduped.groupBy("update_id").agg(*[found[c].alias(c) for c in columns])
 
 
 def push_norms(deduped: DataFrame, limit: float = 100.0) -> DataFrame:
@@ -33,7 +36,7 @@ def push_norms(deduped: DataFrame, limit: float = 100.0) -> DataFrame:
 
 
 def staleness_profile(deduped: DataFrame, workers: DataFrame, bound: int = 4) -> DataFrame:
-    p = pushes(deduped)
+    p = pushes(deduped, ["worker_id", "staleness"])
     s = F.col("staleness")
     per_worker = p.groupBy("worker_id").agg(
         F.count("*").alias("n_pushes"),

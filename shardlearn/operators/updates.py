@@ -22,17 +22,20 @@ RULES = ("sgd", "momentum", "adagrad")
 UPDATE_VALUES = ["worker_id", "grad", "staleness", "base_version", "pushed_at"]
 
 
-def dedupe_redelivered(raw: DataFrame) -> DataFrame:
+def dedupe_redelivered(raw: DataFrame, values: list[str] = UPDATE_VALUES) -> DataFrame:
     """One row per (update_id, feature_id): its copy with the earliest pushed_at.
 
+    The result has the ids and the columns ``values``. The shuffle carries no
+    others, so name only those that are needed.
+
     ``min_by`` aggregates partially before the shuffle, so even a push with a
     very large number of redelivered copies reaches its task as one row per
     partition.
     """
     first = raw.groupBy("update_id", "feature_id").agg(
-        F.min_by(F.struct(*[F.col(c) for c in UPDATE_VALUES]), F.col("pushed_at")).alias("_u")
+        F.min_by(F.struct(*[F.col(c) for c in values]), F.col("pushed_at")).alias("_u")
     )
-    return first.select("update_id", "feature_id", *[F.col(f"_u.{c}").alias(c) for c in UPDATE_VALUES])
+    return first.select("update_id", "feature_id", *[F.col(f"_u.{c}").alias(c) for c in values])
 
 
 def usable(max_staleness: int) -> "F.Column":

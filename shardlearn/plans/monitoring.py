@@ -9,8 +9,8 @@ from ..operators import monitoring, sketches, updates
 from ..sources.tables import read_table
 
 
-def _deduped(spark, tables_dir):
-    return updates.dedupe_redelivered(read_table(spark, tables_dir, "grad_updates"))
+def _deduped(spark, tables_dir, values=updates.UPDATE_VALUES):
+    return updates.dedupe_redelivered(read_table(spark, tables_dir, "grad_updates"), values)
 
 
 def _workers(spark, tables_dir):
@@ -24,7 +24,8 @@ def update_rate_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staleness_profile_by_worker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pushes, mean and largest staleness and share over the bound, per worker."""
-    return monitoring.staleness_profile(_deduped(spark, tables_dir), _workers(spark, tables_dir))
+    deduped = _deduped(spark, tables_dir, ["worker_id", "staleness"])
+    return monitoring.staleness_profile(deduped, _workers(spark, tables_dir))
 
 
 def worker_pool_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:

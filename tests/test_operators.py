@@ -46,6 +46,20 @@ def test_dedupe_keeps_earliest_copy_and_discount(spark):
     assert [(r.update_id, r.grad) for r in kept] == [(1, 0.2)]
 
 
+def test_dedupe_of_some_columns_keeps_the_same_copies(spark):
+    import datetime as dt
+    t0, t1 = (dt.datetime(2026, 3, 2, hour, tzinfo=dt.timezone.utc) for hour in (0, 1))
+    rows = [(1, 7, 5, 0.4, 2, 0, t1), (1, 8, 5, None, None, 1, t0), (1, 8, 5, None, None, 1, t0), (1, 7, 6, 1.0, 3, 0, t0),
+            (2, 7, 5, 1.0, 4, 0, None), (2, 9, 5, 2.0, 5, 0, t1), (3, 7, 5, 1.0, 4, 0, None),
+            (None, 7, None, 1.0, 9, 0, t1), (None, None, None, 2.0, 6, 0, t0), (4, 7, 5, float("nan"), 1, 0, t0)]
+    raw = spark.createDataFrame(rows, "update_id long, worker_id int, feature_id long, grad double, staleness long, base_version long, pushed_at timestamp")
+    some = updates.dedupe_redelivered(raw, ["worker_id", "staleness"])
+    assert some.columns == ["update_id", "feature_id", "worker_id", "staleness"]
+    found = sorted(map(tuple, some.collect()), key=str)
+    assert found == sorted(map(tuple, updates.dedupe_redelivered(raw).select(some.columns).collect()), key=str)
+    assert found == [(1, 5, 8, None), (1, 6, 7, 3), (2, 5, 9, 5), (3, 5, None, None), (4, 5, 7, 1), (None, None, None, 6)]
+
+
 def test_snapshots_and_diff(spark):
     import datetime as dt
     t = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)

@@ -1,7 +1,10 @@
 """Plans that must hold at any scale: pushed-down scans, bounded broadcasts, constant round plans."""
 
+import re
+
 from shardlearn.operators import cleaning
 from shardlearn.operators.scoring import hot_features, sparse_margins
+from shardlearn.plans import monitoring as M
 from shardlearn.plans import parameters as Q
 from shardlearn.operators.sparse_examples import SparseExamples
 from shardlearn.plans.model_parallel import fit_sparse_linear
@@ -17,6 +20,16 @@ def test_snapshot_filter_reaches_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(version), LessThanOrEqual(version,40)]" in plan
 
 
+def _columns_read(df, table: str) -> set[str]:
+    line = next(x for x in _plan(df).splitlines() if "FileScan" in x and table in x)
+    return set(re.findall(r"(\w+)#", line.split("FileScan parquet")[1].split("]")[0]))
+
+
+def test_staleness_profile_moves_only_what_it_needs(spark, sf001):
+    columns = _columns_read(M.staleness_profile_by_worker(spark, sf001), "grad_updates")
+    assert columns == {"update_id", "feature_id", "worker_id", "staleness", "pushed_at"}
+
+
 def test_sparse_rounds_keep_weights_distributed(spark, sf001):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
