@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dense import is_finite
-from .updates import usable
 
 PUSH_COLUMNS = ["worker_id", "staleness", "pushed_at", "n_rows", "norm"]
 
@@ -66,12 +65,13 @@ def update_rate(deduped: DataFrame, workers: DataFrame, minutes: int = 1) -> Dat
     ).select(F.col("w.start").alias("window_start"), "pool", "n_pushes", "n_rows")
 
 
-def pool_throughput(deduped: DataFrame, workers: DataFrame, max_staleness: int = 4) -> DataFrame:
+def pool_throughput(deduped: DataFrame, workers: DataFrame) -> DataFrame:
+    """Pushes and rows per pool and ``day``, and the share of rows whose flag ``is_usable`` is set."""
     rows = deduped.join(workers.select("worker_id", "pool"), "worker_id")
-    per = rows.groupBy("pool", F.to_date("pushed_at").alias("day")).agg(
+    per = rows.groupBy("pool", "day").agg(
         F.countDistinct("update_id").alias("n_pushes"),
         F.count("*").alias("n_rows"),
-        F.count(F.when(usable(max_staleness), 1)).alias("n_usable"),
+        F.count(F.when(F.col("is_usable"), 1)).alias("n_usable"),
     )
     return per.withColumn("usable_share", F.col("n_usable") / F.col("n_rows"))
 

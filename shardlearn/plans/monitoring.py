@@ -28,9 +28,13 @@ def staleness_profile_by_worker(spark: SparkSession, tables_dir: str) -> DataFra
     return monitoring.staleness_profile(deduped, _workers(spark, tables_dir))
 
 
-def worker_pool_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+def worker_pool_throughput(spark: SparkSession, tables_dir: str, max_staleness: int = 4) -> DataFrame:
     """Daily pushes, rows and usable share per worker pool."""
-    return monitoring.pool_throughput(_deduped(spark, tables_dir), _workers(spark, tables_dir))
+    # A day and a flag take less room in the shuffle than the time, gradient and staleness they are computed from.
+    raw = read_table(spark, tables_dir, "grad_updates").withColumns(
+        {"day": F.to_date("pushed_at"), "is_usable": updates.usable(max_staleness)})
+    deduped = updates.dedupe_redelivered(raw, ["worker_id", "day", "is_usable"])
+    return monitoring.pool_throughput(deduped, _workers(spark, tables_dir))
 
 
 def top_updated_features(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

@@ -60,6 +60,21 @@ def test_dedupe_of_some_columns_keeps_the_same_copies(spark):
     assert found == [(1, 5, 8, None), (1, 6, 7, 3), (2, 5, 9, 5), (3, 5, None, None), (4, 5, 7, 1), (None, None, None, 6)]
 
 
+def test_pool_throughput_counts_earliest_copies(spark, scratch):
+    import datetime as dt
+    from shardlearn.plans.monitoring import worker_pool_throughput
+    t0, t1 = (dt.datetime(2026, 3, day, 23, 59, tzinfo=dt.timezone.utc) for day in (2, 3))
+    rows = [(1, 7, 5, 1.0, 2, 0, t0), (1, 7, 5, float("nan"), 2, 0, t1), (1, 7, 6, None, 2, 0, t0), (2, 7, 5, 1.0, 5, 0, t1),
+            (2, 7, 5, 1.0, 4, 0, t0), (3, 8, 5, 1.0, None, 0, t1), (3, 8, 5, 1.0, None, 0, t1), (4, 7, 5, 1.0, 1, 0, None),
+            (None, 7, 5, 1.0, 1, 0, t1), (5, None, 5, 1.0, 1, 0, t1), (6, 99, 5, 1.0, 1, 0, t1)]
+    raw = spark.createDataFrame(rows, "update_id long, worker_id int, feature_id long, grad double, staleness long, base_version long, pushed_at timestamp")
+    raw.write.parquet(f"{scratch}/grad_updates.parquet")
+    spark.createDataFrame([(7, "a"), (8, None)], "worker_id int, pool string").write.parquet(f"{scratch}/workers.parquet")
+    found = {(r.pool, r.day and r.day.day): (r.n_pushes, r.n_rows, r.n_usable, r.usable_share)
+             for r in worker_pool_throughput(spark, scratch).collect()}
+    assert found == {("a", 2): (2, 3, 2, 2 / 3), ("a", 3): (0, 1, 1, 1.0), (None, 3): (1, 1, 0, 0.0)}
+
+
 def test_snapshots_and_diff(spark):
     import datetime as dt
     t = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)

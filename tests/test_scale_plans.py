@@ -30,6 +30,12 @@ def test_staleness_profile_moves_only_what_it_needs(spark, sf001):
     assert columns == {"update_id", "feature_id", "worker_id", "staleness", "pushed_at"}
 
 
+def test_pool_throughput_moves_flags_instead_of_gradients(spark, sf001):
+    plan = _plan(M.worker_pool_throughput(spark, sf001))
+    kept = re.findall(r"min_by\((?:struct|named_struct)\((.*?)\), pushed_at", plan)
+    assert kept and all("is_usable" in x and "grad" not in x and "base_version" not in x for x in kept)
+
+
 def test_sparse_rounds_keep_weights_distributed(spark, sf001):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
